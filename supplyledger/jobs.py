@@ -9,12 +9,25 @@ and marts are built once and reused by every report.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from supplyledger.plans import reports as R
+from supplyledger.operators.current_state import LOG_COLUMNS
+from supplyledger.plans import maintenance as MT
 from supplyledger.plans import marts as M
-from supplyledger.plans.context import shared_context
-from supplyledger.session import DEFAULT_AS_OF
+from supplyledger.plans import monitoring as MON
+from supplyledger.plans import quality as Q
+from supplyledger.plans import reports as R
+from supplyledger.plans.context import MART_NAMES, shared_context
+from supplyledger.plans.staging import STAGING_SPECS, captured_topics
+from supplyledger.session import DEFAULT_AS_OF, read_table, shared_work_dir, table_path, use_utc
+from supplyledger.sources import landing as L
+from supplyledger.sources import snapshots as SN
+from supplyledger.sources.lookups import load_tracer_products as _load_tracer_lookup
+from supplyledger.sources.retention import expire_change_log as _expire
+from supplyledger.streaming.landing import message_files, start_landing
 
 # Dashboard selections used by the filtered stockout job: two programmes and
 # two facility types, plus a health-programme selection that the stock-status
@@ -166,4 +179,222 @@ tracer_stockout_by_program = _report(R.tracer_stockout_by_program, "mart_tracer_
 tracer_metrics_by_health_program = _report(R.tracer_metrics_by_health_program, "mart_tracer_stock_status")
 
 
-__all__ = ["DEFAULT_AS_OF", "STOCKOUT_SELECTIONS"]
+# ---------------------------------------------------------------- landing and snapshots
+
+# Export time of the shipped source snapshot: the reporting date, in ms.
+EXPORT_TS_MS = 1782864000000
+# Commit time of the requisition backfill snapshot (2026-06-26 00:00 UTC), in ms.
+BACKFILL_TS_MS = 1782432000000
+
+
+def land_change_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the broker messages of the captured tables as change-log rows."""
+    use_utc(spark)
+    return L.land_messages(read_table(spark, tables_dir, "change_messages"), captured_topics())
+
+
+def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed messages of captured topics, counted by topic and reason."""
+    use_utc(spark)
+    return L.rejected_messages(read_table(spark, tables_dir, "change_messages"), captured_topics())
+
+
+def land_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the message table as a stream into a fresh log folder and return the landed rows.
+
+    The stream runs until it has consumed every available message
+    (``availableNow``); its checkpoint makes a restart resume without loss or
+    duplication.
+    """
+    use_utc(spark)
+    work = shared_work_dir(spark, "landing")
+    stream = message_files(spark, tables_dir, "change_messages.parquet")
+    query = start_landing(stream, captured_topics(), f"{work}/log", f"{work}/checkpoint")
+    query.awaitTermination()
+    return L.read_change_log(spark, f"{work}/log")
+
+
+def import_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot-read events for every non-blank exported line, checked against the manifest."""
+    use_utc(spark)
+    return SN.import_snapshot(read_table(spark, tables_dir, "snapshot_lines"),
+                              read_table(spark, tables_dir, "snapshot_manifest"))
+
+
+def export_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export every source table as NDJSON into a fresh folder and return the manifest."""
+    use_utc(spark)
+    work = shared_work_dir(spark, "export")
+    return SN.export_snapshot(read_table(spark, tables_dir, "source_rows"), work, EXPORT_TS_MS, lsn="0/0")
+
+
+def expire_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The change log after the 90-day retention by ingest time."""
+    ctx = shared_context(spark, tables_dir)
+    return _expire(ctx.change_log, ctx.as_of, days=90, keep_latest=False)
+
+
+def load_tracer_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tracer lookup read with its declared schema and checked for a filled, unique code."""
+    return _load_tracer_lookup(spark, table_path(tables_dir, "tracer_products"))
+
+
+# ---------------------------------------------------------------- maintenance
+
+
+def refresh_reporting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The scheduled refresh into a fresh warehouse folder: one row per mart with its row count."""
+    ctx = shared_context(spark, tables_dir)
+    summary = MT.refresh_reporting(spark, ctx.change_log, ctx.tracer_products(),
+                                   shared_work_dir(spark, "warehouse"), ctx.as_of, context=ctx)
+    return summary.select("mart", "rows")
+
+
+INCREMENTAL_SPLIT = datetime(2026, 6, 1, tzinfo=timezone.utc)
+
+
+def incremental_line_item_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Line-item state built up to the split and then brought current incrementally."""
+    ctx = shared_context(spark, tables_dir)
+    table = MT.IncrementalStaging(spark, shared_work_dir(spark, "line-items"),
+                                  STAGING_SPECS["stg_requisition_line_items"])
+    table.run(ctx.change_log, INCREMENTAL_SPLIT)
+    state = table.run(ctx.change_log)
+    return state.select("id", "requisition_id", "orderable_id", "orderable_version_number", "stock_on_hand",
+                        "total_consumed_quantity", "_cdc_ts_ms", "_cdc_ts", "_cdc_op")
+
+
+def incremental_stock_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stock-status mart built up to the split and then refreshed incrementally."""
+    ctx = shared_context(spark, tables_dir)
+    mart = MT.IncrementalStockStatus(spark, shared_work_dir(spark, "stock-status"), ctx.as_of)
+    mart.run(ctx.change_log, INCREMENTAL_SPLIT)
+    out = mart.run(ctx.change_log)
+    return out.select("line_item_id", "requisition_id", "stock_on_hand", "months_of_stock", "combined_stockout",
+                      "stock_status", "_cdc_ts")
+
+
+def backfill_from_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requisition state after backfilling the live source snapshot into the log."""
+    ctx = shared_context(spark, tables_dir)
+    source = read_table(spark, tables_dir, "source_rows")
+    log = MT.backfill(ctx.change_log, source, ["requisition.requisitions"], BACKFILL_TS_MS)
+    from supplyledger.plans.staging import build_staging
+
+    return build_staging(log, STAGING_SPECS["stg_requisitions"]).select("id", "status")
+
+
+def resnapshot_after_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facility ids after re-baselining facilities from the source, deletes emitted."""
+    ctx = shared_context(spark, tables_dir)
+    source = read_table(spark, tables_dir, "source_rows")
+    log = MT.resnapshot(ctx.change_log, source, ["referencedata.facilities"], EXPORT_TS_MS,
+                        mode="incremental", emit_deletes=True)
+    from supplyledger.plans.staging import build_staging
+
+    return build_staging(log, STAGING_SPECS["stg_facilities"]).select("id")
+
+
+RECONCILED_TABLES = (
+    "referencedata.facilities",
+    "requisition.requisitions",
+    "requisition.requisition_line_items",
+    "requisition.stock_adjustments",
+)
+
+
+def reconcile_with_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count and key-checksum mismatches of rebuilt tables against the live source."""
+    ctx = shared_context(spark, tables_dir)
+    return MT.reconcile_with_source(ctx.stg, read_table(spark, tables_dir, "source_rows"), RECONCILED_TABLES)
+
+
+def reconcile_line_items_tolerant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Windowed source line items against the stock-status mart, within 10,000 rows."""
+    ctx = shared_context(spark, tables_dir)
+    return MT.reconcile_line_items_tolerant(read_table(spark, tables_dir, "source_rows"),
+                                            ctx.mart("mart_stock_status"), ctx.as_of)
+
+
+# ---------------------------------------------------------------- quality and monitoring
+
+
+def _all_tables(ctx) -> dict[str, DataFrame]:
+    tables = {name: ctx.staging(name) for name in STAGING_SPECS}
+    tables.update({name: ctx.mart(name) for name in MART_NAMES})
+    return tables
+
+
+def quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every declared check of staging tables and marts, one row each."""
+    return Q.quality_suite(_all_tables(shared_context(spark, tables_dir)))
+
+
+def staging_key_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Not-null and uniqueness failures of every staging table's key."""
+    return Q.staging_key_checks(shared_context(spark, tables_dir).stg)
+
+
+def relationship_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging foreign keys that point to no parent row."""
+    return Q.relationship_checks(shared_context(spark, tables_dir).stg)
+
+
+def accepted_value_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Values outside the accepted lists of status and classification columns."""
+    return Q.accepted_value_checks(_all_tables(shared_context(spark, tables_dir)))
+
+
+def freshness_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Last ingest time and FRESH or STALE per captured table."""
+    ctx = shared_context(spark, tables_dir)
+    return MON.freshness(ctx.change_log, captured_topics(), ctx.as_of)
+
+
+def ingestion_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count per captured table's log, with an overall row."""
+    return MON.ingestion_audit(shared_context(spark, tables_dir).change_log, captured_topics())
+
+
+def operation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events per table and operation."""
+    return MON.operation_counts(shared_context(spark, tables_dir).change_log)
+
+
+def change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The three newest events of the facility with code F0000005."""
+    return MON.change_history(shared_context(spark, tables_dir).change_log, "lmis.referencedata.facilities",
+                              "code", "F0000005", 3)
+
+
+def heartbeat_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per connector: advancing, stuck, or not started, over the last five minutes."""
+    use_utc(spark)
+    return MON.heartbeat_status(read_table(spark, tables_dir, "connector_heartbeats"), DEFAULT_AS_OF, 300)
+
+
+def mart_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count per mart; an empty mart fails."""
+    ctx = shared_context(spark, tables_dir)
+    return MON.table_audit({name: ctx.mart(name) for name in MART_NAMES}, label="mart")
+
+
+def dataset_count_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The count metric of the count-only datasets and total requisitions of the regional one."""
+    ctx = shared_context(spark, tables_dir)
+    parts = [
+        ctx.mart(name).agg(F.count(F.lit(1)).cast("bigint").alias("value")).select(
+            F.lit(name).alias("dataset"), F.lit("count").alias("metric"), "value")
+        for name in ("mart_facility_directory", "mart_requisition_summary", "mart_non_reporting_facilities",
+                     "mart_logistics_summary")
+    ]
+    parts.append(ctx.mart("mart_requisition_by_region").agg(
+        F.coalesce(F.sum("requisition_count"), F.lit(0)).cast("bigint").alias("value")).select(
+        F.lit("mart_requisition_by_region").alias("dataset"), F.lit("total_requisitions").alias("metric"), "value"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+__all__ = ["DEFAULT_AS_OF", "LOG_COLUMNS", "STOCKOUT_SELECTIONS"]

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplyledger.plans import marts as M
 from supplyledger.plans.staging import STAGING_SPECS, build_staging
-from supplyledger.session import DEFAULT_AS_OF, as_utc, read_table, use_utc
+from supplyledger.session import DEFAULT_AS_OF, as_utc, read_table, table_path, use_utc
+from supplyledger.sources.lookups import load_tracer_products
 
 MART_NAMES = (
     "mart_facility_directory",
@@ -62,6 +63,7 @@ class ReportingContext:
         as_of: datetime = DEFAULT_AS_OF,
         persist: bool = True,
         change_log: DataFrame | None = None,
+        tracer_products: DataFrame | None = None,
     ) -> None:
         use_utc(spark)
         self.spark = spark
@@ -69,6 +71,7 @@ class ReportingContext:
         self.as_of = as_utc(as_of)
         self.persist = persist
         self._change_log = change_log
+        self._tracer_products = tracer_products
         self._built: dict[str, DataFrame] = {}
         self._lock = threading.RLock()
         self.stg: Mapping[str, DataFrame] = _LazyStaging(self)
@@ -96,8 +99,12 @@ class ReportingContext:
         return self._memo(name, lambda: build_staging(self.change_log, spec))
 
     def tracer_products(self) -> DataFrame:
-        return self._memo("tracer_products", lambda: self.table("tracer_products").select(
-            "product_code", "health_program"))
+        def build() -> DataFrame:
+            if self._tracer_products is not None:
+                return self._tracer_products
+            return load_tracer_products(self.spark, table_path(self.tables_dir, "tracer_products"))
+
+        return self._memo("tracer_products", build)
 
     def mart(self, name: str) -> DataFrame:
         builders = {

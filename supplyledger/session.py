@@ -8,6 +8,8 @@ UTC whatever the cluster default is.
 from __future__ import annotations
 
 import os
+import tempfile
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +41,26 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
+def shared_work_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for one run's intermediate tables, under the shared checkpoint folder.
+
+    The checkpoint folder named by the cluster (``spark.checkpoint.dir``) is
+    shared by all executors, so tables written there survive the loss of any
+    executor. In local mode without that setting a private folder is created
+    and registered as the session's checkpoint folder; on a cluster the
+    setting is required.
+    """
+    base = checkpoint_dir(spark)
+    if not base:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        base = tempfile.mkdtemp(prefix="supplyledger-")
+        spark.sparkContext.setCheckpointDir(base)
+        base = spark.sparkContext.getCheckpointDir() or base
+    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
 def as_utc(ts: datetime) -> datetime:
     """A timezone-aware UTC datetime (naive input is taken as UTC)."""
     if ts.tzinfo is None:
