@@ -46,17 +46,20 @@ def with_event_keys(raw: DataFrame, key_fields: Mapping[str, str]) -> DataFrame:
     trimmed and lower-cased. Rows with any part missing or not UUID-shaped are
     dropped.
     """
-    out = raw
-    for name, field in key_fields.items():
-        path = f"$.{field}"
-        from_after = blank_to_null(F.get_json_object(F.col("after"), path))
-        from_before = blank_to_null(F.get_json_object(F.col("before"), path))
-        out = out.withColumn(name, uuid_text(F.coalesce(from_after, from_before)))
-    condition = None
-    for name in key_fields:
-        c = F.col(name).isNotNull()
-        condition = c if condition is None else condition & c
-    return out.where(condition) if condition is not None else out
+    names = list(key_fields)
+    fields = list(key_fields.values())
+    after_cols = [f"_after_{i}" for i in range(len(fields))]
+    before_cols = [f"_before_{i}" for i in range(len(fields))]
+    # json_tuple reads all key fields of an image in one parse, and as a
+    # generator it keeps the optimizer from re-parsing the image once per use.
+    out = raw.select("*", F.json_tuple(F.col("after"), *fields).alias(*after_cols))
+    out = out.select("*", F.json_tuple(F.col("before"), *fields).alias(*before_cols))
+    for name, a, b in zip(names, after_cols, before_cols):
+        out = out.withColumn(name, uuid_text(F.coalesce(blank_to_null(F.col(a)), blank_to_null(F.col(b)))))
+    condition = F.col(names[0]).isNotNull()
+    for name in names[1:]:
+        condition = condition & F.col(name).isNotNull()
+    return out.where(condition).drop(*after_cols, *before_cols)
 
 
 def log_position() -> Column:

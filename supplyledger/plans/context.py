@@ -22,8 +22,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from supplyledger.plans import marts as M
-from supplyledger.plans.staging import STAGING_SPECS, build_staging
-from supplyledger.session import DEFAULT_AS_OF, as_utc, read_table, table_path, use_utc
+from supplyledger.plans.staging import STAGING_SPECS, all_winners, staging_from_winners
+from supplyledger.session import DEFAULT_AS_OF, as_utc, read_table, spread_small_input, table_path, use_utc
 from supplyledger.sources.lookups import load_tracer_products
 
 MART_NAMES = (
@@ -82,7 +82,7 @@ class ReportingContext:
     @property
     def change_log(self) -> DataFrame:
         if self._change_log is None:
-            self._change_log = self.table("change_log")
+            self._change_log = spread_small_input(self.table("change_log"))
         return self._change_log
 
     def _memo(self, name: str, build) -> DataFrame:
@@ -94,9 +94,13 @@ class ReportingContext:
                 self._built[name] = df
             return self._built[name]
 
+    def winners(self) -> DataFrame:
+        """Winning events of every key of every captured table (one ranking pass)."""
+        return self._memo("_winners", lambda: all_winners(self.change_log))
+
     def staging(self, name: str) -> DataFrame:
         spec = STAGING_SPECS[name]
-        return self._memo(name, lambda: build_staging(self.change_log, spec))
+        return self._memo(name, lambda: staging_from_winners(self.winners(), spec))
 
     def tracer_products(self) -> DataFrame:
         def build() -> DataFrame:

@@ -19,14 +19,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyledger.functions.payload import (
+    blank_to_null,
     bool_or_false,
     double_or_zero,
     epoch_day_or_iso_date,
     iso_timestamp_seconds,
+    UUID_PATTERN,
     long_or_zero,
     string_schema,
     text_or_empty,
@@ -36,6 +38,7 @@ from supplyledger.operators.current_state import (
     changed_state,
     current_state,
     is_delete,
+    log_position,
     touched_keys,
     upsert_by_key,
 )
@@ -318,6 +321,92 @@ def watermark_delta(history: DataFrame, target: DataFrame, spec: StagingSpec) ->
     return topic_events(history, spec).where(F.col("ts_ms") > mark)
 
 
-def stage_all(change_log: DataFrame, names: Mapping[str, StagingSpec] | None = None) -> dict[str, DataFrame]:
-    specs = names or STAGING_SPECS
-    return {name: build_staging(change_log, spec) for name, spec in specs.items()}
+def _pick(specs: Mapping[str, StagingSpec], part: int, side: str) -> Column:
+    """The raw text of key part ``part`` from one image, chosen by the event's topic."""
+    expr = None
+    for spec in specs.values():
+        fields = list(spec.key_fields.values())
+        if part >= len(fields):
+            continue
+        value = F.col(f"_{side}_{fields[part]}")
+        on_topic = F.col("_topic") == spec.topic
+        expr = F.when(on_topic, value) if expr is None else expr.when(on_topic, value)
+    return expr
+
+
+def all_winners(change_log: DataFrame, specs: Mapping[str, StagingSpec] | None = None) -> DataFrame:
+    """The winning non-delete event of every key of every captured table, in one pass.
+
+    One scan of the log reads the key fields of all tables with a single
+    ``json_tuple`` per image; one window partitioned by ``(_topic, _key)``
+    ranks them (version first on versioned tables). Compared with one
+    ranking per table this reads the log and shuffles it once instead of
+    once per table. Each staging table is then typed from its topic's rows.
+
+    The key is picked per topic with plain column choices and validated with
+    a single pattern match, so the per-event cost stays a few string
+    operations after the two JSON parses.
+    """
+    specs = specs or STAGING_SPECS
+    fields = sorted({f for spec in specs.values() for f in spec.key_fields.values()})
+    versions = sorted({spec.version_field for spec in specs.values() if spec.version_field})
+    after_fields = fields + [v for v in versions if v not in fields]
+    topics = [spec.topic for spec in specs.values()]
+    events = change_log.where(F.col("_topic").isin(topics)).select(
+        "_topic", "op", "ts_ms", "_ingested_at", "before", "after", "source"
+    )
+    events = events.select("*", F.json_tuple(F.col("after"), *after_fields).alias(*[f"_a_{f}" for f in after_fields]))
+    events = events.select("*", F.json_tuple(F.col("before"), *fields).alias(*[f"_b_{f}" for f in fields]))
+    parts = max(len(spec.keys) for spec in specs.values())
+    normalised = []
+    for i in range(parts):
+        a, b = _pick(specs, i, "a"), _pick(specs, i, "b")
+        normalised.append(F.lower(F.coalesce(blank_to_null(a), blank_to_null(b))))
+    single = F.concat_ws(":", normalised[0])
+    composite = F.concat_ws(":", *normalised)
+    composite_topics = [spec.topic for spec in specs.values() if len(spec.keys) > 1]
+    uuid = UUID_PATTERN.strip("^$")
+    composite_pattern = "^" + ":".join([uuid] * parts) + "$"
+    key_text = F.when(F.col("_topic").isin(composite_topics), composite).otherwise(single)
+    key_ok = F.when(F.col("_topic").isin(composite_topics), key_text.rlike(composite_pattern)).otherwise(
+        key_text.rlike(UUID_PATTERN))
+    version = F.lit(0).cast("bigint")
+    for spec in specs.values():
+        if spec.version_field:
+            v = F.when(is_delete(), F.lit(0).cast("bigint")).otherwise(long_or_zero(F.col(f"_a_{spec.version_field}")))
+            version = F.when(F.col("_topic") == spec.topic, v).otherwise(version)
+    keyed = events.select(
+        "_topic", "op", "ts_ms", "_ingested_at", "after", "source",
+        F.when(key_ok, key_text).alias("_key"), version.alias("_version"),
+    )
+    order = [
+        F.col("_version").desc(),
+        F.col("ts_ms").desc_nulls_last(),
+        F.col("_ingested_at").desc_nulls_last(),
+        log_position().desc_nulls_last(),
+        F.col("op").desc_nulls_last(),
+        F.col("after").desc_nulls_last(),
+    ]
+    w = Window.partitionBy("_topic", "_key").orderBy(*order)
+    ranked = keyed.where(F.col("_key").isNotNull()).withColumn("_rank", F.row_number().over(w))
+    return ranked.where((F.col("_rank") == 1) & ~is_delete()).select("_topic", "_key", "op", "ts_ms", "after")
+
+
+def staging_from_winners(winners: DataFrame, spec: StagingSpec) -> DataFrame:
+    """One staging table typed from the all-table winners of :func:`all_winners`."""
+    rows = winners.where(F.col("_topic") == spec.topic)
+    keys = spec.keys
+    if len(keys) == 1:
+        rows = rows.withColumn(keys[0], F.col("_key"))
+    else:
+        parts = F.split(F.col("_key"), ":")
+        for i, k in enumerate(keys):
+            rows = rows.withColumn(k, parts.getItem(i))
+    return typed_rows(rows, spec)
+
+
+def stage_all(change_log: DataFrame, specs: Mapping[str, StagingSpec] | None = None) -> dict[str, DataFrame]:
+    """Every staging table from one ranking pass over the log."""
+    specs = specs or STAGING_SPECS
+    winners = all_winners(change_log, specs)
+    return {name: staging_from_winners(winners, spec) for name, spec in specs.items()}
