@@ -39,18 +39,28 @@ MART_NAMES = (
 )
 
 
+SHARED_DIMENSIONS = {
+    "facility_chain": M.build_facility_chain,
+    "period_dimension": M.build_period_dimension,
+}
+
+
 class _LazyStaging(Mapping[str, DataFrame]):
+    """Staging tables and shared dimension groups, built on first use."""
+
     def __init__(self, ctx: ReportingContext) -> None:
         self._ctx = ctx
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in SHARED_DIMENSIONS:
+            return self._ctx.dimension(name)
         return self._ctx.staging(name)
 
     def __iter__(self) -> Iterator[str]:
-        return iter(STAGING_SPECS)
+        return iter([*STAGING_SPECS, *SHARED_DIMENSIONS])
 
     def __len__(self) -> int:
-        return len(STAGING_SPECS)
+        return len(STAGING_SPECS) + len(SHARED_DIMENSIONS)
 
 
 class ReportingContext:
@@ -102,6 +112,10 @@ class ReportingContext:
         spec = STAGING_SPECS[name]
         return self._memo(name, lambda: staging_from_winners(self.winners(), spec))
 
+    def dimension(self, name: str) -> DataFrame:
+        """A dimension group shared by several marts (facility chain, periods)."""
+        return self._memo(name, lambda: SHARED_DIMENSIONS[name](self.stg))
+
     def tracer_products(self) -> DataFrame:
         def build() -> DataFrame:
             if self._tracer_products is not None:

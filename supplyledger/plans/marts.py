@@ -62,7 +62,28 @@ def window_cutoff(as_of: datetime) -> datetime:
 # ---------------------------------------------------------------- dimensions
 
 
+def shared_dimension(stg: Stg, name: str, build) -> DataFrame:
+    """A dimension group from ``stg`` when the caller provides it built, else built here.
+
+    A :class:`ReportingContext` provides the facility chain and the period
+    dimension built once, so every mart joins the same persisted rows.
+    """
+    if name in stg.keys():
+        return stg[name]
+    return build(stg)
+
+
 def facility_chain(stg: Stg) -> DataFrame:
+    """Facility with its type, zone and the zone's parent, keyed by ``_facility_key``."""
+    return shared_dimension(stg, "facility_chain", build_facility_chain)
+
+
+def period_dimension(stg: Stg) -> DataFrame:
+    """Period with its schedule name, keyed by ``_period_key``."""
+    return shared_dimension(stg, "period_dimension", build_period_dimension)
+
+
+def build_facility_chain(stg: Stg) -> DataFrame:
     """Facility with its type, zone and the zone's parent, keyed by ``_facility_key``."""
     f = stg["stg_facilities"].alias("f")
     t = stg["stg_facility_types"].select(F.col("id").alias("_type_key"), F.col("name").alias("facility_type_name"))
@@ -96,7 +117,7 @@ def facility_chain(stg: Stg) -> DataFrame:
     )
 
 
-def period_dimension(stg: Stg) -> DataFrame:
+def build_period_dimension(stg: Stg) -> DataFrame:
     """Period with its schedule name, keyed by ``_period_key``."""
     s = stg["stg_processing_schedules"].select(
         F.col("id").alias("_schedule_key"), F.col("name").alias("schedule_name")
