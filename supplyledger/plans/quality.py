@@ -93,26 +93,44 @@ def _status(failures: Column, severity: str = "error") -> Column:
     return F.when(failures == 0, F.lit("pass")).otherwise(F.lit("fail" if severity == "error" else "warn"))
 
 
-def not_null_counts(name: str, df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """One row per column with the number of NULLs, from a single pass over ``df``."""
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    stacked = counts.unpivot(ids=[], values=list(columns), variableColumnName="column_name",
-                             valueColumnName="failures")
-    return stacked.select(
-        F.lit(name).alias("table_name"), "column_name", F.lit("not_null").alias("check"),
-        F.col("failures").cast("bigint").alias("failures"), _status(F.col("failures")).alias("status"),
-    )
-
-
-def unique_count(name: str, df: DataFrame, column: str) -> DataFrame:
-    """One row with the number of distinct non-NULL values that occur more than once."""
-    repeated = (
-        df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1).agg(F.count(F.lit(1)).alias("failures"))
-    )
-    return repeated.select(
-        F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), F.lit("unique").alias("check"),
-        F.col("failures").cast("bigint").alias("failures"), _status(F.col("failures")).alias("status"),
+def table_profile(
+    name: str,
+    df: DataFrame,
+    not_null: tuple[str, ...] = (),
+    unique: str | None = None,
+    accepted: tuple[tuple[str, tuple], ...] = (),
+) -> DataFrame:
+    """Not-null, uniqueness and accepted-value failures of one table from a single pass.
+
+    With a unique column the table is grouped by it once (partial aggregation
+    before the shuffle); null and out-of-list counts are summed from the
+    groups and duplicates are the groups with more than one row. One row per
+    check: ``(table_name, column_name, check, failures, status)``.
+    """
+    labels: list[tuple[str, str, str]] = []
+    partial: list[Column] = []
+    for i, c in enumerate(not_null):
+        partial.append(F.count_if(F.col(c).isNull()).alias(f"_m{len(labels)}"))
+        labels.append((c, "not_null", f"_m{len(labels)}"))
+    for c, values in accepted:
+        bad = F.col(c).isNotNull() & ~F.col(c).isin(list(values))
+        partial.append(F.count_if(bad).alias(f"_m{len(labels)}"))
+        labels.append((c, "accepted_values", f"_m{len(labels)}"))
+    if unique is not None:
+        groups = df.groupBy(unique).agg(F.count(F.lit(1)).alias("_n"), *partial)
+        final = [F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for _, _, m in labels]
+        final.append(F.count_if(F.col(unique).isNotNull() & (F.col("_n") > 1)).cast("bigint").alias("_dup"))
+        totals = groups.agg(*final)
+        labels.append((unique, "unique", "_dup"))
+    else:
+        totals = df.agg(*[expr.cast("bigint") for expr in partial])
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(check).alias("check"), F.col(m).cast("bigint").alias("failures"))
+        for c, check, m in labels
+    ])).alias("_r")
+    return totals.select(rows).select(
+        F.lit(name).alias("table_name"), "_r.column_name", "_r.check", "_r.failures",
+        _status(F.col("_r.failures")).alias("status"),
     )
 
 
@@ -120,10 +138,8 @@ def staging_key_checks(stg: Mapping[str, DataFrame]) -> DataFrame:
     """Not-null and uniqueness failures of every staging table's key (rows also when passing)."""
     parts = []
     for name, spec in STAGING_SPECS.items():
-        df = stg[name]
-        parts.append(not_null_counts(name, df, tuple(spec.keys)))
-        if len(spec.keys) == 1:
-            parts.append(unique_count(name, df, spec.keys[0]))
+        unique = spec.keys[0] if len(spec.keys) == 1 else None
+        parts.append(table_profile(name, stg[name], tuple(spec.keys), unique))
     return _union(parts)
 
 
@@ -158,25 +174,17 @@ def accepted_value_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
 def quality_suite(tables: Mapping[str, DataFrame], names: tuple[str, ...] | None = None) -> DataFrame:
     """Every declared check of the given tables, one row each with failures and status.
 
-    Relationship checks whose severity is ``warn`` report ``warn`` instead of
-    ``fail``. Reconciliation against the source is not part of routine runs.
+    Each table is profiled in one pass (:func:`table_profile`); each declared
+    relationship is one anti join. Relationship checks whose severity is
+    ``warn`` report ``warn`` instead of ``fail``. Reconciliation against the
+    source is not part of routine runs.
     """
     names = names or tuple(tables)
     parts: list[DataFrame] = []
     for name in names:
-        if name in NOT_NULL:
-            parts.append(not_null_counts(name, tables[name], NOT_NULL[name]))
-        if name in UNIQUE:
-            parts.append(unique_count(name, tables[name], UNIQUE[name]))
-    for name, column, values in ACCEPTED_VALUES:
-        if name in names:
-            bad = check_accepted_values(tables[name], column, values).agg(
-                F.coalesce(F.sum("n_records"), F.lit(0)).cast("bigint").alias("failures")
-            )
-            parts.append(bad.select(
-                F.lit(name).alias("table_name"), F.lit(column).alias("column_name"),
-                F.lit("accepted_values").alias("check"), "failures", _status(F.col("failures")).alias("status"),
-            ))
+        accepted = tuple((c, v) for t, c, v in ACCEPTED_VALUES if t == name)
+        if name in NOT_NULL or name in UNIQUE or accepted:
+            parts.append(table_profile(name, tables[name], NOT_NULL.get(name, ()), UNIQUE.get(name), accepted))
     for child, column, parent, field, severity in RELATIONSHIPS:
         if child in names and parent in tables:
             orphans = check_relationships(tables[child], column, tables[parent], field).agg(
