@@ -1,12 +1,19 @@
 """A reporting context: the staging tables and marts of one change log.
 
 The context reads the input tables of a folder lazily and builds each staging
-table and mart at most once. Staging tables that several marts read and the
-marts that several reports read are persisted (memory, spilling to disk), the
-way the warehouse materialises facts and marts: a report then reads a built
-mart instead of replaying the log. Persisted blocks that are lost with an
-executor are recomputed from their lineage, which is short (one log scan, one
-window, a few joins).
+table and mart at most once. By default every built table is written as
+Parquet into a fresh folder under the session's shared checkpoint folder
+(``spark.checkpoint.dir``) and read back, the way a warehouse materialises
+its facts and marts:
+
+* a report then plans over a Parquet scan of the built mart, with filters
+  pushed into the scan and only the columns it reads, instead of analysing
+  the whole lineage from the change log on every query;
+* the lineage is cut, so losing an executor loses nothing that has to be
+  recomputed from the log.
+
+``materialize="memory"`` persists in executor memory (spilling to disk)
+instead, and ``materialize="none"`` keeps plain lazy plans.
 
 Contexts are kept per (session, folder, as_of) so that repeated queries in one
 application share the same built tables.
@@ -23,7 +30,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from supplyledger.plans import marts as M
 from supplyledger.plans.staging import STAGING_SPECS, all_winners, staging_from_winners
-from supplyledger.session import DEFAULT_AS_OF, as_utc, read_table, spread_small_input, table_path, use_utc
+from supplyledger.session import (
+    DEFAULT_AS_OF,
+    as_utc,
+    read_table,
+    remove_own_folder,
+    shared_work_dir,
+    spread_small_input,
+    table_path,
+    use_utc,
+)
 from supplyledger.sources.lookups import load_tracer_products
 
 MART_NAMES = (
@@ -74,12 +90,16 @@ class ReportingContext:
         persist: bool = True,
         change_log: DataFrame | None = None,
         tracer_products: DataFrame | None = None,
+        materialize: str = "table",
     ) -> None:
+        if materialize not in ("table", "memory", "none"):
+            raise ValueError(f"unknown materialize mode {materialize!r}")
         use_utc(spark)
         self.spark = spark
         self.tables_dir = tables_dir
         self.as_of = as_utc(as_of)
-        self.persist = persist
+        self.materialize = materialize if persist else "none"
+        self._work: str | None = None
         self._change_log = change_log
         self._tracer_products = tracer_products
         self._built: dict[str, DataFrame] = {}
@@ -95,11 +115,21 @@ class ReportingContext:
             self._change_log = spread_small_input(self.table("change_log"))
         return self._change_log
 
+    def _write(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` under this context's folder and return a scan of it."""
+        if self._work is None:
+            self._work = shared_work_dir(self.spark, "reporting")
+        path = f"{self._work}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def _memo(self, name: str, build) -> DataFrame:
         with self._lock:
             if name not in self._built:
                 df = build()
-                if self.persist:
+                if self.materialize == "table":
+                    df = self._write(name, df)
+                elif self.materialize == "memory":
                     df = df.persist(StorageLevel.MEMORY_AND_DISK)
                 self._built[name] = df
             return self._built[name]
@@ -142,11 +172,15 @@ class ReportingContext:
         return self._memo(name, builders[name])
 
     def release(self) -> None:
-        """Unpersist everything this context built."""
+        """Drop everything this context built, including the folder it wrote."""
         with self._lock:
-            for df in self._built.values():
-                df.unpersist()
+            if self.materialize == "memory":
+                for df in self._built.values():
+                    df.unpersist()
             self._built.clear()
+            if self._work is not None:
+                remove_own_folder(self.spark, self._work)
+                self._work = None
 
 
 _CONTEXTS: dict[tuple[int, str, datetime], ReportingContext] = {}

@@ -48,6 +48,10 @@ def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> Data
     return df
 
 
+# Work folders handed out by shared_work_dir in this process.
+_CREATED_WORK_DIRS: set[str] = set()
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, or None when unset."""
     value = spark.sparkContext.getCheckpointDir()
@@ -73,7 +77,24 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
         base = tempfile.mkdtemp(prefix="supplyledger-")
         spark.sparkContext.setCheckpointDir(base)
         base = spark.sparkContext.getCheckpointDir() or base
-    return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    path = f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    _CREATED_WORK_DIRS.add(path)
+    return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this application created with :func:`shared_work_dir`.
+
+    Only folders handed out by :func:`shared_work_dir` in this process are
+    accepted, so a path taken from an argument, a setting or the data is
+    never removed.
+    """
+    if path not in _CREATED_WORK_DIRS:
+        raise ValueError(f"not a work folder of this application: {path}")
+    _CREATED_WORK_DIRS.discard(path)
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
 
 
 def as_utc(ts: datetime) -> datetime:
