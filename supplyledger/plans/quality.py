@@ -93,6 +93,16 @@ def _status(failures: Column, severity: str = "error") -> Column:
     return F.when(failures == 0, F.lit("pass")).otherwise(F.lit("fail" if severity == "error" else "warn"))
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(value: object) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(value)
+
+
 def table_profile(
     name: str,
     df: DataFrame,
@@ -106,31 +116,37 @@ def table_profile(
     before the shuffle); null and out-of-list counts are summed from the
     groups and duplicates are the groups with more than one row. One row per
     check: ``(table_name, column_name, check, failures, status)``.
+
+    The counts are written as SQL expressions, so building the profile of a
+    wide table costs a handful of calls into the JVM rather than several per
+    column.
     """
     labels: list[tuple[str, str, str]] = []
-    partial: list[Column] = []
-    for i, c in enumerate(not_null):
-        partial.append(F.count_if(F.col(c).isNull()).alias(f"_m{len(labels)}"))
-        labels.append((c, "not_null", f"_m{len(labels)}"))
+    partial: list[str] = []
+    for c in not_null:
+        m = f"_m{len(labels)}"
+        partial.append(f"count_if({_quoted(c)} IS NULL) AS {m}")
+        labels.append((c, "not_null", m))
     for c, values in accepted:
-        bad = F.col(c).isNotNull() & ~F.col(c).isin(list(values))
-        partial.append(F.count_if(bad).alias(f"_m{len(labels)}"))
-        labels.append((c, "accepted_values", f"_m{len(labels)}"))
+        m = f"_m{len(labels)}"
+        listed = ", ".join(_literal(v) for v in values)
+        partial.append(f"count_if({_quoted(c)} IS NOT NULL AND NOT {_quoted(c)} IN ({listed})) AS {m}")
+        labels.append((c, "accepted_values", m))
     if unique is not None:
-        groups = df.groupBy(unique).agg(F.count(F.lit(1)).alias("_n"), *partial)
-        final = [F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for _, _, m in labels]
-        final.append(F.count_if(F.col(unique).isNotNull() & (F.col("_n") > 1)).cast("bigint").alias("_dup"))
-        totals = groups.agg(*final)
+        groups = df.groupBy(unique).agg(F.expr("count(1) AS _n"), *[F.expr(e) for e in partial])
+        final = [f"CAST(coalesce(sum({m}), 0) AS bigint) AS {m}" for _, _, m in labels]
+        final.append(f"CAST(count_if({_quoted(unique)} IS NOT NULL AND _n > 1) AS bigint) AS _dup")
+        totals = groups.selectExpr(*final)
         labels.append((unique, "unique", "_dup"))
     else:
-        totals = df.agg(*[expr.cast("bigint") for expr in partial])
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.lit(check).alias("check"), F.col(m).cast("bigint").alias("failures"))
-        for c, check, m in labels
-    ])).alias("_r")
-    return totals.select(rows).select(
-        F.lit(name).alias("table_name"), "_r.column_name", "_r.check", "_r.failures",
-        _status(F.col("_r.failures")).alias("status"),
+        totals = df.selectExpr(*partial)
+    rows = ", ".join(f"{_literal(c)}, {_literal(check)}, CAST({m} AS bigint)" for c, check, m in labels)
+    return totals.selectExpr(
+        f"{_literal(name)} AS table_name",
+        f"stack({len(labels)}, {rows}) AS (column_name, `check`, failures)",
+    ).selectExpr(
+        "table_name", "column_name", "`check`", "failures",
+        "CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status",
     )
 
 
