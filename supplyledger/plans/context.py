@@ -115,28 +115,35 @@ class ReportingContext:
             self._change_log = spread_small_input(self.table("change_log"))
         return self._change_log
 
-    def _write(self, name: str, df: DataFrame) -> DataFrame:
+    def _write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``df`` under this context's folder and return a scan of it."""
         if self._work is None:
             self._work = shared_work_dir(self.spark, "reporting")
         path = f"{self._work}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by is not None:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    def _memo(self, name: str, build) -> DataFrame:
+    def _memo(self, name: str, build, partition_by: str | None = None) -> DataFrame:
         with self._lock:
             if name not in self._built:
                 df = build()
                 if self.materialize == "table":
-                    df = self._write(name, df)
+                    df = self._write(name, df, partition_by)
                 elif self.materialize == "memory":
                     df = df.persist(StorageLevel.MEMORY_AND_DISK)
                 self._built[name] = df
             return self._built[name]
 
     def winners(self) -> DataFrame:
-        """Winning events of every key of every captured table (one ranking pass)."""
-        return self._memo("_winners", lambda: all_winners(self.change_log))
+        """Winning events of every key of every captured table (one ranking pass).
+
+        Written partitioned by topic, so typing one staging table reads only
+        that table's winners.
+        """
+        return self._memo("winners", lambda: all_winners(self.change_log), partition_by="_topic")
 
     def staging(self, name: str) -> DataFrame:
         spec = STAGING_SPECS[name]

@@ -34,6 +34,7 @@ from supplyledger.plans.staging import (
     apply_staging_delta,
     build_staging,
     captured_topics,
+    stage_all,
     topic_events,
     touched_keys,
 )
@@ -158,9 +159,10 @@ class IncrementalStockStatus(VersionedTable):
                                                STAGING_SPECS["stg_requisitions"])
 
     def _dimensions(self, history: DataFrame) -> dict[str, DataFrame]:
+        """The dimension tables from one ranking pass over the log (one scan, one shuffle)."""
         names = ("stg_facilities", "stg_facility_types", "stg_geographic_zones", "stg_programs",
                  "stg_processing_periods", "stg_processing_schedules", "stg_orderables")
-        return {n: build_staging(history, STAGING_SPECS[n]) for n in names}
+        return stage_all(history, {n: STAGING_SPECS[n] for n in names})
 
     def run(self, change_log: DataFrame, ingest_bound: datetime | None = None) -> DataFrame:
         bound = as_utc(ingest_bound) if ingest_bound is not None else ingest_upper_bound(change_log)
