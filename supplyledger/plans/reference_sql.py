@@ -29,8 +29,14 @@ def available() -> list[str]:
 
 
 def _dependencies(name: str, known: frozenset[str]) -> list[str]:
+    """The other queries that ``name`` reads as tables (after FROM or JOIN).
+
+    Only table positions count, so a column that shares a query's name is
+    not taken for a dependency.
+    """
     text = re.sub(r"--[^\n]*", "", _body(name))
-    return [n for n in known if n != name and re.search(rf"\b{n}\b", text)]
+    read = set(re.findall(r"\b(?:FROM|JOIN)\s+([A-Za-z_][A-Za-z0-9_]*)", text, flags=re.IGNORECASE))
+    return [n for n in known if n != name and n in read]
 
 
 def reference_sql(name: str) -> str:
