@@ -16,7 +16,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 # Input tables the queries read directly.
-INPUT_TABLES = ("change_log", "tracer_products")
+INPUT_TABLES = ("change_log", "tracer_products", "connector_heartbeats")
 
 
 @cache
@@ -63,5 +63,8 @@ def reference_sql(name: str) -> str:
     return "WITH " + ",\n".join(ctes) + "\n" + body
 
 
+# Shared building blocks that other queries read; not queries of their own.
+HELPERS = ("facility_chain", "captured_topics")
+
 # Queries registered for cross-checking: every table and report with a reference query.
-REFERENCE_QUERIES = tuple(n for n in available() if n != "facility_chain")
+REFERENCE_QUERIES = tuple(n for n in available() if n not in HELPERS)
