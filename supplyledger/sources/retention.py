@@ -61,15 +61,26 @@ def expire_change_log(
     days: int = 90,
     keep_latest: bool = False,
 ) -> DataFrame:
-    """The log rows that survive retention (duplicates kept, columns unchanged)."""
+    """The log rows that survive retention (duplicates kept, columns unchanged).
+
+    With ``keep_latest`` the winner of every key is found with a
+    ``row_number() == 1`` window, which Spark plans as a group limit before
+    and after the shuffle, so a key shared by a large share of all events is
+    cut to one row per map task before it moves. The spared winners that are
+    older than the cutoff are then added to the recent rows; no row of the
+    log is shuffled for any other reason.
+    """
     log = change_log.select(*LOG_COLUMNS)
     if days == 0:
         return log
     cutoff = as_utc(as_of) - timedelta(days=days)
+    # Plain comparisons, so the cutoff reaches the Parquet scan as a pushed filter.
     recent = F.col("_ingested_at") >= F.lit(cutoff)
     if not keep_latest:
         return log.where(recent)
-    keyed = log.withColumn("_key", event_key())
+    older = (F.col("_ingested_at") < F.lit(cutoff)) | F.col("_ingested_at").isNull()
+    keyed = log.withColumn("_key", event_key()).where(F.col("_key").isNotNull())
     w = Window.partitionBy("_topic", "_key").orderBy(event_version().desc(), *winner_order())
-    winner = F.col("_key").isNotNull() & (F.row_number().over(w) == 1)
-    return keyed.withColumn("_winner", winner).where(recent | F.col("_winner")).select(*LOG_COLUMNS)
+    winners = keyed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
+    spared = winners.where(older).select(*LOG_COLUMNS)
+    return log.where(recent).unionByName(spared)

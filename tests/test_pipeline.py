@@ -12,7 +12,7 @@ from supplyledger.operators.checks import reconcile
 from supplyledger.operators.current_state import LOG_COLUMNS
 from supplyledger.plans import maintenance as MT
 from supplyledger.plans import monitoring as MON
-from supplyledger.plans.staging import STAGING_SPECS, build_staging, captured_topics
+from supplyledger.plans.staging import STAGING_SPECS, build_staging, captured_topics, stage_all
 from supplyledger.sources import landing as L
 from supplyledger.sources import snapshots as SN
 from supplyledger.sources.retention import expire_change_log
@@ -118,6 +118,19 @@ def test_retention_by_ingest_time_with_and_without_keep_latest(spark):
     assert expire_change_log(log, AS_OF, 90, keep_latest=True).count() == 2
 
 
+def test_retention_keeping_winners_leaves_every_staging_table_unchanged(spark):
+    log = spark.read.parquet(os.path.join(data_dir("odd"), "change_log.parquet"))
+    kept = expire_change_log(log, AS_OF, 30, keep_latest=True)
+    recent = log.where(F.col("_ingested_at") >= F.lit(AS_OF - timedelta(days=30)))
+    assert recent.exceptAll(kept).isEmpty()
+    assert kept.exceptAll(log).isEmpty()
+    assert kept.count() < log.count()
+    full, expired = stage_all(log), stage_all(kept)
+    for name in full:
+        assert full[name].exceptAll(expired[name]).isEmpty(), name
+        assert expired[name].exceptAll(full[name]).isEmpty(), name
+
+
 def test_exact_incremental_equals_full_rebuild_and_rerun_changes_nothing(spark, scratch_dir):
     log = spark.read.parquet(os.path.join(data_dir("odd"), "change_log.parquet"))
     spec = STAGING_SPECS["stg_requisition_line_items"]
