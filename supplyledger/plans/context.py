@@ -22,7 +22,8 @@ application share the same built tables.
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 from pyspark import StorageLevel
@@ -103,6 +104,7 @@ class ReportingContext:
         self._change_log = change_log
         self._tracer_products = tracer_products
         self._built: dict[str, DataFrame] = {}
+        self._building: dict[str, threading.Lock] = {}
         self._lock = threading.RLock()
         self.stg: Mapping[str, DataFrame] = _LazyStaging(self)
 
@@ -117,9 +119,10 @@ class ReportingContext:
 
     def _write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write ``df`` under this context's folder and return a scan of it."""
-        if self._work is None:
-            self._work = shared_work_dir(self.spark, "reporting")
-        path = f"{self._work}/{name}"
+        with self._lock:
+            if self._work is None:
+                self._work = shared_work_dir(self.spark, "reporting")
+            path = f"{self._work}/{name}"
         writer = df.write.mode("errorifexists")
         if partition_by is not None:
             writer = writer.partitionBy(partition_by)
@@ -127,15 +130,46 @@ class ReportingContext:
         return self.spark.read.schema(df.schema).parquet(path)
 
     def _memo(self, name: str, build, partition_by: str | None = None) -> DataFrame:
+        """Build ``name`` once; callers of other names are not held up meanwhile.
+
+        Each name has its own lock, so independent tables can be built from
+        several threads at once while a second caller of the same name waits
+        for the first build.
+        """
         with self._lock:
-            if name not in self._built:
-                df = build()
-                if self.materialize == "table":
-                    df = self._write(name, df, partition_by)
-                elif self.materialize == "memory":
-                    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            if name in self._built:
+                return self._built[name]
+            lock = self._building.setdefault(name, threading.Lock())
+        with lock:
+            with self._lock:
+                if name in self._built:
+                    return self._built[name]
+            df = build()
+            if self.materialize == "table":
+                df = self._write(name, df, partition_by)
+            elif self.materialize == "memory":
+                df = df.persist(StorageLevel.MEMORY_AND_DISK)
+            with self._lock:
                 self._built[name] = df
-            return self._built[name]
+            return df
+
+    def build_all(self, staging: Iterable[str] | None = None, marts: Iterable[str] | None = None,
+                  threads: int = 4) -> None:
+        """Build the given staging tables and marts (default: all), several at a time.
+
+        The ranking pass runs first; then the staging tables, which only read
+        its output, are written by concurrent Spark jobs, and then the marts,
+        where a mart that reads another waits for it. Running a few small
+        jobs side by side keeps the cluster busy while each job's fixed
+        scheduling cost is paid.
+        """
+        staging = list(STAGING_SPECS if staging is None else staging)
+        marts = list(MART_NAMES if marts is None else marts)
+        self.winners()
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            list(pool.map(self.staging, staging))
+            list(pool.map(self.dimension, SHARED_DIMENSIONS))
+            list(pool.map(self.mart, marts))
 
     def winners(self) -> DataFrame:
         """Winning events of every key of every captured table (one ranking pass).
@@ -181,6 +215,7 @@ class ReportingContext:
     def release(self) -> None:
         """Drop everything this context built, including the folder it wrote."""
         with self._lock:
+            self._building.clear()
             if self.materialize == "memory":
                 for df in self._built.values():
                     df.unpersist()

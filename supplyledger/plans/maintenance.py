@@ -408,6 +408,7 @@ def refresh_reporting(
         log.warning("stale change log topic: %s", row["topic"])
     ctx = context or ReportingContext(spark, "", as_of, persist=True, change_log=change_log,
                                       tracer_products=tracer_products)
+    ctx.build_all()
     results = []
     for name in MART_NAMES:
         ok, path = publish_table(ctx.mart(name), warehouse, name, MART_SORT_KEYS.get(name, ()),
