@@ -206,3 +206,21 @@ def test_metric_query_groups_null_as_a_value(spark):
     df = spark.createDataFrame([(None, 1), (None, 2), ("a", 3)], "g string, v bigint")
     out = {r["g"]: r["s"] for r in metric_query(df, ["g"], {"s": F.sum("v")}).collect()}
     assert out == {None: 3, "a": 3}
+
+
+def test_concurrent_build_gives_the_same_marts_as_one_at_a_time(spark):
+    from supplyledger.plans.context import MART_NAMES, ReportingContext
+
+    from .conftest import data_dir
+
+    folder = data_dir("odd")
+    together = ReportingContext(spark, folder)
+    together.build_all(threads=4)
+    alone = ReportingContext(spark, folder)
+    try:
+        for name in MART_NAMES:
+            a, b = together.mart(name), alone.mart(name)
+            assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty(), name
+    finally:
+        together.release()
+        alone.release()
