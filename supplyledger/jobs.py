@@ -356,6 +356,11 @@ def ingestion_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return MON.ingestion_audit(shared_context(spark, tables_dir).change_log, captured_topics())
 
 
+def ingest_lag_by_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per captured table: events, those landed more than a day after commit, the largest lag."""
+    return MON.ingest_lag(shared_context(spark, tables_dir).change_log, captured_topics(), late_after_hours=24)
+
+
 def operation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events per table and operation."""
     return MON.operation_counts(shared_context(spark, tables_dir).change_log)

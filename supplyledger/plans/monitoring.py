@@ -55,6 +55,35 @@ def ingestion_audit(change_log: DataFrame, topics: Sequence[str]) -> DataFrame:
     return per_topic.unionByName(overall)
 
 
+def ingest_lag(change_log: DataFrame, topics: Sequence[str], late_after_hours: int = 24) -> DataFrame:
+    """Per expected topic, how long its changes took from commit to landing.
+
+    The lag of an event is ``_ingested_at``, truncated to the millisecond,
+    minus its commit time ``ts_ms``, in milliseconds. ``late_events`` counts events whose lag exceeds
+    ``late_after_hours``; ``max_lag_ms`` is the largest lag (NULL without
+    timed events) and ``late_share`` the late fraction of the timed events
+    (NULL without any). Replays count as the events they are. This sizes the
+    replay window of incremental runs and shows whether retention by ingest
+    time can expire changes that are still arriving late.
+    """
+    threshold_ms = late_after_hours * 3_600_000
+    lag = F.unix_millis(F.col("_ingested_at")) - F.col("ts_ms")
+    per_topic = change_log.groupBy(F.col("_topic").alias("topic")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count(lag).alias("_timed"),
+        F.count_if(lag > F.lit(threshold_ms)).alias("late_events"),
+        F.max(lag).alias("max_lag_ms"),
+    )
+    out = _expected(change_log.sparkSession, topics).join(per_topic, "topic", "left")
+    return out.select(
+        "topic",
+        F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events"),
+        F.coalesce(F.col("late_events"), F.lit(0)).cast("bigint").alias("late_events"),
+        F.col("max_lag_ms").cast("bigint").alias("max_lag_ms"),
+        F.try_divide(F.col("late_events").cast("double"), F.col("_timed").cast("double")).alias("late_share"),
+    )
+
+
 def operation_counts(change_log: DataFrame, ts_ms: int | None = None) -> DataFrame:
     """Events per table and operation; with ``ts_ms``, only events of that commit time."""
     rows = change_log if ts_ms is None else change_log.where(F.col("ts_ms") == F.lit(ts_ms))

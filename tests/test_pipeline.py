@@ -19,7 +19,7 @@ from supplyledger.sources.retention import expire_change_log
 from supplyledger.streaming.landing import MESSAGE_SCHEMA, message_files, start_landing
 
 from .conftest import data_dir
-from .events import FACILITIES, T0, event, log_frame, uid
+from .events import FACILITIES, LINE_ITEMS, T0, event, log_frame, uid
 
 AS_OF = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
@@ -212,3 +212,25 @@ def test_heartbeats(spark):
 
 def test_log_columns_are_preserved_by_landing(spark):
     assert L.land_messages(messages(spark), captured_topics()).columns == list(LOG_COLUMNS)
+
+
+def test_ingest_lag_counts_late_events_and_keeps_empty_topics(spark):
+    commit = T0
+    commit_ms = int(commit.timestamp() * 1000)
+    day = timedelta(days=1)
+    rows = [
+        event(FACILITIES, "c", commit_ms, {"id": uid(1)}, ingested=commit + timedelta(minutes=5)),
+        event(FACILITIES, "u", commit_ms, {"id": uid(1)}, ingested=commit + day),
+        event(FACILITIES, "u", commit_ms, {"id": uid(1)}, ingested=commit + day + timedelta(milliseconds=1)),
+        event(FACILITIES, "u", commit_ms, {"id": uid(1)}, ingested=commit + 120 * day),
+        event(FACILITIES, "u", commit_ms, {"id": uid(1)}, ingested=commit + day),
+    ]
+    log = log_frame(spark, rows).union(log_frame(spark, [(FACILITIES, commit, "u", None, None, "{}", None, None)]))
+    out = {r["topic"]: r for r in MON.ingest_lag(log, [FACILITIES, LINE_ITEMS], late_after_hours=24).collect()}
+    facilities = out[FACILITIES]
+    assert facilities["events"] == 6
+    assert facilities["late_events"] == 2
+    assert facilities["max_lag_ms"] == 120 * 86_400_000
+    assert facilities["late_share"] == 2 / 5
+    empty = out[LINE_ITEMS]
+    assert (empty["events"], empty["late_events"], empty["max_lag_ms"], empty["late_share"]) == (0, 0, None, None)
