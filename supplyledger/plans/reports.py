@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyledger.operators.reporting import (
@@ -265,6 +265,38 @@ def logistics_summary(logistics: DataFrame, as_of: datetime, filters: Filters =
     )
 
 
+def stockout_streaks(stock: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+    """Per facility and product: reported periods, stocked-out periods and the longest stockout run.
+
+    A period is a period start date with at least one line of the pair; it is
+    stocked out when any of its lines is. A run is a sequence of stocked-out
+    periods with no reported period that was not stocked out in between, so
+    a gap in reporting does not end a run. Lines without a facility, product
+    or period start are left out.
+
+    One window per pair numbers the runs with a running count of the periods
+    that were not stocked out; groups hold one row per period, so none grows
+    with the data beyond the number of periods.
+    """
+    keys = ["facility_id", "orderable_id"]
+    rows = _scope(stock, filters).where(
+        F.col("facility_id").isNotNull() & F.col("orderable_id").isNotNull() & F.col("period_start_date").isNotNull()
+    )
+    periods = rows.groupBy(*keys, "period_start_date").agg(
+        F.max(F.coalesce(F.col("combined_stockout"), F.lit(0))).alias("_out")
+    )
+    in_order = Window.partitionBy(*keys).orderBy("period_start_date").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    numbered = periods.withColumn("_run", F.sum(1 - F.col("_out")).over(in_order))
+    runs = numbered.groupBy(*keys, "_run").agg(
+        F.count(F.lit(1)).alias("_periods"), F.sum("_out").alias("_stocked_out"))
+    return runs.groupBy(*keys).agg(
+        F.sum("_periods").cast("bigint").alias("periods_reported"),
+        F.sum("_stocked_out").cast("bigint").alias("periods_stocked_out"),
+        F.max("_stocked_out").cast("bigint").alias("longest_streak"),
+    )
+
+
 def stock_metrics_by_program_month(stock: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
     """The named stock metrics per program and month over all stock-status rows."""
     agg = metric_query(_scope(stock, filters), ["program_name"], stock_metrics(), month_of_column=PERIOD_TIME)

@@ -224,3 +224,34 @@ def test_concurrent_build_gives_the_same_marts_as_one_at_a_time(spark):
     finally:
         together.release()
         alone.release()
+
+
+def test_stockout_streaks_match_a_direct_count(spark):
+    from itertools import groupby
+
+    from supplyledger.plans.reports import stockout_streaks
+
+    # Made up for the test: stock lines of two facility-product pairs, with two
+    # lines in one period, a reporting gap and lines without keys.
+    flags = {
+        ("f1", "p1"): [(1, 1), (2, 1), (3, 0), (4, 1), (5, 1), (5, 0), (6, 1), (9, 0), (10, 1)],
+        ("f1", "p2"): [(1, 0), (2, 0)],
+        ("f2", "p1"): [(3, 1), (7, 1), (8, 1)],
+    }
+    rows = [(f, p, date(2025, m, 1), out) for (f, p), lines in flags.items() for m, out in lines]
+    rows += [(None, "p1", date(2025, 1, 1), 1), ("f1", None, date(2025, 1, 1), 1), ("f1", "p1", None, 1)]
+    stock = spark.createDataFrame(rows, "facility_id string, orderable_id string, period_start_date date, "
+                                        "combined_stockout int")
+    got = {(r["facility_id"], r["orderable_id"]): (r["periods_reported"], r["periods_stocked_out"],
+                                                   r["longest_streak"])
+           for r in stockout_streaks(stock, datetime(2026, 7, 1, tzinfo=timezone.utc)).collect()}
+    expected = {}
+    for pair, lines in flags.items():
+        per_period = {}
+        for m, out in lines:
+            per_period[m] = max(per_period.get(m, 0), out)
+        seq = [per_period[m] for m in sorted(per_period)]
+        longest = max((len(list(g)) for k, g in groupby(seq) if k == 1), default=0)
+        expected[pair] = (len(seq), sum(seq), longest)
+    assert got == expected
+    assert expected[("f1", "p1")] == (8, 6, 3)
