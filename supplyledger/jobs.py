@@ -147,6 +147,7 @@ stockout_rate_over_time = _report(R.stockout_rate_over_time, "mart_stock_status"
 total_cost_of_orders = _report(R.total_cost_of_orders, "mart_stock_status")
 stock_metrics_by_program_month = _report(R.stock_metrics_by_program_month, "mart_stock_status")
 stockout_streaks = _report(R.stockout_streaks, "mart_stock_status")
+stock_balance_check = _report(R.stock_balance_check, "mart_stock_status")
 dashboard_filter_options = _report(R.dashboard_filter_options, "mart_stock_status")
 filtered_stockout_by_zone = _report(R.filtered_stockout_by_zone, "mart_stock_status", STOCKOUT_SELECTIONS)
 logistics_summary = _report(R.logistics_summary, "mart_logistics_summary")

@@ -265,6 +265,30 @@ def logistics_summary(logistics: DataFrame, as_of: datetime, filters: Filters =
     )
 
 
+def stock_balance_check(stock: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+    """Lines whose stock on hand disagrees with their own balance, per program and month.
+
+    The balance of a line is beginning balance + received - consumed + losses
+    and adjustments (signed); a line is off balance when its stock on hand
+    differs from it. Per program and month of the period end: ``lines``,
+    ``lines_off_balance`` and ``total_abs_difference``. This flags the
+    arithmetic errors that the mathematical-error adjustment reasons only
+    partly capture. Missing measures count as 0, as in the stock-status mart.
+    """
+    def measure(name: str):
+        return F.coalesce(F.col(name), F.lit(0)).cast("bigint")
+
+    balance = (measure("beginning_balance") + measure("total_received_quantity")
+               - measure("total_consumed_quantity") + measure("total_losses_and_adjustments"))
+    difference = F.abs(measure("stock_on_hand") - balance)
+    agg = metric_query(_scope(stock, filters), ["program_name"], {
+        "lines": row_count(),
+        "lines_off_balance": F.count_if(difference != 0).cast("bigint"),
+        "total_abs_difference": F.coalesce(F.sum(difference), F.lit(0)).cast("bigint"),
+    }, month_of_column=PERIOD_TIME)
+    return agg.select("program_name", "month", "lines", "lines_off_balance", "total_abs_difference")
+
+
 def stockout_streaks(stock: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
     """Per facility and product: reported periods, stocked-out periods and the longest stockout run.
 

@@ -255,3 +255,30 @@ def test_stockout_streaks_match_a_direct_count(spark):
         expected[pair] = (len(seq), sum(seq), longest)
     assert got == expected
     assert expected[("f1", "p1")] == (8, 6, 3)
+
+
+def test_stock_balance_check_matches_a_direct_count(spark):
+    from supplyledger.plans.reports import stock_balance_check
+
+    # Made up for the test: (program, period end, beginning, received, consumed, adjustments, on hand).
+    lines = [
+        ("EM", date(2026, 5, 31), 10, 5, 3, 0, 12),
+        ("EM", date(2026, 5, 15), 10, 5, 3, -2, 12),
+        ("EM", date(2026, 5, 1), None, 4, None, None, 4),
+        ("FP", date(2026, 5, 31), 0, 0, 0, 0, 7),
+        (None, date(2026, 4, 30), 1, 1, 1, 1, 0),
+    ]
+    stock = spark.createDataFrame(lines, "program_name string, period_end_date date, beginning_balance bigint, "
+                                         "total_received_quantity bigint, total_consumed_quantity bigint, "
+                                         "total_losses_and_adjustments bigint, stock_on_hand bigint")
+    got = {(r["program_name"], r["month"]): (r["lines"], r["lines_off_balance"], r["total_abs_difference"])
+           for r in stock_balance_check(stock, datetime(2026, 7, 1, tzinfo=timezone.utc)).collect()}
+    expected = {}
+    for program, end, *measures in lines:
+        b, rcv, used, adj, on_hand = (m or 0 for m in measures)
+        diff = abs(on_hand - (b + rcv - used + adj))
+        key = (program, end.replace(day=1))
+        n, off, total = expected.get(key, (0, 0, 0))
+        expected[key] = (n + 1, off + (diff != 0), total + diff)
+    assert got == expected
+    assert got[("EM", date(2026, 5, 1))] == (3, 1, 2)
