@@ -159,6 +159,7 @@ national_reporting_rate_trend = _report(R.national_reporting_rate_trend, "mart_r
 reporting_rate_by_program = _report(R.reporting_rate_by_program, "mart_reporting_status")
 reporting_rate_pie = _report(R.reporting_rate_pie, "mart_reporting_status")
 reporting_rate_trend = _report(R.reporting_rate_trend, "mart_reporting_status")
+reporting_rate_by_district_period = _report(R.reporting_rate_by_district_period, "mart_reporting_status")
 reporting_timeliness_by_week = _report(R.reporting_timeliness_by_week, "mart_reporting_status")
 timeliness_of_reports = _report(R.timeliness_of_reports, "mart_reporting_status")
 reporting_metrics_by_year_region = _report(R.reporting_metrics_by_year_region, "mart_reporting_status")

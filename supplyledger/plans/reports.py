@@ -387,6 +387,22 @@ def reporting_rate_pie(reporting: DataFrame, as_of: datetime, filters: Filters =
     return ranked(agg, "facility_count", ["reporting_status"], 1_000)
 
 
+def reporting_rate_by_district_period(reporting: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+    """Obligations, reported obligations and reporting rate per district and period, last twelve months.
+
+    The table behind a district drill-down of the reporting dashboards; NULL
+    districts and periods are groups of their own.
+    """
+    dims = ["zone_name", "period_name"]
+    rows = _scope(reporting, filters, PERIOD_TIME, as_of, 12)
+    agg = metric_query(rows, dims, {
+        "obligations": row_count(),
+        "reported": F.count_if(F.col("reporting_status") == "Reported").cast("bigint"),
+        "reporting_rate": reporting_rate(),
+    })
+    return first_rows(agg, dims, 50_000)
+
+
 def reporting_rate_trend(reporting: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
     """Monthly reporting rate by program."""
     agg = metric_query(_scope(reporting, filters), ["program_name"], {"reporting_rate": reporting_rate()},
