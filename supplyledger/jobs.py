@@ -91,6 +91,13 @@ mart_requisition_by_region = _mart("mart_requisition_by_region")
 mart_tracer_stock_status = _mart("mart_tracer_stock_status")
 
 
+def requisition_status_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from first submission to the decisive status change, per program and month of submission."""
+    ctx = shared_context(spark, tables_dir)
+    return R.requisition_status_durations(ctx.mart("mart_requisition_summary"), ctx.staging("stg_status_changes"),
+                                          M.latest_status_change(ctx.stg))
+
+
 def reporting_obligations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which facility must report for which program and period."""
     ctx = shared_context(spark, tables_dir)

@@ -447,6 +447,37 @@ def non_reporting_facilities(non_reporting: DataFrame, as_of: datetime, filters:
 # ---------------------------------------------------------------- requisitions and facilities
 
 
+def requisition_status_durations(summary: DataFrame, status_changes: DataFrame, latest: DataFrame) -> DataFrame:
+    """Days from each requisition's first submission to its decisive status change, per program and month.
+
+    ``status_changes`` is the status history, ``latest`` the newest decisive
+    change per requisition and ``summary`` the requisition summary mart (for
+    program names). Requisitions without a dated submission or decision are
+    left out, and so are decisions dated before the submission. Per program
+    and month of the first submission: ``requisitions``, ``avg_days`` and
+    ``max_days``, computed on whole seconds so that sums are exact.
+    """
+    submitted = (
+        status_changes.where((F.col("status") == "SUBMITTED") & F.col("requisition_id").isNotNull()
+                             & F.col("created_date").isNotNull())
+        .groupBy("requisition_id").agg(F.min("created_date").alias("submitted_at"))
+    )
+    decided = latest.where(F.col("status_change_date").isNotNull()).select("requisition_id", "status_change_date")
+    seconds = F.unix_seconds(F.col("status_change_date")) - F.unix_seconds(F.col("submitted_at"))
+    pairs = (
+        submitted.join(decided, "requisition_id")
+        .join(summary.select("requisition_id", "program_name"), "requisition_id", "left")
+        .withColumn("_seconds", seconds)
+        .where(F.col("_seconds") >= 0)
+    )
+    agg = metric_query(pairs, ["program_name"], {
+        "requisitions": row_count(),
+        "avg_days": F.avg("_seconds") / F.lit(86_400.0),
+        "max_days": F.max("_seconds") / F.lit(86_400.0),
+    }, month_of_column="submitted_at")
+    return agg.select("program_name", "month", "requisitions", "avg_days", "max_days")
+
+
 def facility_list(directory: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
     """Facility listing sorted by name; one row per facility."""
     cols = ["facility_code", "facility_name", "facility_type_name", "geographic_zone_name", "parent_zone_name"]
