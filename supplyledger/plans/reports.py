@@ -300,13 +300,15 @@ def stockout_streaks(stock: DataFrame, as_of: datetime, filters: Filters = None)
 
     One window per pair numbers the runs with a running count of the periods
     that were not stocked out; groups hold one row per period, so none grows
-    with the data beyond the number of periods.
+    with the data beyond the number of periods. The lines are partitioned by
+    the pair once: the per-period aggregate, the window and both later
+    aggregates all group by a superset of it, so the plan shuffles once.
     """
     keys = ["facility_id", "orderable_id"]
     rows = _scope(stock, filters).where(
         F.col("facility_id").isNotNull() & F.col("orderable_id").isNotNull() & F.col("period_start_date").isNotNull()
-    )
-    periods = rows.groupBy(*keys, "period_start_date").agg(
+    ).select(*keys, "period_start_date", "combined_stockout")
+    periods = rows.repartition(*keys).groupBy(*keys, "period_start_date").agg(
         F.max(F.coalesce(F.col("combined_stockout"), F.lit(0))).alias("_out")
     )
     in_order = Window.partitionBy(*keys).orderBy("period_start_date").rowsBetween(
