@@ -171,6 +171,7 @@ reporting_timeliness_by_week = _report(R.reporting_timeliness_by_week, "mart_rep
 timeliness_of_reports = _report(R.timeliness_of_reports, "mart_reporting_status")
 reporting_metrics_by_year_region = _report(R.reporting_metrics_by_year_region, "mart_reporting_status")
 non_reporting_facilities = _report(R.non_reporting_facilities, "mart_non_reporting_facilities")
+missed_report_streaks = _report(R.missed_report_streaks, "mart_reporting_status")
 
 facility_list = _report(R.facility_list, "mart_facility_directory")
 requisitions_by_facility = _report(R.requisitions_by_facility, "mart_requisition_summary")

@@ -127,6 +127,35 @@ def first_rows(df: DataFrame, columns: Sequence[str], limit: int) -> DataFrame:
     return df.orderBy(*[F.col(c).asc_nulls_first() for c in columns]).limit(limit)
 
 
+def flag_runs(df: DataFrame, keys: Sequence[str], order: str, flag: Column) -> DataFrame:
+    """Per key: positions, flagged positions and the longest run of consecutive flagged positions.
+
+    A position is a distinct value of ``order`` among a key's rows; it is
+    flagged when ``flag`` (0 or 1, NULL counting as 0) is 1 on any of its
+    rows. A run ends at a position that is not flagged; a value of ``order``
+    with no rows does not end it. Output: ``keys``, ``positions``,
+    ``flagged`` and ``longest_run`` (0 without flagged positions).
+
+    The rows are partitioned by the key once: the per-position aggregate,
+    the window that numbers runs with a running count of unflagged
+    positions, and both later aggregates group by a superset of it, so the
+    plan shuffles once. Each window group holds one row per position.
+    """
+    keys = list(keys)
+    rows = df.select(*[F.col(k) for k in keys], F.col(order).alias("_order"),
+                     F.coalesce(flag, F.lit(0)).cast("int").alias("_flag"))
+    positions = rows.repartition(*keys).groupBy(*keys, "_order").agg(F.max("_flag").alias("_flag"))
+    in_order = Window.partitionBy(*keys).orderBy("_order").rowsBetween(Window.unboundedPreceding,
+                                                                        Window.currentRow)
+    numbered = positions.withColumn("_run", F.sum(1 - F.col("_flag")).over(in_order))
+    runs = numbered.groupBy(*keys, "_run").agg(F.count(F.lit(1)).alias("_n"), F.sum("_flag").alias("_flagged"))
+    return runs.groupBy(*keys).agg(
+        F.sum("_n").cast("bigint").alias("positions"),
+        F.sum("_flagged").cast("bigint").alias("flagged"),
+        F.max("_flagged").cast("bigint").alias("longest_run"),
+    )
+
+
 def pivot_metric(
     df: DataFrame,
     rows: Sequence[str],

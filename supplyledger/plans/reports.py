@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from supplyledger.operators.reporting import (
@@ -22,6 +22,7 @@ from supplyledger.operators.reporting import (
     contribution,
     filter_options,
     first_rows,
+    flag_runs,
     metric_query,
     ranked,
     time_window,
@@ -296,31 +297,33 @@ def stockout_streaks(stock: DataFrame, as_of: datetime, filters: Filters = None)
     stocked out when any of its lines is. A run is a sequence of stocked-out
     periods with no reported period that was not stocked out in between, so
     a gap in reporting does not end a run. Lines without a facility, product
-    or period start are left out.
-
-    One window per pair numbers the runs with a running count of the periods
-    that were not stocked out; groups hold one row per period, so none grows
-    with the data beyond the number of periods. The lines are partitioned by
-    the pair once: the per-period aggregate, the window and both later
-    aggregates all group by a superset of it, so the plan shuffles once.
+    or period start are left out. See :func:`flag_runs`.
     """
     keys = ["facility_id", "orderable_id"]
     rows = _scope(stock, filters).where(
         F.col("facility_id").isNotNull() & F.col("orderable_id").isNotNull() & F.col("period_start_date").isNotNull()
-    ).select(*keys, "period_start_date", "combined_stockout")
-    periods = rows.repartition(*keys).groupBy(*keys, "period_start_date").agg(
-        F.max(F.coalesce(F.col("combined_stockout"), F.lit(0))).alias("_out")
     )
-    in_order = Window.partitionBy(*keys).orderBy("period_start_date").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    numbered = periods.withColumn("_run", F.sum(1 - F.col("_out")).over(in_order))
-    runs = numbered.groupBy(*keys, "_run").agg(
-        F.count(F.lit(1)).alias("_periods"), F.sum("_out").alias("_stocked_out"))
-    return runs.groupBy(*keys).agg(
-        F.sum("_periods").cast("bigint").alias("periods_reported"),
-        F.sum("_stocked_out").cast("bigint").alias("periods_stocked_out"),
-        F.max("_stocked_out").cast("bigint").alias("longest_streak"),
+    runs = flag_runs(rows, keys, "period_start_date", F.col("combined_stockout"))
+    return runs.select(*keys, F.col("positions").alias("periods_reported"),
+                       F.col("flagged").alias("periods_stocked_out"), F.col("longest_run").alias("longest_streak"))
+
+
+def missed_report_streaks(reporting: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+    """Per facility and program: obligated periods, missed ones and the longest run of missed periods.
+
+    Each period start date with an obligation counts once; it is missed when
+    its obligation is 'Did not report'. A run of missed periods ends at a
+    period that was reported. Obligations without a facility, program code
+    or period start are left out. See :func:`flag_runs`.
+    """
+    keys = ["facility_id", "program_code"]
+    rows = _scope(reporting, filters).where(
+        F.col("facility_id").isNotNull() & F.col("program_code").isNotNull() & F.col("period_start_date").isNotNull()
     )
+    missed = F.when(F.col("reporting_status") == "Did not report", F.lit(1)).otherwise(F.lit(0))
+    runs = flag_runs(rows, keys, "period_start_date", missed)
+    return runs.select(*keys, F.col("positions").alias("periods_obligated"),
+                       F.col("flagged").alias("periods_missed"), F.col("longest_run").alias("longest_missed_streak"))
 
 
 def stock_metrics_by_program_month(stock: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
