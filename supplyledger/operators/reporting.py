@@ -136,15 +136,18 @@ def flag_runs(df: DataFrame, keys: Sequence[str], order: str, flag: Column) -> D
     with no rows does not end it. Output: ``keys``, ``positions``,
     ``flagged`` and ``longest_run`` (0 without flagged positions).
 
-    The rows are partitioned by the key once: the per-position aggregate,
-    the window that numbers runs with a running count of unflagged
-    positions, and both later aggregates group by a superset of it, so the
-    plan shuffles once. Each window group holds one row per position.
+    Rows are first reduced to one per key and position with a map-side
+    partial aggregate, so a key holding a large share of the rows is
+    combined inside every input task before it is shuffled. Only those
+    per-position rows are then partitioned by the key: the window that
+    numbers runs with a running count of unflagged positions and both
+    later aggregates group by a superset of it and reuse that
+    partitioning. Each window group holds one row per position.
     """
     keys = list(keys)
     rows = df.select(*[F.col(k) for k in keys], F.col(order).alias("_order"),
                      F.coalesce(flag, F.lit(0)).cast("int").alias("_flag"))
-    positions = rows.repartition(*keys).groupBy(*keys, "_order").agg(F.max("_flag").alias("_flag"))
+    positions = rows.groupBy(*keys, "_order").agg(F.max("_flag").alias("_flag"))
     in_order = Window.partitionBy(*keys).orderBy("_order").rowsBetween(Window.unboundedPreceding,
                                                                         Window.currentRow)
     numbered = positions.withColumn("_run", F.sum(1 - F.col("_flag")).over(in_order))

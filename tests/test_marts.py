@@ -282,3 +282,37 @@ def test_stock_balance_check_matches_a_direct_count(spark):
         expected[key] = (n + 1, off + (diff != 0), total + diff)
     assert got == expected
     assert got[("EM", date(2026, 5, 1))] == (3, 1, 2)
+
+
+def test_missed_report_streaks_match_a_direct_count(spark):
+    from itertools import groupby
+
+    from supplyledger.plans.reports import missed_report_streaks
+
+    # Made up for the test: reporting obligations of three facility-program pairs,
+    # with a repeated obligation, a gap in periods, unknown statuses and rows without keys.
+    statuses = {
+        ("f1", "EM"): [(1, "Did not report"), (2, "Did not report"), (3, "Reported on time"),
+                       (4, "Did not report"), (4, "Did not report"), (6, "Did not report"),
+                       (7, "Did not report"), (8, "Reported late")],
+        ("f1", "FP"): [(1, "Reported on time"), (2, None)],
+        ("f2", "EM"): [(5, "Did not report")],
+    }
+    rows = [(f, p, date(2025, m, 1), s) for (f, p), obligations in statuses.items() for m, s in obligations]
+    rows += [(None, "EM", date(2025, 1, 1), "Did not report"), ("f1", None, date(2025, 1, 1), "Did not report"),
+             ("f1", "EM", None, "Did not report")]
+    reporting = spark.createDataFrame(rows, "facility_id string, program_code string, period_start_date date, "
+                                            "reporting_status string")
+    got = {(r["facility_id"], r["program_code"]): (r["periods_obligated"], r["periods_missed"],
+                                                   r["longest_missed_streak"])
+           for r in missed_report_streaks(reporting, datetime(2026, 7, 1, tzinfo=timezone.utc)).collect()}
+    expected = {}
+    for pair, obligations in statuses.items():
+        per_period = {}
+        for m, s in obligations:
+            per_period[m] = max(per_period.get(m, 0), int(s == "Did not report"))
+        seq = [per_period[m] for m in sorted(per_period)]
+        longest = max((len(list(g)) for k, g in groupby(seq) if k == 1), default=0)
+        expected[pair] = (len(seq), sum(seq), longest)
+    assert got == expected
+    assert expected[("f1", "EM")] == (7, 5, 3)
