@@ -159,6 +159,14 @@ dashboard_filter_options = _report(R.dashboard_filter_options, "mart_stock_statu
 filtered_stockout_by_zone = _report(R.filtered_stockout_by_zone, "mart_stock_status", STOCKOUT_SELECTIONS)
 logistics_summary = _report(R.logistics_summary, "mart_logistics_summary")
 
+
+def adjustment_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ctx = shared_context(spark, tables_dir)
+    return R.adjustment_total_check(ctx.mart("mart_stock_status"), ctx.mart("mart_adjustments"), ctx.as_of)
+
+
+adjustment_total_check.__doc__ = R.adjustment_total_check.__doc__
+
 annual_reporting_rate_by_program = _report(R.annual_reporting_rate_by_program, "mart_reporting_status")
 expected_facilities = _report(R.expected_facilities, "mart_reporting_status")
 indicator_summary_table = _report(R.indicator_summary_table, "mart_reporting_status")

@@ -290,6 +290,39 @@ def stock_balance_check(stock: DataFrame, as_of: datetime, filters: Filters = No
     return agg.select("program_name", "month", "lines", "lines_off_balance", "total_abs_difference")
 
 
+def adjustment_total_check(stock: DataFrame, adjustments: DataFrame, as_of: datetime,
+                            filters: Filters = None) -> DataFrame:
+    """Lines whose total losses and adjustments disagree with their itemised adjustments.
+
+    Each stock-status line is compared with the signed sum of its rows in the
+    adjustments mart (0 without any); missing totals count as 0. Per program
+    and month of the period end: ``lines``, ``lines_with_adjustments``,
+    ``lines_off_total`` and ``total_abs_difference``. This ties the two marts
+    together: a line whose reasons do not add up to its reported total was
+    edited in one place and not the other.
+
+    The adjustments are summed per line with a map-side partial aggregate
+    before they are shuffled, so the join meets at most one row per line.
+    """
+    per_line = (
+        adjustments.where(F.col("line_item_id").isNotNull())
+        .groupBy(F.col("line_item_id").alias("_adj_line"))
+        .agg(F.count(F.lit(1)).alias("_adjustments"),
+             F.coalesce(F.sum("signed_quantity"), F.lit(0)).cast("bigint").alias("_adjusted"))
+    )
+    lines = _scope(stock, filters).join(per_line, F.col("line_item_id") == F.col("_adj_line"), "left")
+    difference = F.abs(F.coalesce(F.col("total_losses_and_adjustments"), F.lit(0)).cast("bigint")
+                       - F.coalesce(F.col("_adjusted"), F.lit(0)))
+    agg = metric_query(lines, ["program_name"], {
+        "lines": row_count(),
+        "lines_with_adjustments": F.count_if(F.col("_adjustments").isNotNull()).cast("bigint"),
+        "lines_off_total": F.count_if(difference != 0).cast("bigint"),
+        "total_abs_difference": F.coalesce(F.sum(difference), F.lit(0)).cast("bigint"),
+    }, month_of_column=PERIOD_TIME)
+    return agg.select("program_name", "month", "lines", "lines_with_adjustments", "lines_off_total",
+                      "total_abs_difference")
+
+
 def stockout_streaks(stock: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
     """Per facility and product: reported periods, stocked-out periods and the longest stockout run.
 

@@ -316,3 +316,31 @@ def test_missed_report_streaks_match_a_direct_count(spark):
         expected[pair] = (len(seq), sum(seq), longest)
     assert got == expected
     assert expected[("f1", "EM")] == (7, 5, 3)
+
+
+def test_adjustment_total_check_matches_a_direct_count(spark):
+    from supplyledger.plans.reports import adjustment_total_check
+
+    # Made up for the test: stock lines (line, program, period end, total losses and
+    # adjustments) and their signed adjustments, with a line lacking any, a missing
+    # total, a null quantity and an adjustment of a line not in the stock mart.
+    lines = [("l1", "EM", date(2026, 5, 31), -3), ("l2", "EM", date(2026, 5, 15), 4),
+             ("l3", "EM", date(2026, 5, 1), None), ("l4", "FP", date(2026, 5, 31), 0),
+             ("l5", None, date(2026, 4, 30), 2)]
+    adjustments = [("a1", "l1", -5), ("a2", "l1", 2), ("a3", "l2", 1), ("a4", "l3", 6),
+                   ("a5", "l3", None), ("a6", "l9", 7), ("a7", None, 1)]
+    stock = spark.createDataFrame(lines, "line_item_id string, program_name string, period_end_date date, "
+                                         "total_losses_and_adjustments bigint")
+    adj = spark.createDataFrame(adjustments, "adjustment_id string, line_item_id string, signed_quantity bigint")
+    got = {(r["program_name"], r["month"]): (r["lines"], r["lines_with_adjustments"], r["lines_off_total"],
+                                             r["total_abs_difference"])
+           for r in adjustment_total_check(stock, adj, datetime(2026, 7, 1, tzinfo=timezone.utc)).collect()}
+    expected = {}
+    for line, program, end, total in lines:
+        mine = [q for _, li, q in adjustments if li == line]
+        diff = abs((total or 0) - sum(q or 0 for q in mine))
+        key = (program, end.replace(day=1))
+        n, with_adj, off, s = expected.get(key, (0, 0, 0, 0))
+        expected[key] = (n + 1, with_adj + bool(mine), off + (diff != 0), s + diff)
+    assert got == expected
+    assert got[("EM", date(2026, 5, 1))] == (3, 3, 2, 9)
