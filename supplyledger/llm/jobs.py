@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 
 from supplyledger.llm.bpe_automaton import encode_decode
 from supplyledger.llm.hilbert_shards import hilbert_shards
+from supplyledger.llm.near_vectors import near_vectors
 from supplyledger.llm.secret_scan import scan_secrets
+from supplyledger.llm.top_products import top_products, whole_weights
+from supplyledger.llm.toxicity import fit_toxicity, score_toxicity
 from supplyledger.session import read_table
 
 SHARDS = 24
+NEAR_COSINE = 0.98
+TOXIC_SCORE = 0.3
 
 
 def tokenizer_file() -> str:
@@ -66,3 +71,29 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("secrets", lambda x: x["kind"] != "random")), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def held_out(doc_id: str = "doc_id"):
+    """Whether a document belongs to the quarter whose labels are never learnt."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a model fitted on the labels outside the held-out quarter."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").filter(~held_out()).select("doc_id", "toxic")
+    model = fit_toxicity(docs.join(labels, "doc_id"))
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    )
+
+
+def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Link embeddings of one label whose cosine is at least 0.98; links and component per vector."""
+    return near_vectors(read_table(spark, tables_dir, "embeddings"), NEAR_COSINE)
+
+
+def top_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best inner products, in whole 256ths, of every fiftieth vector with all others."""
+    rows = read_table(spark, tables_dir, "embeddings").select("vec_id", whole_weights(F.col("embedding"), 256).alias("weights"))
+    return top_products(rows, F.col("vec_id") % 50 == 0, 5)
