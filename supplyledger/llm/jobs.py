@@ -15,6 +15,7 @@ from supplyledger.llm.bpe_automaton import encode_decode
 from supplyledger.llm.hilbert_shards import hilbert_shards
 from supplyledger.llm.near_vectors import near_vectors
 from supplyledger.llm.secret_scan import scan_secrets
+from supplyledger.llm.shingle_join import near_documents
 from supplyledger.llm.top_products import top_products, whole_weights
 from supplyledger.llm.toxicity import fit_toxicity, score_toxicity
 from supplyledger.session import read_table
@@ -97,3 +98,8 @@ def top_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five best inner products, in whole 256ths, of every fiftieth vector with all others."""
     rows = read_table(spark, tables_dir, "embeddings").select("vec_id", whole_weights(F.col("embedding"), 256).alias("weights"))
     return top_products(rows, F.col("vec_id") % 50 == 0, 5)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that share three quarters of their five-word shingles."""
+    return near_documents(read_table(spark, tables_dir, "documents"))
