@@ -7,9 +7,11 @@ candidates, so each document takes the m that its shingles' estimated
 frequencies make cheapest, and a pair is verified only if it shares the smaller
 m of the two.
 
-Documents with equal sets are one node. Nodes that share a prefix shingle are
-gathered into cells, and each cell is compared block by block, so that a large
-group of near copies is spread over tasks and its pairs are never written out.
+Documents with equal sets are one node. A node too few of whose prefix shingles
+occur in any other prefix has no partner and goes. The rest are gathered into
+cells by the shingles they share, and each cell is compared block by block, so
+that a large group of near copies is spread over tasks and its pairs are never
+written out.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ from supplyledger.llm.hashing import mixed, substring_hashes
 
 # Frequencies are counted in this many cells, whatever the number of shingles.
 FREQUENCY_BITS, SEGMENTS = 20, 16
-MOST_MATCHES = 4
+# Every set asks for one match and one more for each so many shingles, at most twice that.
+MATCH_SHARE = 8
 # What verifying a candidate costs, in postings read.
 VERIFY_COST = 20.0
 BLOCK_ROWS = 512
@@ -66,13 +69,13 @@ def in_order(found: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def matches_needed(found: np.ndarray, counts: np.ndarray, percent: int) -> tuple[int, int]:
     """The cheapest number of shared prefix shingles to ask for, and the prefix's length."""
-    least = len(found) - least_overlap(len(found), percent)
-    most = min(MOST_MATCHES, len(found) - least)
-    postings = np.cumsum(counts[found[: least + most] >> np.uint64(64 - FREQUENCY_BITS)].astype(float))[least:]
+    rest = len(found) - least_overlap(len(found), percent)
+    matches = np.arange(1 + len(found) // MATCH_SHARE, 2 + len(found) // MATCH_SHARE * 2)
+    postings = np.cumsum(counts[found[: rest + matches[-1]] >> np.uint64(64 - FREQUENCY_BITS)].astype(float))
     # A candidate that shares m shingles uses up m postings.
-    cost = postings * (1 + VERIFY_COST / np.arange(1, most + 1))
-    m = int(np.argmin(cost)) + 1
-    return m, least + m
+    cost = postings[rest + matches - 1] * (1 + VERIFY_COST / matches)
+    m = int(matches[np.argmin(cost)])
+    return m, rest + m
 
 
 def overlaps(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -154,12 +157,17 @@ def near_documents(docs: DataFrame, words: int = 5, percent: int = 75, id_col: s
         )
 
         def posted() -> pa.RecordBatch:
-            token, node = np.concatenate(tokens), np.repeat(np.array([n for n, _ in nodes], np.int64), [k for _, k in nodes])
+            """By bucket: how many nodes, then each node, its number of shingles, and all shingles."""
+            token = np.concatenate(tokens)
+            owner = np.repeat(np.arange(len(nodes)), list(map(len, tokens)))
             bucket = (mixed(token) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
-            pairs = np.stack([token.view(np.int64), node], axis=1)[order]
             numbers, starts = np.unique(bucket[order], return_index=True)
-            parts = [x.tobytes() for x in np.split(pairs, starts[1:])]
+            parts = []
+            for at in np.split(order, starts[1:]):
+                own, size = np.unique(owner[at], return_counts=True)
+                head = np.concatenate([[len(own)], np.array(nodes, np.int64)[own], size])
+                parts.append(head.tobytes() + token[at].tobytes())
             none = pa.nulls(len(parts), pa.int64())
             return pa.RecordBatch.from_arrays([none, none, none, pa.array(numbers, pa.int32()), pa.array(parts, pa.binary())], schema=schema)
 
@@ -174,7 +182,7 @@ def near_documents(docs: DataFrame, words: int = 5, percent: int = 75, id_col: s
                     found = in_order(found, counts)
                     prefix = found[: matches_needed(found, counts, percent)[1]]
                     tokens.append(prefix)
-                    nodes.append((node, len(prefix)))
+                    nodes.append(node)
                     held += len(prefix)
             none = len(texts)
             yield pa.RecordBatch.from_arrays(
@@ -191,20 +199,45 @@ def near_documents(docs: DataFrame, words: int = 5, percent: int = 75, id_col: s
     members = prepared.filter(F.col("bucket").isNull()).select("id", "node", "size")
 
     def meet(part: pa.Table) -> pa.Table:
-        """Link the nodes of each shingle with the smallest of them."""
-        pairs = np.concatenate([np.frombuffer(x, np.int64).reshape(-1, 2) for x in part["postings"].to_pylist()])
-        token, node = pairs[np.lexsort((pairs[:, 1], pairs[:, 0]))].T
-        first = np.append(True, token[1:] != token[:-1])
-        least = node[first][np.cumsum(first) - 1]
-        links = np.unique(np.stack([least, node], axis=1)[least != node], axis=0)
-        return pa.table({"a": links[:, 0], "b": links[:, 1]})
-
-    met = prepared.filter(F.col("bucket").isNotNull()).groupBy("bucket").applyInArrow(meet, "a long, b long")
-    cells = connected_components(met).withColumnRenamed("component", "cell")
+        """The nodes of each list of postings with more than one, and how many shingles have that same list."""
+        token, node = [], []
+        for x in part["postings"].to_pylist():
+            numbers = np.frombuffer(x, np.int64)
+            n = numbers[0]
+            node.append(np.repeat(numbers[1 : n + 1], numbers[n + 1 : 2 * n + 1]))
+            token.append(numbers[2 * n + 1 :])
+        token, node = np.concatenate(token), np.concatenate(node)
+        order = np.lexsort((node, token))
+        token, node = token[order], node[order]
+        fresh = np.append(True, (token[1:] != token[:-1]) | (node[1:] != node[:-1]))  # copies are one node
+        token, node = token[fresh], node[fresh]
+        starts = np.nonzero(np.append(True, token[1:] != token[:-1]))[0]
+        lengths = np.diff(np.append(starts, len(token)))
+        names = np.add.reduceat(mixed(node.view(np.uint64)), starts)
+        names, chosen, shared = np.unique(mixed(names).view(np.int64)[lengths > 1], return_index=True, return_counts=True)
+        starts, lengths = starts[lengths > 1][chosen], lengths[lengths > 1][chosen]
+        at = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        return pa.table({"list": np.repeat(names, lengths), "node": node[at], "shared": np.repeat(shared, lengths)})
+
+    lists = prepared.filter(F.col("bucket").isNotNull()).groupBy("bucket").applyInArrow(meet, "list long, node long, shared long")
+    lists = stored(lists, "shingle-lists")
+    # The smallest set that can be a partner asks for this many matches.
+    asked = F.expr(f"1 + (size * {percent} + 99) div 100 div {MATCH_SHARE}")
+    alive = (
+        lists.groupBy("node")
+        .agg(F.sum("shared").alias("shared"))
+        .join(members.groupBy("node").agg(F.min("id").alias("id"), F.first("size").alias("size")), "node")
+        .filter(F.col("shared") >= asked)
+        .select("node", "id")
+    )
+    alive = stored(alive, "shingle-nodes")
+    linked = lists.select("list", "node").join(alive.select("node"), "node")
+    linked = linked.join(linked.groupBy("list").agg(F.min("node").alias("least")), "list")
+    cells = connected_components(linked.select(F.col("least").alias("a"), F.col("node").alias("b")))
+    cells = cells.withColumnRenamed("component", "cell")
     blocks = cells.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     cells = cells.join(blocks, "cell")
-    chosen = members.groupBy("node").agg(F.min("id").alias("id")).join(cells, "node")
-    chosen = stored(chosen, "shingle-cells")
+    chosen = stored(alive.join(cells, "node"), "shingle-cells")
     if chosen.count() <= BROADCAST_ROWS:
         chosen = F.broadcast(chosen)
     candidates = docs.join(chosen, "id")
