@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from supplyledger.llm.bpe_automaton import encode_decode
 from supplyledger.llm.hilbert_shards import hilbert_shards
 from supplyledger.llm.near_vectors import near_vectors
+from supplyledger.llm.retrieval_packing import pack_documents
 from supplyledger.llm.secret_scan import scan_secrets
 from supplyledger.llm.shingle_join import near_documents
 from supplyledger.llm.top_products import top_products, whole_weights
@@ -103,3 +104,11 @@ def top_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents that share three quarters of their five-word shingles."""
     return near_documents(read_table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens with related neighbours; one row per piece."""
+    pieces = pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_file())
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
