@@ -16,18 +16,20 @@ def with_text_results(
     docs: DataFrame,
     text_col: str,
     results: str,
-    make: Callable[[], Callable[[list[str]], list[list]]],
+    make: Callable[[], Callable[[list], list[list]]],
+    with_col: str | None = None,
 ) -> DataFrame:
     """Append columns computed from each whole text; a null text counts as empty.
 
     ``make`` runs once per task and returns a function from a batch of texts to
     one list per column of the DDL string ``results``. Existing columns that
-    bear a name of ``results`` are replaced.
+    bear a name of ``results`` are replaced. With ``with_col`` the function gets
+    pairs of a text and that column's value, and the column is dropped.
     """
     added = T.StructType.fromDDL(results)
     names = {f.name.lower() for f in added}
     kept = [f for f in docs.schema if f.name.lower() not in names or f.name == text_col]
-    passed = [f for f in kept if f.name.lower() not in names]
+    passed = [f for f in kept if f.name.lower() not in names and f.name != with_col]
     fields = T.StructType([*passed, *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,7 +40,10 @@ def with_text_results(
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                columns = compute([t or "" for t in part.column(text_col).to_pylist()])
+                texts = [t or "" for t in part.column(text_col).to_pylist()]
+                if with_col:
+                    texts = list(zip(texts, part.column(with_col).to_pylist(), strict=True))
+                columns = compute(texts)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(f.name) for f in passed]
                     + [pa.array(c, type=t) for c, t in zip(columns, types, strict=True)],

@@ -25,9 +25,20 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(32)
 
 
-def substring_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One 64-bit hash for each substring from start to end (exclusive)."""
+def _sums(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     powers, inverses = _powers_up_to(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_LETTERS[np.frombuffer(data, np.uint8)] * powers[:-1], out=sums[1:], dtype=np.uint64)
+    return sums, inverses
+
+
+def substring_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each substring from start to end (exclusive)."""
+    sums, inverses = _sums(data)
     return mixed((sums[ends] - sums[starts]) * inverses[starts])
+
+
+def window_hashes(data: bytes, size: int) -> np.ndarray:
+    """One 64-bit hash for each substring of ``size`` bytes."""
+    sums, inverses = _sums(data)
+    return mixed((sums[size:] - sums[:-size]) * inverses[: len(data) - size + 1])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from supplyledger.llm.bpe_automaton import encode_decode
 from supplyledger.llm.hilbert_shards import hilbert_shards
 from supplyledger.llm.near_vectors import near_vectors
+from supplyledger.llm.repeated_passages import remove_repeats
 from supplyledger.llm.retrieval_packing import pack_documents
 from supplyledger.llm.secret_scan import scan_secrets
 from supplyledger.llm.shingle_join import near_documents
@@ -112,3 +113,9 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove from every document what lies in a 400-byte string that also starts elsewhere."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
