@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -9,7 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from supplyledger.session import shared_work_dir
+from supplyledger.session import remove_own_folder, shared_work_dir
+
+# Rows of one or two numbers that a table may have to be sent to every task.
+BROADCAST_ROWS = 1_000_000
+# Folders written by the functions that are running and keep only their result.
+_passing: list[list[str]] = []
 
 
 def with_text_results(
@@ -60,5 +66,35 @@ def stored(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     recomputation, and later steps see real sizes.
     """
     path = shared_work_dir(df.sparkSession, purpose)
+    if _passing:
+        _passing[-1].append(path)
     df.write.partitionBy(*partition_by).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keeps_only_result(make: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store the DataFrame that ``make`` returns and remove the tables it stored on the way."""
+
+    @functools.wraps(make)
+    def run(*args, **kwargs) -> DataFrame:
+        _passing.append([])
+        result = None
+        try:
+            result = make(*args, **kwargs)
+            path = shared_work_dir(result.sparkSession, make.__name__)
+            result.write.parquet(path)
+        finally:
+            passed = _passing.pop()
+            if result is not None:
+                for folder in passed:
+                    remove_own_folder(result.sparkSession, folder)
+        if _passing:
+            _passing[-1].append(path)
+        return result.sparkSession.read.schema(result.schema).parquet(path)
+
+    return run
+
+
+def with_bounded_side(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if it has at most ``most`` rows; a larger one is joined by shuffling."""
+    return F.broadcast(df) if df.count() <= most else df

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyledger.llm.batches import stored
+from supplyledger.llm.batches import keeps_only_result, stored
 
 
+@keeps_only_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of ``edges`` (long columns ``a``, ``b``).
 

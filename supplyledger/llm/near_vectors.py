@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyledger.llm.batches import stored
+from supplyledger.llm.batches import keeps_only_result, stored
 from supplyledger.llm.components import connected_components, spanning_links
 
 # Standard errors between an estimate and its bound: one pair in a million is missed.
@@ -51,6 +51,7 @@ def near_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[n
     return i[near], j[near]
 
 
+@keeps_only_result
 def near_vectors(
     vectors: DataFrame, threshold: float, id_col: str = "vec_id", vector_col: str = "embedding", group_col: str = "label"
 ) -> DataFrame:

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyledger.llm.batches import stored, with_text_results
+from supplyledger.llm.batches import keeps_only_result, stored, with_bounded_side, with_text_results
 from supplyledger.llm.hashing import mixed, window_hashes
 from supplyledger.llm.suffix_array import repeated_starts
 
@@ -67,18 +67,20 @@ def covered(starts: np.ndarray, counts: np.ndarray, length: int) -> list[tuple[i
     return [(a, b) for a, b in out]
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") -> DataFrame:
-    """Append ``kept`` (the bytes left of the text), ``n_bytes``, ``n_removed`` and ``n_spans``.
+def whole(data: bytes, start: int, end: int) -> tuple[int, int]:
+    """The stretch, widened to whole UTF-8 characters."""
+    while start < len(data) and data[start] & 0xC0 == 0x80:
+        start -= 1
+    while end < len(data) and data[end] & 0xC0 == 0x80:
+        end += 1
+    return start, end
 
-    Every byte goes that lies in a string of ``length`` bytes which also starts
-    anywhere else, in the same text too; the first occurrence is no exception.
-    Texts are UTF-8, a null one is empty, and matches don't cross texts. A text
-    of repeated rows, if long enough, goes as a whole. Columns of those names
-    are replaced.
-    """
-    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    node = F.xxhash64(text)
-    long_texts = docs.select(text.alias("text")).filter(F.octet_length("text") >= length)
+
+@keeps_only_result
+def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
+    """By ``node``, a text's hash: start and number of the windows of ``length`` bytes that are repeated."""
+    node = F.xxhash64("text")
+    long_texts = texts.filter(F.octet_length("text") >= length)
     sizes = long_texts.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     buckets = max(1, sizes // (length // 6) // BUCKET_RUNS)
 
@@ -126,12 +128,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") -
 
     unsure = runs.filter(F.col("anchor").isNotNull())
     wanted = stored(unsure.groupBy("node").agg(F.collect_list(F.struct("start", "count", "anchor")).alias("runs")), "unsure-runs")
-    wanted = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
     total = unsure.agg(F.sum(F.col("count") + length)).first()[0] or 0
     shards = max(1, total // SHARD_BYTES)
     excerpts = (
         long_texts.select(node.alias("node"), F.encode("text", "UTF-8").alias("text"))
-        .join(wanted, "node")
+        .join(with_bounded_side(wanted, BROADCAST_ROWS), "node")
         .select("node", "text", F.explode("runs").alias("run"))
         .select(
             F.pmod(F.xxhash64("run.anchor"), F.lit(shards)).alias("shard"),
@@ -155,7 +156,21 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") -
     copies = long_texts.groupBy(node.alias("node")).agg(F.count("*").alias("copies"), F.first(F.octet_length("text")).alias("size"))
     copies = copies.filter("copies > 1").select("node", F.lit(0).cast("long").alias("start"), (F.col("size") - length + 1).cast("long").alias("count"))
     marks = repeated.join(copies.select("node"), "node", "left_anti").unionByName(copies)
-    marks = stored(marks.groupBy("node").agg(F.collect_list(F.struct("start", "count")).alias("_repeats")), "repeats")
+    return marks.groupBy("node").agg(F.collect_list(F.struct("start", "count")).alias("repeats"))
+
+
+def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text", whole_characters: bool = False) -> DataFrame:
+    """Append ``kept`` (the bytes left of the text), ``n_bytes``, ``n_removed`` and ``n_spans``.
+
+    Every byte goes that lies in a string of ``length`` bytes which also starts
+    anywhere else, in the same text too; the first occurrence is no exception.
+    Texts are UTF-8, a null one is empty, and matches don't cross texts. A text
+    of repeated rows, if long enough, goes as a whole. Columns of those names
+    are replaced. With ``whole_characters`` a character that is cut goes too.
+    """
+    text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
+    marks = repeated_windows(docs.select(text.alias("text")), length)
+    marks = marks.select(F.col("node").alias("_text_hash"), F.col("repeats").alias("_repeats"))
 
     def make():
         def compute(rows):
@@ -163,6 +178,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") -
             for text, repeats in rows:
                 data = text.encode("utf-8", "surrogatepass")
                 spans = covered(np.array([r["start"] for r in repeats]), np.array([r["count"] for r in repeats]), length) if repeats else []
+                if whole_characters:
+                    spans = [whole(data, *span) for span in spans]
                 bounds = [0, *(x for span in spans for x in span), len(data)]
                 kept = b"".join(data[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True))
                 out.append((kept, len(data), len(data) - len(kept), len(spans)))
@@ -170,8 +187,6 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") -
 
         return compute
 
-    key = "_text_hash"
-    marks = marks.withColumnRenamed("node", key)
-    marks = F.broadcast(marks) if marks.count() <= BROADCAST_ROWS else marks
-    marked = docs.withColumn(key, node).join(marks, key, "left").drop(key)
+    marked = docs.withColumn("_text_hash", F.xxhash64(text))
+    marked = marked.join(with_bounded_side(marks, BROADCAST_ROWS), "_text_hash", "left").drop("_text_hash")
     return with_text_results(marked, text_col, "kept binary, n_bytes long, n_removed long, n_spans long", make, "_repeats")

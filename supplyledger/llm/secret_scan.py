@@ -17,7 +17,7 @@ import math
 import re
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from supplyledger.llm.batches import stored, with_text_results
@@ -179,3 +179,19 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", false_share: float = 0
         lambda x: F.struct(F.get(names, x["kind"]).alias("kind"), x["start"].alias("start"), x["end"].alias("end")),
     )
     return scanned.drop("secrets").withColumn("secrets", secrets).drop("_known", "_tested")
+
+
+def redacted(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
+    """The text with ``mark`` in the place of each secret; secrets that overlap share one."""
+
+    def between(start: Column, end: Column | None = None) -> Column:
+        return F.substring(text, start + 1, F.char_length(text) if end is None else end - start)
+
+    def step(done: Column, x: Column) -> Column:
+        fresh = x["start"] >= done["end"]
+        added = F.when(fresh, F.concat(between(done["end"], x["start"]), F.lit(mark))).otherwise(F.lit(""))
+        return F.struct(F.greatest(done["end"], x["end"]).alias("end"), F.concat(done["text"], added).alias("text"))
+
+    start = F.struct(F.lit(0).alias("end"), F.lit("").alias("text"))
+    changed = F.aggregate(secrets, start, step, lambda done: F.concat(done["text"], between(done["end"])))
+    return F.when(F.size(secrets) > 0, changed).otherwise(text)

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyledger.llm.batches import stored
+from supplyledger.llm.batches import keeps_only_result, stored, with_bounded_side
 from supplyledger.llm.components import connected_components, spanning_links
 from supplyledger.llm.hashing import mixed, substring_hashes
 
@@ -37,8 +37,6 @@ VERIFY_COST = 20.0
 BLOCK_ROWS = 512
 # Prefix shingles whose postings are put together in one task.
 POSTINGS = 1 << 21
-# Up to this many candidate documents (16 bytes each) are sent to every task; more are joined by shuffling.
-BROADCAST_ROWS = 2_000_000
 
 
 def shingles(text: str, words: int) -> np.ndarray:
@@ -134,6 +132,7 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
     return out.ravel()
 
 
+@keeps_only_result
 def near_documents(docs: DataFrame, words: int = 5, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: the id, ``n_shingles`` and ``component_id``, the smallest id reachable over similar documents.
 
@@ -238,9 +237,7 @@ def near_documents(docs: DataFrame, words: int = 5, percent: int = 75, id_col: s
     blocks = cells.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     cells = cells.join(blocks, "cell")
     chosen = stored(alive.join(cells, "node"), "shingle-cells")
-    if chosen.count() <= BROADCAST_ROWS:
-        chosen = F.broadcast(chosen)
-    candidates = docs.join(chosen, "id")
+    candidates = docs.join(with_bounded_side(chosen), "id")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value

@@ -2,7 +2,9 @@
 
 import random
 
-from supplyledger.llm.secret_scan import known_secrets, randomness_p, scan_secrets, _score, ENCODINGS
+from pyspark.sql import functions as F
+
+from supplyledger.llm.secret_scan import ENCODINGS, _score, known_secrets, redacted, scan_secrets
 
 
 def test_known_formats():
@@ -37,3 +39,9 @@ def test_random_strings_are_found_and_words_are_not(spark):
     assert hits >= 50
     assert all(not out[i] for i in (100, 101, 102, 103))
     assert scan_secrets(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_redaction(spark):
+    rows = [("é token=abcdef1 x " + "0f" * 12,), ("token=" + "0f" * 12,), ("plain",), ("",)]
+    out = scan_secrets(spark.createDataFrame(rows, "text string")).select(redacted(F.col("text"), F.col("secrets")).alias("t"))
+    assert [r["t"] for r in out.collect()] == ["é [secret] x [secret]", "[secret]", "plain", ""]
