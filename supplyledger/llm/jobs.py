@@ -19,7 +19,7 @@ from supplyledger.llm.retrieval_packing import pack_documents
 from supplyledger.llm.secret_scan import scan_secrets
 from supplyledger.llm.shingle_join import near_documents
 from supplyledger.llm.top_products import top_products, whole_weights
-from supplyledger.llm.toxicity import fit_toxicity, score_toxicity
+from supplyledger.llm.toxicity import fit_toxicity, labelled_examples, score_toxicity
 from supplyledger.session import read_table
 
 SHARDS = 24
@@ -85,7 +85,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every document with a model fitted on the labels outside the held-out quarter."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").filter(~held_out()).select("doc_id", "toxic")
-    model = fit_toxicity(docs.join(labels, "doc_id"))
+    model = fit_toxicity(labelled_examples(docs, labels))
     return score_toxicity(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     )

@@ -24,7 +24,7 @@ from supplyledger.llm.hashing import mixed, window_hashes
 from supplyledger.llm.suffix_array import repeated_starts
 
 # Bytes of text that one task sorts at once, and runs whose anchors are compared in one task.
-SHARD_BYTES, BUCKET_RUNS = 1 << 20, 1 << 19
+SHARD_BYTES, BUCKET_RUNS = 1 << 20, 1 << 17
 # Up to this many texts' results are sent to every task; more are joined by shuffling.
 BROADCAST_ROWS = 300_000
 

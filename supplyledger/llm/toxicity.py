@@ -52,7 +52,7 @@ def features(text: str) -> np.ndarray:
 def fit(texts: list[str], labels: list[int]) -> tuple[np.ndarray, float]:
     """Weights of all features and the intercept, after ``PASSES`` over the texts in random order."""
     last = 1 << BITS  # the intercept's place
-    rows = [np.append(np.unique(features(t)), last).astype(np.int64) for t in texts]
+    rows = [np.append(np.unique(features(t)), np.uint32(last)) for t in texts]
     z, n = np.zeros(last + 1), np.zeros(last + 1)
     free = np.full(last + 1, L1)
     free[last] = 0.0
@@ -73,6 +73,15 @@ def fit(texts: list[str], labels: list[int]) -> tuple[np.ndarray, float]:
     return every[:last], float(every[last])
 
 
+def labelled_examples(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "toxic") -> DataFrame:
+    """Texts with their labels, for at most ``TRAINING_ROWS`` labels picked by a hash of the id.
+
+    The labels are few by that bound, so they go to the documents and no text is shuffled.
+    """
+    chosen = labels.filter(F.col(label_col).isNotNull()).orderBy(F.xxhash64(id_col), label_col).limit(TRAINING_ROWS)
+    return docs.join(F.broadcast(chosen), id_col)
+
+
 def fit_toxicity(examples: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Fit on labelled texts (0 or 1), at most ``TRAINING_ROWS`` of them; null labels are left out.
 
