@@ -16,14 +16,14 @@ from supplyledger.llm.repeated_passages import remove_repeats
 from supplyledger.llm.retrieval_packing import pack_documents
 from supplyledger.llm.secret_scan import redacted, scan_secrets
 from supplyledger.llm.shingle_join import near_documents
-from supplyledger.llm.toxicity import fit_toxicity, score_toxicity
+from supplyledger.llm.toxicity import fit_toxicity, labelled_examples, score_toxicity
 from supplyledger.session import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Reject documents that a model fitted on the labels finds toxic; the others stay as they are."""
     labels = read_table(spark, tables_dir, "labels").filter(~held_out()).select("doc_id", "toxic")
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(labelled_examples(docs.select("doc_id", "text"), labels))
     return score_toxicity(docs, model).filter(F.col("score") < TOXIC_SCORE).select(docs.columns)
 
 
