@@ -9,6 +9,7 @@ and marts are built once and reused by every report.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +22,16 @@ from supplyledger.plans import monitoring as MON
 from supplyledger.plans import quality as Q
 from supplyledger.plans import reports as R
 from supplyledger.plans.context import MART_NAMES, shared_context
-from supplyledger.plans.staging import STAGING_SPECS, captured_topics
+from supplyledger.plans.staging import STAGING_SPECS, build_staging, captured_topics
 from supplyledger.session import DEFAULT_AS_OF, read_table, shared_work_dir, table_path, use_utc
 from supplyledger.sources import landing as L
 from supplyledger.sources import snapshots as SN
 from supplyledger.sources.lookups import load_tracer_products as _load_tracer_lookup
+from supplyledger.sources.publish import publish_table, read_published
 from supplyledger.sources.retention import expire_change_log as _expire
-from supplyledger.streaming.landing import message_files, start_landing
+from supplyledger.streaming.landing import message_table, start_landing
+
+log = logging.getLogger(__name__)
 
 # Dashboard selections used by the filtered stockout job: two programmes and
 # two facility types, plus a health-programme selection that the stock-status
@@ -206,10 +210,21 @@ EXPORT_TS_MS = 1782864000000
 BACKFILL_TS_MS = 1782432000000
 
 
+def _appended(rows: DataFrame) -> DataFrame:
+    """Append rows to a change log in a fresh folder and read back what it holds.
+
+    The input tables are never written to; a deployment passes its own log
+    folder to :func:`supplyledger.sources.landing.append_change_log`.
+    """
+    path = shared_work_dir(rows.sparkSession, "log") + "/change_log"
+    L.append_change_log(rows, path)
+    return L.read_change_log(rows.sparkSession, path)
+
+
 def land_change_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the broker messages of the captured tables as change-log rows."""
+    """Land the broker messages of the captured tables in a change log and return the landed rows."""
     use_utc(spark)
-    return L.land_messages(read_table(spark, tables_dir, "change_messages"), captured_topics())
+    return _appended(L.land_messages(read_table(spark, tables_dir, "change_messages"), captured_topics()))
 
 
 def rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,17 +242,17 @@ def land_change_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     use_utc(spark)
     work = shared_work_dir(spark, "landing")
-    stream = message_files(spark, tables_dir, "change_messages.parquet")
+    stream = message_table(spark, table_path(tables_dir, "change_messages"))
     query = start_landing(stream, captured_topics(), f"{work}/log", f"{work}/checkpoint")
     query.awaitTermination()
     return L.read_change_log(spark, f"{work}/log")
 
 
 def import_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Snapshot-read events for every non-blank exported line, checked against the manifest."""
+    """Append a snapshot read for every non-blank exported line, once the counts match the manifest."""
     use_utc(spark)
-    return SN.import_snapshot(read_table(spark, tables_dir, "snapshot_lines"),
-                              read_table(spark, tables_dir, "snapshot_manifest"))
+    return _appended(SN.import_snapshot(read_table(spark, tables_dir, "snapshot_lines"),
+                                        read_table(spark, tables_dir, "snapshot_manifest")))
 
 
 def export_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,14 +263,17 @@ def export_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def expire_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The change log after the 90-day retention by ingest time."""
+    """Rewrite the change log without what was ingested over 90 days ago, and return the new version."""
     ctx = shared_context(spark, tables_dir)
-    return _expire(ctx.change_log, ctx.as_of, days=90, keep_latest=False)
+    return _appended(_expire(ctx.change_log, ctx.as_of, days=90, keep_latest=False))
 
 
 def load_tracer_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The tracer lookup read with its declared schema and checked for a filled, unique code."""
-    return _load_tracer_lookup(spark, table_path(tables_dir, "tracer_products"))
+    """Read the tracer lookup with its declared schema, check its code, and publish it for joins."""
+    lookup = _load_tracer_lookup(spark, table_path(tables_dir, "tracer_products"))
+    root = shared_work_dir(spark, "lookups")
+    publish_table(lookup, root, "tracer_products", sort_by=["product_code"])
+    return read_published(spark, root, "tracer_products")
 
 
 # ---------------------------------------------------------------- maintenance
@@ -263,9 +281,10 @@ def load_tracer_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_reporting(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scheduled refresh into a fresh warehouse folder: one row per mart with its row count."""
-    ctx = shared_context(spark, tables_dir)
-    summary = MT.refresh_reporting(spark, ctx.change_log, ctx.tracer_products(),
-                                   shared_work_dir(spark, "warehouse"), ctx.as_of, context=ctx)
+    use_utc(spark)
+    lookup = _load_tracer_lookup(spark, table_path(tables_dir, "tracer_products"))
+    summary = MT.refresh_reporting(spark, read_table(spark, tables_dir, "change_log"), lookup,
+                                   shared_work_dir(spark, "warehouse"), DEFAULT_AS_OF)
     return summary.select("mart", "rows")
 
 
@@ -293,25 +312,30 @@ def incremental_stock_status(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "stock_status", "_cdc_ts")
 
 
+def _rebuilt(ctx, events: DataFrame, source: DataFrame, name: str) -> DataFrame:
+    """Append events, rebuild a staging table from the whole log and report where it differs from the source."""
+    spec = STAGING_SPECS[name]
+    state = build_staging(ctx.change_log.select(*LOG_COLUMNS).unionByName(_appended(events)), spec)
+    for row in MT.reconcile_with_source({name: state}, source, [f"{spec.schema}.{spec.table}"]).collect():
+        log.warning("differs from its source after the rebuild: %s", row.asDict())
+    return state
+
+
 def backfill_from_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requisition state after backfilling the live source snapshot into the log."""
+    """Requisition state after appending a snapshot of the live source, reconciled with it."""
     ctx = shared_context(spark, tables_dir)
     source = read_table(spark, tables_dir, "source_rows")
-    log = MT.backfill(ctx.change_log, source, ["requisition.requisitions"], BACKFILL_TS_MS)
-    from supplyledger.plans.staging import build_staging
-
-    return build_staging(log, STAGING_SPECS["stg_requisitions"]).select("id", "status")
+    events = MT.backfill_events(source, ["requisition.requisitions"], BACKFILL_TS_MS)
+    return _rebuilt(ctx, events, source, "stg_requisitions").select("id", "status")
 
 
 def resnapshot_after_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facility ids after re-baselining facilities from the source, deletes emitted."""
     ctx = shared_context(spark, tables_dir)
     source = read_table(spark, tables_dir, "source_rows")
-    log = MT.resnapshot(ctx.change_log, source, ["referencedata.facilities"], EXPORT_TS_MS,
-                        mode="incremental", emit_deletes=True)
-    from supplyledger.plans.staging import build_staging
-
-    return build_staging(log, STAGING_SPECS["stg_facilities"]).select("id")
+    events = MT.resnapshot_events(ctx.change_log, source, ["referencedata.facilities"], EXPORT_TS_MS,
+                                  mode="incremental", emit_deletes=True)
+    return _rebuilt(ctx, events, source, "stg_facilities").select("id")
 
 
 RECONCILED_TABLES = (

@@ -116,15 +116,19 @@ def contribution(df: DataFrame, value: str, within: Sequence[str] = (), name: st
     return df.withColumn(name, F.col(value).cast("double") / total.cast("double"))
 
 
-def ranked(df: DataFrame, metric: str, tie_columns: Sequence[str], limit: int) -> DataFrame:
-    """Descending by ``metric``, ties by ``tie_columns`` ascending (NULL first), then limited."""
+def _limited(df: DataFrame, limit: int | None) -> DataFrame:
+    return df if limit is None else df.limit(limit)
+
+
+def ranked(df: DataFrame, metric: str, tie_columns: Sequence[str], limit: int | None) -> DataFrame:
+    """Descending by ``metric``, ties by ``tie_columns`` ascending (NULL first), then limited (None: all rows)."""
     order = [F.col(metric).desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in tie_columns]
-    return df.orderBy(*order).limit(limit)
+    return _limited(df.orderBy(*order), limit)
 
 
-def first_rows(df: DataFrame, columns: Sequence[str], limit: int) -> DataFrame:
-    """The first ``limit`` rows by ``columns`` ascending, NULL first."""
-    return df.orderBy(*[F.col(c).asc_nulls_first() for c in columns]).limit(limit)
+def first_rows(df: DataFrame, columns: Sequence[str], limit: int | None) -> DataFrame:
+    """The first ``limit`` rows (None: all) by ``columns`` ascending, NULL first."""
+    return _limited(df.orderBy(*[F.col(c).asc_nulls_first() for c in columns]), limit)
 
 
 def flag_runs(df: DataFrame, keys: Sequence[str], order: str, flag: Column) -> DataFrame:

@@ -16,7 +16,7 @@ its facts and marts:
 instead, and ``materialize="none"`` keeps plain lazy plans.
 
 Contexts are kept per (session, folder, as_of) so that repeated queries in one
-application share the same built tables.
+application share the same built tables, until the log in the folder changes.
 """
 
 from __future__ import annotations
@@ -37,11 +37,11 @@ from supplyledger.session import (
     read_table,
     remove_own_folder,
     shared_work_dir,
-    spread_small_input,
     table_path,
     use_utc,
 )
 from supplyledger.sources.lookups import load_tracer_products
+from supplyledger.sources.publish import read_published
 
 MART_NAMES = (
     "mart_facility_directory",
@@ -92,6 +92,7 @@ class ReportingContext:
         change_log: DataFrame | None = None,
         tracer_products: DataFrame | None = None,
         materialize: str = "table",
+        published: str | None = None,
     ) -> None:
         if materialize not in ("table", "memory", "none"):
             raise ValueError(f"unknown materialize mode {materialize!r}")
@@ -100,6 +101,7 @@ class ReportingContext:
         self.tables_dir = tables_dir
         self.as_of = as_utc(as_of)
         self.materialize = materialize if persist else "none"
+        self.published = published
         self._work: str | None = None
         self._change_log = change_log
         self._tracer_products = tracer_products
@@ -114,7 +116,7 @@ class ReportingContext:
     @property
     def change_log(self) -> DataFrame:
         if self._change_log is None:
-            self._change_log = spread_small_input(self.table("change_log"))
+            self._change_log = self.table("change_log")
         return self._change_log
 
     def _write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
@@ -196,6 +198,9 @@ class ReportingContext:
         return self._memo("tracer_products", build)
 
     def mart(self, name: str) -> DataFrame:
+        """A mart built from the log, or with ``published`` the checked version served from that folder."""
+        if self.published is not None:
+            return read_published(self.spark, self.published, name)
         builders = {
             "mart_facility_directory": lambda: M.mart_facility_directory(self.stg),
             "mart_requisition_summary": lambda: M.mart_requisition_summary(self.stg),
@@ -225,16 +230,31 @@ class ReportingContext:
                 self._work = None
 
 
-_CONTEXTS: dict[tuple[int, str, datetime], ReportingContext] = {}
+_CONTEXTS: dict[tuple[int, str, datetime], tuple[tuple[int, ...], ReportingContext]] = {}
 _CONTEXTS_LOCK = threading.Lock()
 
 
+def log_state(spark: SparkSession, tables_dir: str) -> tuple[int, ...]:
+    """Size, number of files and time of change of the stored change log."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, "change_log"))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return ()
+    summary = files.getContentSummary(path)
+    return summary.getLength(), summary.getFileCount(), files.getFileStatus(path).getModificationTime()
+
+
 def shared_context(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> ReportingContext:
-    """The context of ``tables_dir`` shared by all queries of this session."""
+    """The context of ``tables_dir`` shared by all queries of this session while its log stays the same.
+
+    Tables built from an earlier log are left in place, as DataFrames handed
+    out before may still read them.
+    """
     key = (id(spark), tables_dir.rstrip("/"), as_utc(as_of))
+    state = log_state(spark, tables_dir)
     with _CONTEXTS_LOCK:
-        ctx = _CONTEXTS.get(key)
-        if ctx is None or ctx.spark is not spark:
+        known, ctx = _CONTEXTS.get(key, (None, None))
+        if ctx is None or ctx.spark is not spark or known != state:
             ctx = ReportingContext(spark, tables_dir, as_of)
-            _CONTEXTS[key] = ctx
+            _CONTEXTS[key] = (state, ctx)
         return ctx

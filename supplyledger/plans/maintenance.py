@@ -17,12 +17,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta, timezone
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from supplyledger.operators.checks import reconcile
+from supplyledger.operators.checks import key_checksum, reconcile
 from supplyledger.operators.current_state import LOG_COLUMNS, upsert_by_key, with_event_keys
 from supplyledger.plans import marts as M
 from supplyledger.plans.context import MART_NAMES, ReportingContext
@@ -34,7 +35,6 @@ from supplyledger.plans.staging import (
     apply_staging_delta,
     build_staging,
     captured_topics,
-    stage_all,
     topic_events,
     touched_keys,
 )
@@ -158,11 +158,13 @@ class IncrementalStockStatus(VersionedTable):
         self.requisitions = IncrementalStaging(spark, f"{root.rstrip('/')}/stg_requisitions",
                                                STAGING_SPECS["stg_requisitions"])
 
-    def _dimensions(self, history: DataFrame) -> dict[str, DataFrame]:
-        """The dimension tables from one ranking pass over the log (one scan, one shuffle)."""
+    def _dimensions(self, history: DataFrame) -> tuple[ReportingContext, dict[str, DataFrame]]:
+        """The dimension tables, and the context that wrote them from one ranking pass over their events."""
         names = ("stg_facilities", "stg_facility_types", "stg_geographic_zones", "stg_programs",
                  "stg_processing_periods", "stg_processing_schedules", "stg_orderables")
-        return stage_all(history, {n: STAGING_SPECS[n] for n in names})
+        events = history.where(F.col("_topic").isin([STAGING_SPECS[n].topic for n in names]))
+        ctx = ReportingContext(self.spark, "", self.as_of, change_log=events)
+        return ctx, {n: ctx.staging(n) for n in names}
 
     def run(self, change_log: DataFrame, ingest_bound: datetime | None = None) -> DataFrame:
         bound = as_utc(ingest_bound) if ingest_bound is not None else ingest_upper_bound(change_log)
@@ -171,14 +173,20 @@ class IncrementalStockStatus(VersionedTable):
         previous = None if last is None else run_bound(last)
         line_items = self.line_items.run(change_log, bound)
         requisitions = self.requisitions.run(change_log, bound)
-        stg = dict(self._dimensions(history))
+        if last is not None and bound <= previous:
+            return self.spark.read.parquet(last["path"])
+        ctx, stg = self._dimensions(history)
+        try:
+            return self._build(change_log, bound, last, previous, line_items, requisitions, stg)
+        finally:
+            ctx.release()
+
+    def _build(self, change_log, bound, last, previous, line_items, requisitions, stg) -> DataFrame:
         stg["stg_requisition_line_items"] = line_items
         stg["stg_requisitions"] = requisitions
         windowed = M.windowed_requisitions(stg, self.as_of)
         if last is None:
             return self.write(M.stock_status_rows(line_items, windowed, stg), bound)
-        if bound <= previous:
-            return self.spark.read.parquet(last["path"])
         delta = ingested_between(change_log, previous, bound)
         li_spec = STAGING_SPECS["stg_requisition_line_items"]
         req_spec = STAGING_SPECS["stg_requisitions"]
@@ -255,22 +263,21 @@ def spec_for_source_table(source_table: str) -> StagingSpec:
     raise KeyError(source_table)
 
 
-def backfill(
-    change_log: DataFrame,
-    source_rows: DataFrame,
-    source_tables: Sequence[str],
-    ts_ms: int,
-    ingested_at: datetime | None = None,
-) -> DataFrame:
-    """The log with a snapshot of ``source_tables`` appended.
+def backfill_events(source_rows: DataFrame, source_tables: Sequence[str], ts_ms: int,
+                    ingested_at: datetime | None = None) -> DataFrame:
+    """Snapshot reads of every row of ``source_tables``, to append to the log.
 
     Per key the newer of snapshot and captured change wins, by the usual
     ranking: a change with a greater commit time beats the snapshot.
     """
-    out = change_log.select(*LOG_COLUMNS)
-    for table in source_tables:
-        out = out.unionByName(source_events(source_rows, table, ts_ms, ingested_at))
-    return out
+    return reduce(DataFrame.unionByName, (source_events(source_rows, t, ts_ms, ingested_at) for t in source_tables))
+
+
+def backfill(change_log: DataFrame, source_rows: DataFrame, source_tables: Sequence[str], ts_ms: int,
+             ingested_at: datetime | None = None) -> DataFrame:
+    """The log followed by a snapshot of ``source_tables`` (see :func:`backfill_events`)."""
+    log = change_log.select(*LOG_COLUMNS)
+    return log.unionByName(backfill_events(source_rows, source_tables, ts_ms, ingested_at)) if source_tables else log
 
 
 def source_key(spec: StagingSpec, source_rows: DataFrame, source_table: str) -> DataFrame:
@@ -281,7 +288,7 @@ def source_key(spec: StagingSpec, source_rows: DataFrame, source_table: str) ->
     return with_event_keys(events, spec.key_fields).select(*spec.keys)
 
 
-def resnapshot(
+def resnapshot_events(
     change_log: DataFrame,
     source_rows: DataFrame,
     source_tables: Sequence[str] | None,
@@ -290,7 +297,7 @@ def resnapshot(
     emit_deletes: bool = False,
     ingested_at: datetime | None = None,
 ) -> DataFrame:
-    """The log re-baselined from the live source after a capture gap.
+    """Events that re-baseline the log from the live source after a capture gap.
 
     ``mode``: ``incremental`` re-snapshots ``source_tables``; ``auto`` the
     captured tables that have no event in the log yet; ``reset`` every
@@ -309,7 +316,9 @@ def resnapshot(
         tables = list(source_tables or [])
     else:
         raise ValueError(f"unknown mode {mode!r}")
-    out = backfill(change_log, source_rows, tables, ts_ms, ingested_at)
+    if not tables:
+        return change_log.select(*LOG_COLUMNS).limit(0)
+    out = backfill_events(source_rows, tables, ts_ms, ingested_at)
     if emit_deletes:
         for table in tables:
             spec = spec_for_source_table(table)
@@ -319,6 +328,11 @@ def resnapshot(
     return out
 
 
+def resnapshot(change_log: DataFrame, *args, **kwargs) -> DataFrame:
+    """The log followed by the events of :func:`resnapshot_events`, which takes the same arguments."""
+    return change_log.select(*LOG_COLUMNS).unionByName(resnapshot_events(change_log, *args, **kwargs))
+
+
 def reconcile_with_source(
     stg: Mapping[str, DataFrame],
     source_rows: DataFrame,
@@ -329,18 +343,30 @@ def reconcile_with_source(
     The target key is rendered like the source's primary key: lower-case
     UUID text, composite parts joined by ``:``.
     """
-    parts = []
-    for table in source_tables:
+    source = (
+        source_rows.where(F.col("source_table").isin(list(source_tables)))
+        .groupBy(F.col("source_table").alias("table_name"))
+        .agg(F.count(F.lit(1)).alias("_source_n"), key_checksum(F.lower(F.trim(F.col("pk")))).alias("_source_h"))
+    )
+
+    def target(table: str) -> DataFrame:
         spec = spec_for_source_table(table)
-        source = source_rows.where(F.col("source_table") == table)
-        target = stg[spec.name]
-        target_pk = F.concat_ws(":", *[F.col(k) for k in spec.keys])
-        found = reconcile(source, target, F.lower(F.trim(F.col("pk"))), target_pk)
-        parts.append(found.select(F.lit(table).alias("table_name"), "*"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        pk = F.concat_ws(":", *[F.col(k) for k in spec.keys])
+        return stg[spec.name].agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("_target_n"),
+                                  key_checksum(pk).alias("_target_h"))
+
+    both = reduce(DataFrame.unionByName, map(target, source_tables)).join(source, "table_name", "left")
+
+    def metric(name: str, column: str, delta: Column) -> Column:
+        values = [F.coalesce(F.col(f"_{side}_{column}"), F.lit(0)) for side in ("source", "target")]
+        return F.struct(F.lit(name).alias("metric"), values[0].cast("string").alias("source_value"),
+                        values[1].cast("string").alias("target_value"), delta.cast("bigint").alias("delta"))
+
+    delta = F.col("_target_n") - F.coalesce(F.col("_source_n"), F.lit(0))
+    metrics = F.explode(F.array(metric("row_count", "n", delta), metric("pk_hash", "h", F.lit(0))))
+    return both.select("table_name", metrics.alias("m")).select("table_name", "m.*").where(
+        F.col("source_value") != F.col("target_value")
+    )
 
 
 def reconcile_line_items_tolerant(

@@ -380,7 +380,7 @@ def reporting_obligations(stg: Stg, as_of: datetime) -> DataFrame:
     ).select(F.col("id").alias("processing_period_id"), "processing_schedule_id")
     return assigned.join(periods, "processing_schedule_id", "inner").select(
         "facility_id", "program_id", "processing_schedule_id", "processing_period_id"
-    ).distinct()
+    )
 
 
 def first_submission(stg: Stg, as_of: datetime) -> DataFrame:
@@ -476,26 +476,27 @@ def mart_requisition_by_region(summary: DataFrame, directory: DataFrame) -> Data
     The directory is joined on ``facility_code``; a repeated code multiplies
     rows. The region is the zone's parent, else the zone itself.
     """
-    d = directory.select(
-        F.col("facility_code").alias("_dir_code"), "parent_zone_name", "geographic_zone_name"
+    region = F.coalesce(F.col("parent_zone_name"), F.col("geographic_zone_name"))
+    regions = directory.groupBy(F.col("facility_code").alias("_dir_code"), region.alias("region")).agg(
+        F.count(F.lit(1)).alias("_facilities")
+    )
+    counts = summary.groupBy("facility_code", "program_name", "status").agg(
+        F.count(F.lit(1)).alias("_all"), F.count_if(F.col("emergency")).alias("_emergency")
     )
+    # A requisition counts once for each facility that has its code; no match counts once.
+    times = F.coalesce(F.col("_facilities"), F.lit(1))
     return (
-        summary.drop("geographic_zone_name")
-        .join(d, F.col("facility_code") == F.col("_dir_code"), "left")
-        .withColumn("region", F.coalesce(F.col("parent_zone_name"), F.col("geographic_zone_name")))
+        counts.join(regions, F.col("facility_code") == F.col("_dir_code"), "left")
         .groupBy("region", "program_name", "status")
         .agg(
-            F.count(F.lit(1)).alias("requisition_count"),
-            F.count_if(F.col("emergency")).alias("emergency_count"),
+            F.sum(F.col("_all") * times).alias("requisition_count"),
+            F.sum(F.col("_emergency") * times).alias("emergency_count"),
         )
     )
 
 
 def mart_tracer_stock_status(stock_status: DataFrame, tracer_products: DataFrame) -> DataFrame:
-    """Stock-status rows of tracer products, tagged with their health programme.
-
-    The tracer lookup is a fixed, small list, so it is broadcast.
-    """
+    """Stock-status rows of tracer products, tagged with their health programme."""
     cols = STOCK_STATUS_COLUMNS[: STOCK_STATUS_COLUMNS.index("stock_status") + 1]
     lookup = tracer_products.select("product_code", "health_program")
-    return stock_status.join(F.broadcast(lookup), "product_code", "inner").select(*cols, "health_program")
+    return stock_status.join(lookup, "product_code", "inner").select(*cols, "health_program")

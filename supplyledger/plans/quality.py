@@ -25,33 +25,11 @@ REQUISITION_STATUSES = (
 STOCK_STATUSES = ("Stocked Out", "Understocked", "Adequately stocked", "Overstocked", "Unknown")
 REPORTING_STATUSES = ("Reported", "Did not report")
 
-# Declared not-null columns, per table.
-NOT_NULL = {
-    "stg_facilities": ("id", "code", "name", "active"),
-    "stg_programs": ("id", "code", "name"),
-    "stg_geographic_zones": ("id", "code", "name"),
-    "stg_requisitions": ("id", "status", "facility_id", "program_id"),
-    "stg_requisition_line_items": ("id", "requisition_id", "orderable_id"),
-    "stg_orderables": ("id", "code", "full_product_name"),
-    "stg_processing_periods": ("id", "name", "start_date", "end_date", "processing_schedule_id"),
-    "stg_processing_schedules": ("id", "code", "name"),
-    "stg_facility_types": ("id", "code"),
-    "stg_supported_programs": ("facility_id", "program_id", "active"),
-    "stg_requisition_group_members": ("requisition_group_id", "facility_id"),
-    "stg_requisition_group_program_schedules": ("id", "requisition_group_id", "program_id", "processing_schedule_id"),
-    "stg_status_changes": ("id", "requisition_id", "status"),
-    "stg_stock_adjustments": ("id",),
-    "stg_stock_adjustment_reasons": ("reason_id",),
-    "mart_facility_directory": ("facility_id", "facility_code", "facility_name"),
-    "mart_requisition_summary": ("requisition_id", "status", "facility_name", "program_name"),
-    "mart_stock_status": ("line_item_id", "requisition_id", "facility_name", "program_name", "product_code",
-                          "product_name", "stock_status", "combined_stockout"),
-    "mart_non_reporting_facilities": ("facility_name", "program_name", "period_name", "reporting_status"),
-    "mart_adjustments": ("adjustment_id", "requisition_id", "line_item_id"),
-    "mart_logistics_summary": ("line_item_id", "product_name"),
-    "mart_reporting_status": ("facility_name", "program_name", "period_name", "reporting_status"),
-    "mart_requisition_by_region": ("region", "program_name", "status", "requisition_count"),
-    "mart_tracer_stock_status": ("line_item_id", "health_program", "stock_status", "combined_stockout"),
+# What a row of each mart without a single key column is about.
+MART_SUBJECTS = {
+    "mart_reporting_status": ("facility_id", "reporting_status"),
+    "mart_non_reporting_facilities": ("reporting_status",),
+    "mart_requisition_by_region": ("requisition_count",),
 }
 
 # Declared unique columns, per table.
@@ -86,6 +64,24 @@ RELATIONSHIPS = (
     ("stg_processing_periods", "processing_schedule_id", "stg_processing_schedules", "id", "error"),
 )
 
+def required_columns(name: str) -> tuple[str, ...]:
+    """Columns that identify a row of the table, so that a NULL there is an error."""
+    if name in STAGING_SPECS:
+        return tuple(STAGING_SPECS[name].keys)
+    return MART_SUBJECTS.get(name) or ((UNIQUE[name],) if name in UNIQUE else ())
+
+
+def expected_columns(name: str, df: DataFrame) -> tuple[str, ...]:
+    """Names that a mart takes from joined dimensions.
+
+    A row whose dimension never arrived keeps a NULL there and stays in the
+    mart, so these are worth a warning and no more.
+    """
+    if name in STAGING_SPECS:
+        return ()
+    return tuple(c for c in df.columns if c.endswith("_name") and c not in required_columns(name))
+
+
 RESULT_SCHEMA = "table_name string, column_name string, check string, failures bigint, status string"
 
 
@@ -109,13 +105,15 @@ def table_profile(
     not_null: tuple[str, ...] = (),
     unique: str | None = None,
     accepted: tuple[tuple[str, tuple], ...] = (),
+    expected: tuple[str, ...] = (),
 ) -> DataFrame:
     """Not-null, uniqueness and accepted-value failures of one table from a single pass.
 
     With a unique column the table is grouped by it once (partial aggregation
     before the shuffle); null and out-of-list counts are summed from the
     groups and duplicates are the groups with more than one row. One row per
-    check: ``(table_name, column_name, check, failures, status)``.
+    check: ``(table_name, column_name, check, failures, status)``. NULLs in
+    ``expected`` columns warn instead of failing.
 
     The counts are written as SQL expressions, so building the profile of a
     wide table costs a handful of calls into the JVM rather than several per
@@ -123,10 +121,11 @@ def table_profile(
     """
     labels: list[tuple[str, str, str]] = []
     partial: list[str] = []
-    for c in not_null:
-        m = f"_m{len(labels)}"
-        partial.append(f"count_if({_quoted(c)} IS NULL) AS {m}")
-        labels.append((c, "not_null", m))
+    for check, columns in (("not_null", not_null), ("expected", expected)):
+        for c in columns:
+            m = f"_m{len(labels)}"
+            partial.append(f"count_if({_quoted(c)} IS NULL) AS {m}")
+            labels.append((c, check, m))
     for c, values in accepted:
         m = f"_m{len(labels)}"
         listed = ", ".join(_literal(v) for v in values)
@@ -146,7 +145,7 @@ def table_profile(
         f"stack({len(labels)}, {rows}) AS (column_name, `check`, failures)",
     ).selectExpr(
         "table_name", "column_name", "`check`", "failures",
-        "CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status",
+        "CASE WHEN failures = 0 THEN 'pass' WHEN `check` = 'expected' THEN 'warn' ELSE 'fail' END AS status",
     )
 
 
@@ -198,9 +197,7 @@ def quality_suite(tables: Mapping[str, DataFrame], names: tuple[str, ...] | None
     names = names or tuple(tables)
     parts: list[DataFrame] = []
     for name in names:
-        accepted = tuple((c, v) for t, c, v in ACCEPTED_VALUES if t == name)
-        if name in NOT_NULL or name in UNIQUE or accepted:
-            parts.append(table_profile(name, tables[name], NOT_NULL.get(name, ()), UNIQUE.get(name), accepted))
+        parts.append(declared_profile(name, tables[name]))
     for child, column, parent, field, severity in RELATIONSHIPS:
         if child in names and parent in tables:
             orphans = check_relationships(tables[child], column, tables[parent], field).agg(
@@ -214,19 +211,15 @@ def quality_suite(tables: Mapping[str, DataFrame], names: tuple[str, ...] | None
     return _union(parts)
 
 
+def declared_profile(name: str, df: DataFrame) -> DataFrame:
+    """All declared checks of one table but its relationships, from one pass over it."""
+    accepted = tuple((c, v) for t, c, v in ACCEPTED_VALUES if t == name)
+    return table_profile(name, df, required_columns(name), UNIQUE.get(name), accepted, expected_columns(name, df))
+
+
 def table_checks(name: str) -> list[Callable[[DataFrame], DataFrame]]:
-    """The error-severity checks of one table as functions returning offending rows."""
-    checks: list[Callable[[DataFrame], DataFrame]] = []
-    for column in NOT_NULL.get(name, ()):
-        checks.append(lambda df, c=column: df.where(F.col(c).isNull()))
-    if name in UNIQUE:
-        column = UNIQUE[name]
-        checks.append(lambda df, c=column: df.where(F.col(c).isNotNull()).groupBy(c).count()
-                      .where(F.col("count") > 1))
-    for table, column, values in ACCEPTED_VALUES:
-        if table == name:
-            checks.append(lambda df, c=column, v=values: check_accepted_values(df, c, v))
-    return checks
+    """The checks that a table must pass before it is served: one function, one pass, a row per failed check."""
+    return [lambda df: declared_profile(name, df).where(F.col("status") == "fail")]
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:

@@ -17,6 +17,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from supplyledger.functions.dates import as_date, lit_date
 from supplyledger.operators.reporting import (
     apply_filters,
     contribution,
@@ -67,56 +68,62 @@ def _scope(df: DataFrame, filters: Filters, column: str | None = None, as_of: da
 # ---------------------------------------------------------------- adjustments
 
 
-def adjustment_summary(adjustments: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def adjustment_summary(adjustments: DataFrame, as_of: datetime, filters: Filters = None,
+                       limit: int | None = 10_000) -> DataFrame:
     """Adjustment count and quantity by facility, period and reason, last month."""
     dims = ["facility_name", "period_name", "reason_name"]
     rows = _scope(adjustments, filters, ADJUSTMENT_TIME, as_of, 1)
     agg = metric_query(rows, dims, {"adjustment_count": row_count(),
                                     "total_quantity": F.sum("adjustment_quantity").cast("bigint")})
-    return ranked(agg, "adjustment_count", dims + ["total_quantity"], 10_000)
+    return ranked(agg, "adjustment_count", dims + ["total_quantity"], limit)
 
 
-def adjustments_by_reason(adjustments: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def adjustments_by_reason(adjustments: DataFrame, as_of: datetime, filters: Filters = None,
+                          limit: int | None = 1_000) -> DataFrame:
     """Share of last month's adjustments by reason."""
     rows = _scope(adjustments, filters, ADJUSTMENT_TIME, as_of, 1)
     agg = contribution(metric_query(rows, ["reason_name"], {"adjustment_count": row_count()}), "adjustment_count")
-    return ranked(agg, "adjustment_count", ["reason_name"], 1_000)
+    return ranked(agg, "adjustment_count", ["reason_name"], limit)
 
 
-def mathematical_error_trends(adjustments: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def mathematical_error_trends(adjustments: DataFrame, as_of: datetime, filters: Filters = None,
+                              limit: int | None = 10_000) -> DataFrame:
     """Monthly quantity of mathematical-error adjustments over the last eleven months."""
     rows = _scope(adjustments, filters, ADJUSTMENT_TIME, as_of, 11).where(
         F.lower(F.col("reason_name")).isin("positive mathematical error", "negative mathematical error")
     )
     agg = metric_query(rows, ["reason_name"], {"total_quantity": F.sum("adjustment_quantity").cast("bigint")},
                        month_of_column=ADJUSTMENT_TIME)
-    return first_rows(agg, ["month", "reason_name"], 10_000)
+    return first_rows(agg, ["month", "reason_name"], limit)
 
 
-def most_adjusted_reason(adjustments: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def most_adjusted_reason(adjustments: DataFrame, as_of: datetime, filters: Filters = None,
+                         limit: int | None = 10_000) -> DataFrame:
     """Adjusted quantity by reason and program, last month."""
     dims = ["reason_name", "program_name"]
     rows = _scope(adjustments, filters, ADJUSTMENT_TIME, as_of, 1)
     agg = metric_query(rows, dims, {"total_quantity": F.sum("adjustment_quantity").cast("bigint")})
-    return ranked(agg, "total_quantity", dims, 10_000)
+    return ranked(agg, "total_quantity", dims, limit)
 
 
-def top_adjustment_reasons(adjustments: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def top_adjustment_reasons(adjustments: DataFrame, as_of: datetime, filters: Filters = None,
+                           limit: int | None = 10_000) -> DataFrame:
     """Adjustment count and quantity by reason and type, last month."""
     dims = ["reason_name", "reason_type"]
     rows = _scope(adjustments, filters, ADJUSTMENT_TIME, as_of, 1)
     agg = metric_query(rows, dims, {"adjustment_count": row_count(),
                                     "total_quantity": F.sum("adjustment_quantity").cast("bigint")})
-    return ranked(agg, "adjustment_count", dims + ["total_quantity"], 10_000)
+    return ranked(agg, "adjustment_count", dims + ["total_quantity"], limit)
 
 
-def top_districts_with_adjustments(adjustments: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def top_districts_with_adjustments(adjustments: DataFrame, as_of: datetime, filters: Filters = None,
+                                   limit: int | None = 10_000) -> DataFrame:
     """Adjustment count and quantity by district and region, last month."""
     dims = ["zone_name", "parent_zone_name"]
     rows = _scope(adjustments, filters, ADJUSTMENT_TIME, as_of, 1)
     agg = metric_query(rows, dims, {"adjustment_count": row_count(),
                                     "total_quantity": F.sum("adjustment_quantity").cast("bigint")})
-    return ranked(agg, "adjustment_count", dims + ["total_quantity"], 10_000)
+    return ranked(agg, "adjustment_count", dims + ["total_quantity"], limit)
 
 
 def adjustment_metrics_by_type_month(adjustments: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
@@ -129,139 +136,157 @@ def adjustment_metrics_by_type_month(adjustments: DataFrame, as_of: datetime, fi
 # ---------------------------------------------------------------- stock status
 
 
-def consumption_current_year(stock: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def consumption_current_year(stock: DataFrame, as_of: datetime, filters: Filters = None,
+                             limit: int | None = 50_000) -> DataFrame:
     """Monthly consumption by district over the twelve whole months before the current one."""
     rows = _scope(stock, filters, PERIOD_TIME, as_of, 12, offset=1, calendar=True)
     agg = metric_query(rows, ["zone_name"], {"consumption": F.sum("total_consumed_quantity").cast("bigint")},
                        month_of_column=PERIOD_TIME)
-    return first_rows(agg, ["month", "zone_name"], 50_000)
+    return first_rows(agg, ["month", "zone_name"], limit)
 
 
-def consumption_last_year(stock: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def consumption_last_year(stock: DataFrame, as_of: datetime, filters: Filters = None,
+                          limit: int | None = 50_000) -> DataFrame:
     """Monthly consumption by district in whole months 13 to 24 before the current one."""
     rows = _scope(stock, filters, PERIOD_TIME, as_of, 12, offset=13, calendar=True)
     agg = metric_query(rows, ["zone_name"], {"consumption": F.sum("total_consumed_quantity").cast("bigint")},
                        month_of_column=PERIOD_TIME)
-    return first_rows(agg, ["month", "zone_name"], 50_000)
+    return first_rows(agg, ["month", "zone_name"], limit)
 
 
-def consumption_per_district(stock: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def consumption_per_district(stock: DataFrame, as_of: datetime, filters: Filters = None,
+                             limit: int | None = 10_000) -> DataFrame:
     """Consumed over adjusted consumption by month and district, last twelve months (0 if no divisor)."""
     rows = _scope(stock, filters, PERIOD_TIME, as_of, 12)
     consumed = F.sum("total_consumed_quantity").cast("double")
     adjusted = F.sum("adjusted_consumption").cast("double")
     ratio = F.when(adjusted == 0, F.lit(0.0)).otherwise(consumed / adjusted)
     agg = metric_query(rows, ["zone_name"], {"consumption_ratio": ratio}, month_of_column=PERIOD_TIME)
-    return first_rows(agg, ["month", "zone_name"], 10_000)
+    return first_rows(agg, ["month", "zone_name"], limit)
 
 
-def consumption_trend(stock: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def consumption_trend(stock: DataFrame, as_of: datetime, filters: Filters = None,
+                      limit: int | None = 50_000) -> DataFrame:
     """Monthly adjusted consumption over the last six months."""
     rows = _scope(stock, filters, PERIOD_TIME, as_of, 6)
     agg = metric_query(rows, [], {"adjusted_consumption_total": F.sum("adjusted_consumption").cast("bigint")},
                        month_of_column=PERIOD_TIME)
-    return first_rows(agg, ["month"], 50_000)
+    return first_rows(agg, ["month"], limit)
 
 
-def emergency_vs_regular_orders(stock: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def emergency_vs_regular_orders(stock: DataFrame, as_of: datetime, filters: Filters = None,
+                                limit: int | None = 10_000) -> DataFrame:
     """Distinct requisitions with receipts, emergency versus regular, over ten years."""
     rows = _scope(stock, filters, PERIOD_TIME, as_of, 120).where(F.col("total_received_quantity") > 0)
     agg = contribution(
         metric_query(rows, ["emergency"], {"requisition_count": F.count_distinct("requisition_id")}),
         "requisition_count",
     )
-    return ranked(agg, "requisition_count", ["emergency"], 10_000)
+    return ranked(agg, "requisition_count", ["emergency"], limit)
 
 
-def estimated_order_value(stock: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def estimated_order_value(stock: DataFrame, as_of: datetime, filters: Filters = None,
+                          limit: int | None = 10_000) -> DataFrame:
     """Total cost of orders with receipts by district in the last quarter."""
     rows = _scope(stock, filters, PERIOD_TIME, as_of, 3).where(F.col("total_received_quantity") > 0)
     agg = metric_query(rows, ["zone_name"], {"total_cost": exact_sum_as_double("total_cost")})
-    return ranked(agg, "total_cost", ["zone_name"], 10_000)
+    return ranked(agg, "total_cost", ["zone_name"], limit)
 
 
-def months_of_stock_over_time(stock: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def months_of_stock_over_time(stock: DataFrame, as_of: datetime, filters: Filters = None,
+                              limit: int | None = 10_000) -> DataFrame:
     """Average months of stock by month and district."""
     rows = _scope(stock, filters)
-    mean = (F.sum(F.col("months_of_stock").cast("decimal(38,10)")) / F.count("months_of_stock")).cast("double")
+    total = F.sum(F.col("months_of_stock").cast("decimal(38,10)")).cast("double")
+    mean = F.try_divide(total, F.count("months_of_stock").cast("double"))
     agg = metric_query(rows, ["zone_name"], {"avg_months_of_stock": mean}, month_of_column=PERIOD_TIME)
-    return first_rows(agg, ["month", "zone_name"], 10_000)
+    return first_rows(agg, ["month", "zone_name"], limit)
 
 
-def most_consumed_products(stock: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def most_consumed_products(stock: DataFrame, as_of: datetime, filters: Filters = None,
+                           limit: int | None = 10_000) -> DataFrame:
     """Adjusted consumption by product, last month."""
     dims = ["product_name", "product_code"]
     rows = _scope(stock, filters, PERIOD_TIME, as_of, 1)
     agg = metric_query(rows, dims, {"adjusted_consumption_total": F.sum("adjusted_consumption").cast("bigint")})
-    return ranked(agg, "adjusted_consumption_total", dims, 10_000)
+    return ranked(agg, "adjusted_consumption_total", dims, limit)
 
 
-def _stockout_lines(stock: DataFrame, dims: list[str], filters: Filters) -> DataFrame:
+def _stockout_lines(stock: DataFrame, dims: list[str], filters: Filters, limit: int | None) -> DataFrame:
     agg = metric_query(_scope(stock, filters), dims, {"stockout_count": F.sum("combined_stockout").cast("bigint")})
-    return ranked(agg, "stockout_count", dims, 10_000)
+    return ranked(agg, "stockout_count", dims, limit)
 
 
-def most_stocked_out_districts(stock: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def most_stocked_out_districts(stock: DataFrame, as_of: datetime, filters: Filters = None,
+                               limit: int | None = 10_000) -> DataFrame:
     """Stockout lines by district and region."""
-    return _stockout_lines(stock, ["zone_name", "parent_zone_name"], filters)
+    return _stockout_lines(stock, ["zone_name", "parent_zone_name"], filters, limit)
 
 
-def most_stocked_out_facilities(stock: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def most_stocked_out_facilities(stock: DataFrame, as_of: datetime, filters: Filters = None,
+                                limit: int | None = 10_000) -> DataFrame:
     """Stockout lines by facility."""
-    return _stockout_lines(stock, ["facility_name", "zone_name"], filters)
+    return _stockout_lines(stock, ["facility_name", "zone_name"], filters, limit)
 
 
-def most_stocked_out_products(stock: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def most_stocked_out_products(stock: DataFrame, as_of: datetime, filters: Filters = None,
+                              limit: int | None = 10_000) -> DataFrame:
     """Stockout lines by product."""
-    return _stockout_lines(stock, ["product_name", "product_code"], filters)
+    return _stockout_lines(stock, ["product_name", "product_code"], filters, limit)
 
 
-def order_timeliness(stock: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def order_timeliness(stock: DataFrame, as_of: datetime, filters: Filters = None,
+                     limit: int | None = 25) -> DataFrame:
     """Line items (not requisitions) by order timeliness, last month."""
     rows = _scope(stock, filters, PERIOD_TIME, as_of, 1)
     agg = contribution(metric_query(rows, ["order_timeliness"], {"line_count": F.count("requisition_id")}),
                        "line_count")
-    return ranked(agg, "line_count", ["order_timeliness"], 25)
+    return ranked(agg, "line_count", ["order_timeliness"], limit)
 
 
-def stock_status_distribution(stock: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def stock_status_distribution(stock: DataFrame, as_of: datetime, filters: Filters = None,
+                              limit: int | None = 10_000) -> DataFrame:
     """Distinct facilities per month and stock status."""
     rows = _scope(stock, filters).where(F.col("stock_status").isNotNull())
     agg = metric_query(rows, ["stock_status"], {"facility_count": F.count_distinct("facility_id")},
                        month_of_column=PERIOD_TIME)
-    return first_rows(agg, ["month", "stock_status"], 10_000)
+    return first_rows(agg, ["month", "stock_status"], limit)
 
 
-def stock_status_overview(stock: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def stock_status_overview(stock: DataFrame, as_of: datetime, filters: Filters = None,
+                          limit: int | None = 100) -> DataFrame:
     """Line items per stock status with shares."""
     agg = contribution(metric_query(_scope(stock, filters), ["stock_status"],
                                     {"line_count": F.count("line_item_id")}), "line_count")
-    return ranked(agg, "line_count", ["stock_status"], 100)
+    return ranked(agg, "line_count", ["stock_status"], limit)
 
 
-def stockout_rate_over_time(stock: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def stockout_rate_over_time(stock: DataFrame, as_of: datetime, filters: Filters = None,
+                            limit: int | None = 10_000) -> DataFrame:
     """Monthly stockout rate: the mean of the stockout flag."""
     agg = metric_query(_scope(stock, filters), [], {"stockout_rate": F.avg("combined_stockout").cast("double")},
                        month_of_column=PERIOD_TIME)
-    return first_rows(agg, ["month"], 10_000)
+    return first_rows(agg, ["month"], limit)
 
 
-def total_cost_of_orders(stock: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def total_cost_of_orders(stock: DataFrame, as_of: datetime, filters: Filters = None,
+                         limit: int | None = 10_000) -> DataFrame:
     """Costliest order lines over the last ten years."""
     cols = ["line_item_id", "facility_name", "facility_type_name", "zone_name", "product_name", "period_name",
             "total_cost"]
     rows = _scope(stock, filters, PERIOD_TIME, as_of, 120).select(*cols)
-    return rows.orderBy(F.col("total_cost").desc_nulls_last(), F.col("line_item_id").asc_nulls_first()).limit(10_000)
+    return rows.orderBy(F.col("total_cost").desc_nulls_last(), F.col("line_item_id").asc_nulls_first()).transform(lambda rows: rows if limit is None else rows.limit(limit))
 
 
-def logistics_summary(logistics: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def logistics_summary(logistics: DataFrame, as_of: datetime, filters: Filters = None,
+                      limit: int | None = 10_000) -> DataFrame:
     """Rows of the top-five-product logistics mart, newest periods first."""
     cols = ["line_item_id", "facility_name", "product_code", "product_name", "period_name", "stock_on_hand",
             "total_consumed_quantity", "average_consumption"]
     rows = _scope(logistics, filters)
     return (
         rows.orderBy(F.col("period_end_date").desc_nulls_last(), F.col("line_item_id").asc_nulls_first())
-        .limit(10_000)
+        .transform(lambda rows: rows if limit is None else rows.limit(limit))
         .select(*cols)
     )
 
@@ -344,8 +369,8 @@ def stockout_streaks(stock: DataFrame, as_of: datetime, filters: Filters = None)
 def missed_report_streaks(reporting: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
     """Per facility and program: obligated periods, missed ones and the longest run of missed periods.
 
-    Each period start date with an obligation counts once; it is missed when
-    its obligation is 'Did not report'. A run of missed periods ends at a
+    Each period start date with an obligation counts once, if the period ended
+    before ``as_of``; it is missed when its obligation is 'Did not report'. A run of missed periods ends at a
     period that was reported. Obligations without a facility, program code
     or period start are left out. See :func:`flag_runs`.
     """
@@ -353,6 +378,7 @@ def missed_report_streaks(reporting: DataFrame, as_of: datetime, filters: Filter
     rows = _scope(reporting, filters).where(
         F.col("facility_id").isNotNull() & F.col("program_code").isNotNull() & F.col("period_start_date").isNotNull()
     )
+    rows = rows.where(F.col("period_end_date") < lit_date(as_date(as_of)))
     missed = F.when(F.col("reporting_status") == "Did not report", F.lit(1)).otherwise(F.lit(0))
     runs = flag_runs(rows, keys, "period_start_date", missed)
     return runs.select(*keys, F.col("positions").alias("periods_obligated"),
@@ -381,48 +407,54 @@ def dashboard_filter_options(stock: DataFrame, as_of: datetime, filters: Filters
 # ---------------------------------------------------------------- reporting status
 
 
-def annual_reporting_rate_by_program(reporting: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def annual_reporting_rate_by_program(reporting: DataFrame, as_of: datetime, filters: Filters = None,
+                                     limit: int | None = 50_000) -> DataFrame:
     """Reporting rate per program and year over the last five years."""
     rows = _scope(reporting, filters, PERIOD_TIME, as_of, 60).withColumn("period_year", period_year())
     agg = metric_query(rows, ["program_name", "period_year"], {"reporting_rate": reporting_rate()})
-    return first_rows(agg, ["program_name", "period_year"], 50_000)
+    return first_rows(agg, ["program_name", "period_year"], limit)
 
 
-def expected_facilities(reporting: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def expected_facilities(reporting: DataFrame, as_of: datetime, filters: Filters = None,
+                        limit: int | None = 100_000) -> DataFrame:
     """Distinct facilities expected to report per district, period and program."""
     dims = ["zone_name", "period_name", "program_name"]
     agg = metric_query(_scope(reporting, filters), dims, {"facility_count": F.count_distinct("facility_id")})
-    return ranked(agg, "facility_count", dims, 100_000)
+    return ranked(agg, "facility_count", dims, limit)
 
 
-def indicator_summary_table(reporting: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def indicator_summary_table(reporting: DataFrame, as_of: datetime, filters: Filters = None,
+                            limit: int | None = 10_000) -> DataFrame:
     """Reporting rate by period and program, last twelve months, in long form (one row per cell)."""
     rows = _scope(reporting, filters, PERIOD_TIME, as_of, 12)
     agg = metric_query(rows, ["period_name", "program_name"], {"reporting_rate": reporting_rate()})
-    return first_rows(agg, ["period_name", "program_name"], 10_000)
+    return first_rows(agg, ["period_name", "program_name"], limit)
 
 
-def national_reporting_rate_trend(reporting: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def national_reporting_rate_trend(reporting: DataFrame, as_of: datetime, filters: Filters = None,
+                                  limit: int | None = 10_000) -> DataFrame:
     """Monthly national reporting rate over the last twelve months."""
     rows = _scope(reporting, filters, PERIOD_TIME, as_of, 12)
     agg = metric_query(rows, [], {"reporting_rate": reporting_rate()}, month_of_column=PERIOD_TIME)
-    return first_rows(agg, ["month"], 10_000)
+    return first_rows(agg, ["month"], limit)
 
 
-def reporting_rate_by_program(reporting: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def reporting_rate_by_program(reporting: DataFrame, as_of: datetime, filters: Filters = None,
+                              limit: int | None = 10_000) -> DataFrame:
     """Reported versus missed obligations per program, last twelve months, with shares per program."""
     dims = ["program_name", "reporting_status"]
     rows = _scope(reporting, filters, PERIOD_TIME, as_of, 12)
     agg = contribution(metric_query(rows, dims, {"obligation_count": row_count()}), "obligation_count",
                        within=["program_name"])
-    return first_rows(agg, dims, 10_000)
+    return first_rows(agg, dims, limit)
 
 
-def reporting_rate_pie(reporting: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def reporting_rate_pie(reporting: DataFrame, as_of: datetime, filters: Filters = None,
+                       limit: int | None = 1_000) -> DataFrame:
     """Obligations by reporting status with shares."""
     agg = contribution(metric_query(_scope(reporting, filters), ["reporting_status"],
                                     {"facility_count": F.count("facility_id")}), "facility_count")
-    return ranked(agg, "facility_count", ["reporting_status"], 1_000)
+    return ranked(agg, "facility_count", ["reporting_status"], limit)
 
 
 def reporting_rate_by_district_period(reporting: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
@@ -438,30 +470,33 @@ def reporting_rate_by_district_period(reporting: DataFrame, as_of: datetime, fil
         "reported": F.count_if(F.col("reporting_status") == "Reported").cast("bigint"),
         "reporting_rate": reporting_rate(),
     })
-    return first_rows(agg, dims, 50_000)
+    return first_rows(agg, dims, None)
 
 
-def reporting_rate_trend(reporting: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def reporting_rate_trend(reporting: DataFrame, as_of: datetime, filters: Filters = None,
+                         limit: int | None = 10_000) -> DataFrame:
     """Monthly reporting rate by program."""
     agg = metric_query(_scope(reporting, filters), ["program_name"], {"reporting_rate": reporting_rate()},
                        month_of_column=PERIOD_TIME)
-    return first_rows(agg, ["month", "program_name"], 10_000)
+    return first_rows(agg, ["month", "program_name"], limit)
 
 
-def reporting_timeliness_by_week(reporting: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def reporting_timeliness_by_week(reporting: DataFrame, as_of: datetime, filters: Filters = None,
+                                 limit: int | None = 10_000) -> DataFrame:
     """Reported obligations by month and week of submission."""
     rows = _scope(reporting, filters).where(F.col("reporting_status") == "Reported")
     agg = metric_query(rows, ["submitted_week_of_month"], {"facility_count": F.count("facility_id")},
                        month_of_column=PERIOD_TIME)
-    return first_rows(agg, ["month", "submitted_week_of_month"], 10_000)
+    return first_rows(agg, ["month", "submitted_week_of_month"], limit)
 
 
-def timeliness_of_reports(reporting: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def timeliness_of_reports(reporting: DataFrame, as_of: datetime, filters: Filters = None,
+                          limit: int | None = 10_000) -> DataFrame:
     """Reported obligations by timeliness over the last twelve months, with shares."""
     rows = _scope(reporting, filters, PERIOD_TIME, as_of, 12).where(F.col("reporting_status") == "Reported")
     agg = contribution(metric_query(rows, ["report_timeliness"], {"facility_count": F.count("facility_id")}),
                        "facility_count")
-    return ranked(agg, "facility_count", ["report_timeliness"], 10_000)
+    return ranked(agg, "facility_count", ["report_timeliness"], limit)
 
 
 def reporting_metrics_by_year_region(reporting: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
@@ -475,11 +510,12 @@ def reporting_metrics_by_year_region(reporting: DataFrame, as_of: datetime, filt
     ).select("period_year", "parent_zone_name", "count", "reported_count", "missed_count", "reporting_rate")
 
 
-def non_reporting_facilities(non_reporting: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def non_reporting_facilities(non_reporting: DataFrame, as_of: datetime, filters: Filters = None,
+                             limit: int | None = 50_000) -> DataFrame:
     """Missed reports by facility, program, period and district."""
     dims = ["facility_name", "program_name", "period_name", "zone_name"]
     agg = metric_query(_scope(non_reporting, filters), dims, {"missed_count": F.count("reporting_status")})
-    return ranked(agg, "missed_count", dims, 50_000)
+    return ranked(agg, "missed_count", dims, limit)
 
 
 # ---------------------------------------------------------------- requisitions and facilities
@@ -516,54 +552,61 @@ def requisition_status_durations(summary: DataFrame, status_changes: DataFrame,
     return agg.select("program_name", "month", "requisitions", "avg_days", "max_days")
 
 
-def facility_list(directory: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def facility_list(directory: DataFrame, as_of: datetime, filters: Filters = None,
+                  limit: int | None = 10_000) -> DataFrame:
     """Facility listing sorted by name; one row per facility."""
     cols = ["facility_code", "facility_name", "facility_type_name", "geographic_zone_name", "parent_zone_name"]
     rows = _scope(directory, filters).select(*cols)
     order = ["facility_name", "facility_code", "facility_type_name", "geographic_zone_name", "parent_zone_name"]
-    return first_rows(rows, order, 10_000)
+    return first_rows(rows, order, limit)
 
 
-def requisitions_by_facility(summary: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def requisitions_by_facility(summary: DataFrame, as_of: datetime, filters: Filters = None,
+                             limit: int | None = 100) -> DataFrame:
     """Requisitions by facility, program and status."""
     dims = ["facility_name", "program_name", "status"]
     agg = metric_query(_scope(summary, filters), dims, {"requisition_count": F.count("requisition_id")})
-    return ranked(agg, "requisition_count", dims, 100)
+    return ranked(agg, "requisition_count", dims, limit)
 
 
-def requisitions_by_status(summary: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def requisitions_by_status(summary: DataFrame, as_of: datetime, filters: Filters = None,
+                           limit: int | None = 100) -> DataFrame:
     """Requisitions by status with shares."""
     agg = contribution(metric_query(_scope(summary, filters), ["status"],
                                     {"requisition_count": F.count("requisition_id")}), "requisition_count")
-    return ranked(agg, "requisition_count", ["status"], 100)
+    return ranked(agg, "requisition_count", ["status"], limit)
 
 
-def requisitions_by_region(by_region: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def requisitions_by_region(by_region: DataFrame, as_of: datetime, filters: Filters = None,
+                           limit: int | None = 100) -> DataFrame:
     """Requisitions by region and status."""
     dims = ["region", "status"]
     agg = metric_query(_scope(by_region, filters), dims,
                        {"total_requisitions": F.sum("requisition_count").cast("bigint")})
-    return ranked(agg, "total_requisitions", dims, 100)
+    return ranked(agg, "total_requisitions", dims, limit)
 
 
 # ---------------------------------------------------------------- tracer products
 
 
-def tracer_district_stockout_treemap(tracer: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def tracer_district_stockout_treemap(tracer: DataFrame, as_of: datetime, filters: Filters = None,
+                                     limit: int | None = 1_000) -> DataFrame:
     """Tracer-product stockout rate by district, last month."""
     rows = _scope(tracer, filters, PERIOD_TIME, as_of, 1)
     agg = metric_query(rows, ["zone_name"], {"stockout_rate": F.avg("combined_stockout").cast("double")})
-    return first_rows(agg, ["zone_name"], 1_000)
+    return first_rows(agg, ["zone_name"], limit)
 
 
-def tracer_product_stockout_12mo(tracer: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def tracer_product_stockout_12mo(tracer: DataFrame, as_of: datetime, filters: Filters = None,
+                                 limit: int | None = 10_000) -> DataFrame:
     """Tracer lines with zero stock on hand by product over twelve months."""
     rows = _scope(tracer, filters, PERIOD_TIME, as_of, 12)
     agg = metric_query(rows, ["product_name"], {"stockout_line_count": F.count_if(F.col("stock_on_hand") == 0)})
-    return ranked(agg, "stockout_line_count", ["product_name"], 10_000)
+    return ranked(agg, "stockout_line_count", ["product_name"], limit)
 
 
-def tracer_program_inventory_snapshot(tracer: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def tracer_program_inventory_snapshot(tracer: DataFrame, as_of: datetime, filters: Filters = None,
+                                      limit: int | None = 10_000) -> DataFrame:
     """Share of facilities with understocked, adequate and overstocked tracer lines per program, last month."""
     rows = _scope(tracer, filters, PERIOD_TIME, as_of, 1)
     agg = metric_query(rows, ["program_name"], {
@@ -571,54 +614,60 @@ def tracer_program_inventory_snapshot(tracer: DataFrame, as_of: datetime, filter
         "pct_facilities_adequately_stocked": facility_share("Adequately stocked"),
         "pct_facilities_overstocked": facility_share("Overstocked"),
     })
-    return first_rows(agg, ["program_name"], 10_000)
+    return first_rows(agg, ["program_name"], limit)
 
 
-def tracer_program_stockout_trend(tracer: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def tracer_program_stockout_trend(tracer: DataFrame, as_of: datetime, filters: Filters = None,
+                                  limit: int | None = 10_000) -> DataFrame:
     """Monthly tracer stockout rate per program over thirteen months."""
     rows = _scope(tracer, filters, PERIOD_TIME, as_of, 13)
     agg = metric_query(rows, ["program_name"], {"stockout_rate": F.avg("combined_stockout").cast("double")},
                        month_of_column=PERIOD_TIME)
-    return first_rows(agg, ["month", "program_name"], 10_000)
+    return first_rows(agg, ["month", "program_name"], limit)
 
 
-def tracer_programmatic_stockout_pivot(tracer: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def tracer_programmatic_stockout_pivot(tracer: DataFrame, as_of: datetime, filters: Filters = None,
+                                       limit: int | None = 10_000) -> DataFrame:
     """Tracer stockout rate by period and program, lines with average consumption only (long form)."""
     rows = _scope(tracer, filters, PERIOD_TIME, as_of, 12).where(
         F.col("average_consumption").isNotNull() & (F.col("average_consumption") != 0)
     )
     agg = metric_query(rows, ["period_name", "program_name"],
                        {"stockout_rate": F.avg("combined_stockout").cast("double")})
-    return first_rows(agg, ["period_name", "program_name"], 10_000)
+    return first_rows(agg, ["period_name", "program_name"], limit)
 
 
-def tracer_stock_levels_by_program(tracer: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def tracer_stock_levels_by_program(tracer: DataFrame, as_of: datetime, filters: Filters = None,
+                                   limit: int | None = 10_000) -> DataFrame:
     """Distinct facilities per month and stock status for tracer products."""
     rows = _scope(tracer, filters).where(F.col("stock_status").isNotNull())
     agg = metric_query(rows, ["stock_status"], {"facility_count": F.count_distinct("facility_id")},
                        month_of_column=PERIOD_TIME)
-    return first_rows(agg, ["month", "stock_status"], 10_000)
+    return first_rows(agg, ["month", "stock_status"], limit)
 
 
-def _tracer_monthly_rate(tracer: DataFrame, dim: str, filters: Filters) -> DataFrame:
+def _tracer_monthly_rate(tracer: DataFrame, dim: str, filters: Filters, limit: int | None) -> DataFrame:
     agg = metric_query(_scope(tracer, filters), [dim], {"stockout_rate": F.avg("combined_stockout").cast("double")},
                        month_of_column=PERIOD_TIME)
-    return ranked(agg, "stockout_rate", ["month", dim], 1_000)
+    return ranked(agg, "stockout_rate", ["month", dim], limit)
 
 
-def tracer_stockout_by_district(tracer: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def tracer_stockout_by_district(tracer: DataFrame, as_of: datetime, filters: Filters = None,
+                                limit: int | None = 1_000) -> DataFrame:
     """Monthly tracer stockout rate by district."""
-    return _tracer_monthly_rate(tracer, "zone_name", filters)
+    return _tracer_monthly_rate(tracer, "zone_name", filters, limit)
 
 
-def tracer_stockout_by_product(tracer: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def tracer_stockout_by_product(tracer: DataFrame, as_of: datetime, filters: Filters = None,
+                               limit: int | None = 1_000) -> DataFrame:
     """Monthly tracer stockout rate by product."""
-    return _tracer_monthly_rate(tracer, "product_name", filters)
+    return _tracer_monthly_rate(tracer, "product_name", filters, limit)
 
 
-def tracer_stockout_by_program(tracer: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
+def tracer_stockout_by_program(tracer: DataFrame, as_of: datetime, filters: Filters = None,
+                               limit: int | None = 1_000) -> DataFrame:
     """Monthly tracer stockout rate by health programme."""
-    return _tracer_monthly_rate(tracer, "health_program", filters)
+    return _tracer_monthly_rate(tracer, "health_program", filters, limit)
 
 
 def tracer_metrics_by_health_program(tracer: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:

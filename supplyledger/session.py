@@ -33,21 +33,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread_small_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread an input read as fewer splits than the session has cores.
-
-    A small log stored as one Parquet row group is read by a single task,
-    which would then parse every JSON image alone. Such an input is
-    redistributed round-robin over the cores before any parsing. Inputs
-    that already have enough splits (every large table) are returned as
-    they are, so large inputs are never shuffled by this step.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 # Work folders handed out by shared_work_dir in this process.
 _CREATED_WORK_DIRS: set[str] = set()
 

@@ -48,6 +48,11 @@ def non_blank_lines(lines: DataFrame) -> DataFrame:
     return trimmed.where(F.col("line") != "")
 
 
+MANIFEST_SCHEMA = (
+    "table_name string, rows bigint, ts_ms bigint, export_id string, lsn string, lsn_numeric bigint, ndjson string"
+)
+
+
 def line_count_mismatches(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """Exported tables whose non-blank line count differs from the manifest."""
     counted = non_blank_lines(lines).groupBy("export_id", "table_name").agg(F.count(F.lit(1)).alias("lines"))
@@ -97,6 +102,20 @@ def import_snapshot(lines: DataFrame, manifest: DataFrame, ingested_at: datetime
     return snapshot_events(lines, manifest, ingested_at)
 
 
+def log_position(lsn: str) -> int:
+    """A log position written as two hexadecimal halves (``X/Y``) as one number."""
+    high, low = lsn.split("/")
+    return int(high, 16) << 32 | int(low, 16)
+
+
+def read_export(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Lines and manifest of a folder that :func:`export_snapshot` wrote, as :func:`import_snapshot` takes them."""
+    manifest = spark.read.schema(MANIFEST_SCHEMA).json(f"{path}/manifest")
+    lines = spark.read.schema("value string, table_name string").text(f"{path}/ndjson")
+    exports = manifest.select("export_id", "table_name")
+    return lines.withColumnRenamed("value", "line").join(exports, "table_name"), manifest
+
+
 def export_snapshot(
     source_rows: DataFrame,
     path: str,
@@ -119,7 +138,9 @@ def export_snapshot(
         "table_name",
         "rows",
         F.lit(ts_ms).cast("bigint").alias("ts_ms"),
+        F.lit(f"{ts_ms}").alias("export_id"),
         F.lit(lsn).alias("lsn"),
+        F.lit(log_position(lsn)).cast("bigint").alias("lsn_numeric"),
         F.concat(F.lit(f"{path}/ndjson/table_name="), F.col("table_name")).alias("ndjson"),
     )
     manifest.coalesce(1).write.mode("errorifexists").json(f"{path}/manifest")

@@ -48,6 +48,19 @@ def message_files(
     return reader.parquet(folder)
 
 
+def message_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the messages stored at ``path``, one Parquet file or a folder of them.
+
+    A file stream watches folders, so a single file is read as the only
+    match in the folder that holds it.
+    """
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(jvm_path).isDirectory():
+        return message_files(spark, path, None, max_files_per_trigger)
+    return message_files(spark, jvm_path.getParent().toString(), jvm_path.getName(), max_files_per_trigger)
+
+
 def kafka_messages(spark: SparkSession, bootstrap_servers: str, topics: Sequence[str],
                    starting_offsets: str = "earliest") -> DataFrame:
     """A stream of messages from a Kafka subscription, in the message-file columns.

@@ -303,6 +303,7 @@ def test_missed_report_streaks_match_a_direct_count(spark):
              ("f1", "EM", None, "Did not report")]
     reporting = spark.createDataFrame(rows, "facility_id string, program_code string, period_start_date date, "
                                             "reporting_status string")
+    reporting = reporting.withColumn("period_end_date", F.last_day("period_start_date"))
     got = {(r["facility_id"], r["program_code"]): (r["periods_obligated"], r["periods_missed"],
                                                    r["longest_missed_streak"])
            for r in missed_report_streaks(reporting, datetime(2026, 7, 1, tzinfo=timezone.utc)).collect()}

@@ -79,16 +79,8 @@ def test_export_then_import_rebuilds_the_same_state(spark, scratch_dir):
     facilities = source.where(F.col("source_table") == "referencedata.facilities")
     manifest = SN.export_snapshot(facilities, scratch_dir, 1782864000000, "0/10")
     assert manifest.collect()[0]["rows"] == facilities.count()
-    lines = (
-        spark.read.text(os.path.join(scratch_dir, "ndjson"))
-        .withColumn("table_name", F.lit("referencedata.facilities"))
-        .withColumn("export_id", F.lit("e1"))
-        .withColumnRenamed("value", "line")
-        .withColumn("line_no", F.monotonically_increasing_id())
-    )
-    blank = spark.createDataFrame([("e1", "referencedata.facilities", 0, "  \r")], "export_id string, table_name string, line_no long, line string")
-    exported = spark.read.json(os.path.join(scratch_dir, "manifest")).withColumn("export_id", F.lit("e1")) \
-        .withColumn("lsn_numeric", F.lit(10).cast("long"))
+    lines, exported = SN.read_export(spark, scratch_dir)
+    blank = lines.limit(1).withColumn("line", F.lit("  \r"))
     events = SN.import_snapshot(lines.unionByName(blank), exported)
     state = build_staging(events, STAGING_SPECS["stg_facilities"])
     assert sorted(r["id"] for r in state.collect()) == sorted(r["pk"] for r in facilities.collect())
