@@ -60,6 +60,13 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
+def labels_of(tokenizer_json: str) -> dict[int, bytes]:
+    """The bytes that each token id stands for, special tokens included."""
+    spec, letters = json.loads(tokenizer_json), byte_letters()
+    labels = {i: bytes(letters[c] for c in token) for token, i in spec["model"]["vocab"].items()}
+    return labels | {t["id"]: t["content"].encode() for t in spec["added_tokens"]}
+
+
 def newer_characters(tokenizer_json: str) -> frozenset[str]:
     """Letters and digits that ``regex`` knows and the tokenizer's own Unicode tables don't."""
     from tokenizers import Tokenizer

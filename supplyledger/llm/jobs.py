@@ -17,6 +17,7 @@ from supplyledger.llm.near_vectors import near_vectors
 from supplyledger.llm.repeated_passages import remove_repeats
 from supplyledger.llm.retrieval_packing import pack_documents
 from supplyledger.llm.secret_scan import scan_secrets
+from supplyledger.llm.section_tokens import section_tokens
 from supplyledger.llm.shingle_join import near_documents
 from supplyledger.llm.top_products import top_products, whole_weights
 from supplyledger.llm.toxicity import fit_toxicity, labelled_examples, score_toxicity
@@ -119,3 +120,10 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """Remove from every document what lies in a 400-byte string that also starts elsewhere."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every line of every document, counted in the encoding of the whole document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    lines = section_tokens(docs, tokenizer_file()).select("doc_id", F.explode("tokens").alias("line"))
+    return lines.select("doc_id", F.col("line.section").cast("long").alias("line"), "line.start", "line.end", "line.n_tokens")
