@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from supplyledger.operators.checks import key_checksum, reconcile
-from supplyledger.operators.current_state import LOG_COLUMNS, upsert_by_key, with_event_keys
+from supplyledger.operators.current_state import LOG_COLUMNS, is_delete, latest_events, upsert_by_key, with_event_keys
 from supplyledger.plans import marts as M
 from supplyledger.plans.context import MART_NAMES, ReportingContext
 from supplyledger.plans.monitoring import freshness
@@ -32,11 +32,11 @@ from supplyledger.plans.quality import table_checks
 from supplyledger.plans.staging import (
     STAGING_SPECS,
     StagingSpec,
-    apply_staging_delta,
     build_staging,
     captured_topics,
     topic_events,
     touched_keys,
+    typed_rows,
 )
 from supplyledger.session import as_utc
 
@@ -110,31 +110,56 @@ def ingested_between(change_log: DataFrame, start: datetime, end: datetime) -> D
 # ---------------------------------------------------------------- incremental staging
 
 
+# Messages may land this long after later ones; each run looks at them again.
+LATE_LANDING = timedelta(days=1)
+
+
 class IncrementalStaging(VersionedTable):
-    """Exact incremental maintenance of one staging table."""
+    """Exact incremental maintenance of one staging table.
+
+    Beside the typed table it stores every key's winning event, deletes
+    included. The winner of old and new events together is the winner of the
+    stored winner and the new events, so a run reads and parses only what was
+    ingested since the last one, and seeing an event twice changes nothing.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, spec: StagingSpec) -> None:
+    def __init__(self, spark: SparkSession, root: str, spec: StagingSpec, late_by: timedelta = LATE_LANDING) -> None:
         super().__init__(spark, root)
         self.spec = spec
+        self.late_by = late_by
+        self.winners = VersionedTable(spark, f"{self.root}/winners")
 
     def run(self, change_log: DataFrame, ingest_bound: datetime | None = None) -> DataFrame:
         """Bring the table up to ``ingest_bound`` (default: everything in the log).
 
         The first run is a full build; later runs upsert the keys touched by
-        rows ingested since the previous bound. A run with no new rows writes
-        nothing and returns the stored table unchanged.
+        rows ingested since the previous bound, or up to ``late_by`` before it.
+        A run with no new rows writes nothing and returns the stored table.
         """
         bound = as_utc(ingest_bound) if ingest_bound is not None else ingest_upper_bound(change_log)
-        last = self.last_run()
-        history = ingested_before(change_log, bound)
+        keys, last = list(self.spec.keys), self.last_run()
         if last is None:
-            return self.write(build_staging(history, self.spec), bound)
+            events = self._events(ingested_before(change_log, bound))
+            winners = self.winners.write(latest_events(events, keys, self.spec.version_field), bound)
+            return self.write(self._typed(winners), bound)
         previous = run_bound(last)
-        delta = ingested_between(change_log, previous, bound)
         current = self.spark.read.parquet(last["path"])
-        if bound <= previous or topic_events(delta, self.spec).isEmpty():
+        if bound <= previous or topic_events(ingested_between(change_log, previous, bound), self.spec).isEmpty():
             return current
-        return self.write(apply_staging_delta(current, history, delta, self.spec), bound)
+        delta = self._events(ingested_between(change_log, previous - self.late_by, bound))
+        touched = delta.select(*keys).distinct()
+        before = self.winners.current()
+        rivals = before.join(touched, keys, "left_semi").unionByName(delta)
+        fresh = latest_events(rivals, keys, self.spec.version_field)
+        winners = self.winners.write(upsert_by_key(before, fresh, touched, keys), bound)
+        live = self._typed(winners.join(touched, keys, "left_semi"))
+        return self.write(upsert_by_key(current, live, touched, keys), bound)
+
+    def _events(self, rows: DataFrame) -> DataFrame:
+        return with_event_keys(topic_events(rows, self.spec), self.spec.key_fields)
+
+    def _typed(self, winners: DataFrame) -> DataFrame:
+        return typed_rows(winners.where(~is_delete()), self.spec)
 
 
 # ---------------------------------------------------------------- incremental stock-status mart
@@ -187,7 +212,7 @@ class IncrementalStockStatus(VersionedTable):
         windowed = M.windowed_requisitions(stg, self.as_of)
         if last is None:
             return self.write(M.stock_status_rows(line_items, windowed, stg), bound)
-        delta = ingested_between(change_log, previous, bound)
+        delta = ingested_between(change_log, previous - LATE_LANDING, bound)
         li_spec = STAGING_SPECS["stg_requisition_line_items"]
         req_spec = STAGING_SPECS["stg_requisitions"]
         touched_lines = touched_keys(topic_events(delta, li_spec), li_spec.key_fields).select(

@@ -12,7 +12,14 @@ from supplyledger.operators.checks import reconcile
 from supplyledger.operators.current_state import LOG_COLUMNS
 from supplyledger.plans import maintenance as MT
 from supplyledger.plans import monitoring as MON
-from supplyledger.plans.staging import STAGING_SPECS, build_staging, captured_topics, stage_all
+from supplyledger.plans.staging import (
+    STAGING_SPECS,
+    apply_staging_delta,
+    build_staging,
+    captured_topics,
+    stage_all,
+    watermark_delta,
+)
 from supplyledger.sources import landing as L
 from supplyledger.sources import snapshots as SN
 from supplyledger.sources.retention import expire_change_log
@@ -137,6 +144,30 @@ def test_exact_incremental_equals_full_rebuild_and_rerun_changes_nothing(spark,
     assert table.last_run()["version"] == versions
 
 
+def test_a_message_that_lands_late_is_picked_up(spark, scratch_dir):
+    spec = STAGING_SPECS["stg_facilities"]
+    at = [datetime(2026, 6, 1, h, tzinfo=timezone.utc) for h in (1, 2, 3)]
+    first = [event(FACILITIES, "c", 1, {"id": uid(1), "code": "A"}, ingested=at[0]),
+             event(FACILITIES, "c", 1, {"id": uid(2)}, ingested=at[1])]
+    later = [event(FACILITIES, "u", 5, {"id": uid(1), "code": "B"}, ingested=at[0]),
+             event(FACILITIES, "c", 1, {"id": uid(3)}, ingested=at[2])]
+    table = MT.IncrementalStaging(spark, os.path.join(scratch_dir, "f"), spec)
+    table.run(log_frame(spark, first))
+    state = table.run(log_frame(spark, first + later))
+    assert {r["id"]: r["code"] for r in state.collect()}[uid(1)] == "B"
+    assert state.count() == 3
+
+
+def test_commit_time_watermark_names_the_changed_rows(spark):
+    spec = STAGING_SPECS["stg_requisition_line_items"]
+    old = log_frame(spark, [event(LINE_ITEMS, "c", 1, {"id": uid(1)}), event(LINE_ITEMS, "c", 2, {"id": uid(2)})])
+    log = old.unionByName(log_frame(spark, [event(LINE_ITEMS, "d", 3, None, {"id": uid(1)})]))
+    target = build_staging(old, spec)
+    delta = watermark_delta(log, target, spec)
+    assert delta.count() == 1
+    assert [r["id"] for r in apply_staging_delta(target, log, delta, spec).collect()] == [uid(2)]
+
+
 def test_incremental_stock_status_matches_full_build_on_facts(spark, scratch_dir):
     from supplyledger.plans.context import ReportingContext
 
