@@ -76,9 +76,9 @@ def near_vectors(
 
     blocks = distinct.groupBy("group", "dims").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     placed = distinct.join(blocks, ["group", "dims"]).withColumn("block", F.expr("cast(pmod(xxhash64(node), blocks) as int)"))
-    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "group", "dims", "node", "rows", "vector", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")
-    )
+    met = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = met.withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
+    met = met.drop("blocks", "other")
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         first = (part["block"] == part["i"]).to_numpy()

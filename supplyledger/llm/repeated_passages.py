@@ -47,12 +47,14 @@ def anchored_runs(data: bytes, length: int) -> np.ndarray:
     least = _sliding(hashes, width, np.minimum)
     starts = np.nonzero(np.append(True, least[1:] != least[:-1]))[0]
     counts = np.diff(np.append(starts, len(least)))
-    contents = [xxhash.xxh3_64_intdigest(data[s : s + n + length - 1]) for s, n in zip(starts.tolist(), counts.tolist(), strict=True)]
+    ends = starts + counts + length - 1
+    contents = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
     edge = np.zeros(width - 1, np.uint64)
     anchors = hashes[hashes == _sliding(np.concatenate([edge, least, edge]), width, np.maximum)]
     values, times = np.unique(anchors, return_counts=True)
     again = times[np.searchsorted(values, least[starts])] > 1
-    return np.stack([least[starts], np.array(contents, np.uint64), starts.astype(np.uint64), counts.astype(np.uint64), again.astype(np.uint64)], axis=1)
+    columns = (least[starts], np.array(contents, np.uint64), starts, counts, again)
+    return np.stack([c.astype(np.uint64) for c in columns], axis=1)
 
 
 def covered(starts: np.ndarray, counts: np.ndarray, length: int) -> list[tuple[int, int]]:
@@ -149,12 +151,17 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
         first = np.append(True, found[1:] != found[:-1] + 1)[: len(found)]
         starts, counts = found[first], np.diff(np.append(np.nonzero(first)[0], len(found)))
         at = np.searchsorted(begins, starts, "right") - 1
-        return pd.DataFrame({"node": part["node"].to_numpy()[at], "start": part["start"].to_numpy()[at] + starts - begins[at], "count": counts})
+        node, offset = part["node"].to_numpy()[at], part["start"].to_numpy()[at] - begins[at]
+        return pd.DataFrame({"node": node, "start": starts + offset, "count": counts})
 
     sorted_out = excerpts.groupBy("shard").applyInPandas(sort, "node long, start long, count long")
     repeated = runs.filter(F.col("anchor").isNull()).select("node", "start", "count").unionByName(sorted_out)
-    copies = long_texts.groupBy(node.alias("node")).agg(F.count("*").alias("copies"), F.first(F.octet_length("text")).alias("size"))
-    copies = copies.filter("copies > 1").select("node", F.lit(0).cast("long").alias("start"), (F.col("size") - length + 1).cast("long").alias("count"))
+    copies = (
+        long_texts.groupBy(node.alias("node"))
+        .agg(F.count("*").alias("copies"), F.first(F.octet_length("text")).alias("size"))
+        .filter("copies > 1")
+        .select("node", F.lit(0).cast("long").alias("start"), (F.col("size") - length + 1).cast("long").alias("count"))
+    )
     marks = repeated.join(copies.select("node"), "node", "left_anti").unionByName(copies)
     return marks.groupBy("node").agg(F.collect_list(F.struct("start", "count")).alias("repeats"))
 
@@ -177,7 +184,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text", w
             out = []
             for text, repeats in rows:
                 data = text.encode("utf-8", "surrogatepass")
-                spans = covered(np.array([r["start"] for r in repeats]), np.array([r["count"] for r in repeats]), length) if repeats else []
+                starts, counts = (np.array([r[c] for r in repeats or []], np.int64) for c in ("start", "count"))
+                spans = covered(starts, counts, length)
                 if whole_characters:
                     spans = [whole(data, *span) for span in spans]
                 bounds = [0, *(x for span in spans for x in span), len(data)]

@@ -167,7 +167,15 @@ def pack_documents(
             rows = table.select(["id", "tokens"]).take(pa.array(doc)).combine_chunks()
             ids = [docs[d][b : b + n].astype("<u4").tobytes() for d, b, n in zip(doc, begin, length, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [rows["id"].combine_chunks(), pa.array(begin), pa.array(length), rows["tokens"].combine_chunks(), pa.array(sequence + first), pa.array(offset), pa.array(ids, pa.binary())],
+                [
+                    rows["id"].combine_chunks(),
+                    pa.array(begin),
+                    pa.array(length),
+                    rows["tokens"].combine_chunks(),
+                    pa.array(sequence + first),
+                    pa.array(offset),
+                    pa.array(ids, pa.binary()),
+                ],
                 names=["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
             )
 

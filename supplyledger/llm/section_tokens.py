@@ -78,7 +78,10 @@ def section_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text",
         length[list(labels)] = [len(x) for x in labels.values()]
 
         def count(text: str, sections) -> list[dict]:
-            spans = sorted(((s["section"], s["start"], s["end"]) for s in sections), key=lambda s: s[1:]) if sections is not None else line_spans(text)
+            if sections is None:
+                spans = line_spans(text)
+            else:
+                spans = sorted(((s["section"], s["start"], s["end"]) for s in sections), key=lambda s: s[1:])
             bounds = np.array([s[1:] for s in spans], np.int64).reshape(-1, 2)
             filled = np.nonzero(bounds[:, 0] < bounds[:, 1])[0]
             data = text.encode("utf-8", "surrogatepass")

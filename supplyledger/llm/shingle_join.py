@@ -114,7 +114,8 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
         counts = np.zeros(1 << FREQUENCY_BITS, np.uint32)
         for _, texts in _texts(batches, "text"):
             found = np.concatenate([shingles(t, words) for t in texts]) if texts else np.zeros(0, np.uint64)
-            counts += np.bincount((found >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64), minlength=len(counts)).astype(np.uint32)
+            cells = (found >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
+            counts += np.bincount(cells, minlength=len(counts)).astype(np.uint32)
         if counts.any():
             parts = [x.tobytes() for x in np.split(counts, SEGMENTS)]
             yield pa.RecordBatch.from_arrays([pa.array(range(SEGMENTS), pa.int32()), pa.array(parts)], names=["segment", "counts"])
@@ -168,7 +169,8 @@ def near_documents(docs: DataFrame, words: int = 5, percent: int = 75, id_col: s
                 head = np.concatenate([[len(own)], np.array(nodes, np.int64)[own], size])
                 parts.append(head.tobytes() + token[at].tobytes())
             none = pa.nulls(len(parts), pa.int64())
-            return pa.RecordBatch.from_arrays([none, none, none, pa.array(numbers, pa.int32()), pa.array(parts, pa.binary())], schema=schema)
+            columns = [none, none, none, pa.array(numbers, pa.int32()), pa.array(parts, pa.binary())]
+            return pa.RecordBatch.from_arrays(columns, schema=schema)
 
         for part, texts in _texts(batches, "text"):
             ids, sizes = [], []
@@ -185,7 +187,13 @@ def near_documents(docs: DataFrame, words: int = 5, percent: int = 75, id_col: s
                     held += len(prefix)
             none = len(texts)
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.nulls(none, pa.int32()), pa.nulls(none, pa.binary())],
+                [
+                    part.column("id"),
+                    pa.array(ids, pa.int64()),
+                    pa.array(sizes, pa.int64()),
+                    pa.nulls(none, pa.int32()),
+                    pa.nulls(none, pa.binary()),
+                ],
                 schema=schema,
             )
             if held >= POSTINGS:
@@ -262,7 +270,7 @@ def near_documents(docs: DataFrame, words: int = 5, percent: int = 75, id_col: s
     ).filter("found is not null")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     rows = rows.withColumn("block", F.expr("cast(pmod(xxhash64(node), blocks) as int)")).withColumn("other", other)
-    rows = rows.select("cell", "node", "needed", "found", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+    rows = rows.withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other")).drop("other")
 
     def verify(part: pd.DataFrame) -> pd.DataFrame:
         part = part.drop_duplicates("node")

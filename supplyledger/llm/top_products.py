@@ -56,10 +56,16 @@ def top_products(rows: DataFrame, is_query: Column, k: int, id_col: str = "vec_i
 
     number = F.monotonically_increasing_id()
     candidates = rows.select(
-        F.col(id_col).alias("id"), F.col(weights_col).alias("weights"), (number % blocks).alias("block"), every(query_blocks).alias("ask")
+        F.col(id_col).alias("id"),
+        F.col(weights_col).alias("weights"),
+        (number % blocks).alias("block"),
+        every(query_blocks).alias("ask"),
     )
     asked = queries.select(
-        F.col(id_col).alias("id"), F.col(weights_col).alias("weights"), (F.expr(f"pmod(xxhash64(`{id_col}`), {query_blocks})")).alias("ask"), every(blocks).alias("block")
+        F.col(id_col).alias("id"),
+        F.col(weights_col).alias("weights"),
+        F.pmod(F.xxhash64(id_col), F.lit(query_blocks)).alias("ask"),
+        every(blocks).alias("block"),
     )
 
     def search(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
