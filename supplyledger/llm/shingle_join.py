@@ -36,7 +36,7 @@ MATCH_SHARE = 8
 VERIFY_COST = 20.0
 BLOCK_ROWS = 512
 # Prefix shingles whose postings are put together in one task.
-POSTINGS = 1 << 19
+POSTINGS = 1 << 21
 
 
 def shingles(text: str, words: int) -> np.ndarray:
@@ -145,7 +145,7 @@ def near_documents(docs: DataFrame, words: int = 5, percent: int = 75, id_col: s
     docs = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
     spark = docs.sparkSession
     counts = shingle_counts(docs, words)
-    buckets = max(1, int(counts.sum(dtype=np.int64)) // 2 // POSTINGS)
+    buckets = max(1, int(counts.sum(dtype=np.int64)) * (100 - percent) // 100 // POSTINGS)
     shared = spark.sparkContext.broadcast(counts)
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
