@@ -25,6 +25,10 @@ from supplyledger.llm.suffix_array import repeated_starts
 
 # Bytes of text that one task sorts at once, and runs whose anchors are compared in one task.
 SHARD_BYTES, BUCKET_RUNS = 1 << 20, 1 << 19
+# Runs that a task compares with each other before it sends them on.
+COMBINED_RUNS = 1 << 18
+# Marks of a run: its content is known to be repeated; it need not be compared any more.
+REPEATED, DONE = 2, 4
 # Up to this many texts' results are sent to every task; more are joined by shuffling.
 BROADCAST_ROWS = 300_000
 
@@ -57,6 +61,11 @@ def anchored_runs(data: bytes, length: int) -> np.ndarray:
     return np.stack([c.astype(np.uint64) for c in columns], axis=1)
 
 
+def _changes(rows: np.ndarray) -> np.ndarray:
+    """Whether each row differs from the one before it."""
+    return np.append(True, (rows[1:] != rows[:-1]).any(1))[: len(rows)]
+
+
 def covered(starts: np.ndarray, counts: np.ndarray, length: int) -> list[tuple[int, int]]:
     """Maximal stretches of bytes that the windows cover."""
     out: list[list[int]] = []
@@ -87,40 +96,64 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     buckets = max(1, sizes // (length // 6) // BUCKET_RUNS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Runs by bucket of their anchors, as rows of six integers."""
+        """Runs by bucket of their anchors, as rows of six integers.
+
+        A task cuts copies of a text once. Of runs with equal bytes one stands
+        for all, so that a passage of very many texts doesn't fill one bucket.
+        """
+        seen, held, size = set(), [], 0
+
+        def dealt() -> pa.RecordBatch:
+            rows = np.concatenate(held)
+            rows = rows[np.lexsort((rows[:, 2], rows[:, 1]))]
+            first = _changes(rows[:, 1:3])
+            content = np.cumsum(first) - 1
+            repeated = np.bincount(content)[content] > 1
+            rows[repeated & first, 5] |= REPEATED
+            rows[repeated & ~first, 5] |= DONE
+            key = np.where(rows[:, 5] & DONE, rows[:, 0], rows[:, 1])
+            bucket = (mixed(key.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            numbers, starts = np.unique(bucket[order], return_index=True)
+            parts = [x.tobytes() for x in np.split(rows[order], starts[1:])]
+            return pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(parts, pa.binary())], names=["bucket", "runs"])
+
         for batch in batches:
             for first in range(0, batch.num_rows, 1000):
-                part, rows = batch.slice(first, 1000), []
+                part = batch.slice(first, 1000)
                 for node, text in zip(part.column("node").to_pylist(), part.column("text").to_pylist(), strict=True):
+                    if node in seen:
+                        continue
+                    seen.add(node)
                     runs = anchored_runs(text.encode("utf-8", "surrogatepass"), length).view(np.int64)
-                    rows.append(np.column_stack([np.full(len(runs), node), runs]))
-                if rows:
-                    rows = np.concatenate(rows)
-                    bucket = (mixed(rows[:, 1].view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-                    order = np.argsort(bucket, kind="stable")
-                    numbers, starts = np.unique(bucket[order], return_index=True)
-                    parts = [x.tobytes() for x in np.split(rows[order], starts[1:])]
-                    yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(parts, pa.binary())], names=["bucket", "runs"])
+                    held.append(np.column_stack([np.full(len(runs), node), runs]))
+                    size += len(runs)
+                    if size >= COMBINED_RUNS:
+                        yield dealt()
+                        held, size = [], 0
+        if held:
+            yield dealt()
 
     def match(part: pa.Table) -> pa.Table:
         """Runs that are repeated as a whole, and one of each content where an anchor has several."""
         rows = np.concatenate([np.frombuffer(x, np.int64).reshape(-1, 6) for x in part["runs"].to_pylist()])
-        rows = rows[np.lexsort((rows[:, 3], rows[:, 0], rows[:, 2], rows[:, 1]))]
-        rows = rows[np.append(True, (rows[1:, :4] != rows[:-1, :4]).any(1))]  # copies of a text are one
-        new_anchor = np.append(True, rows[1:, 1] != rows[:-1, 1])
-        new_content = new_anchor | np.append(True, rows[1:, 2] != rows[:-1, 2])
+        done = rows[:, 5] & DONE > 0
+        done, rows = rows[done], rows[~done]
+        rows = rows[np.lexsort((-rows[:, 5], rows[:, 3], rows[:, 0], rows[:, 2], rows[:, 1]))]
+        rows = rows[_changes(rows[:, :4])]  # copies of a text are one
+        new_anchor, new_content = _changes(rows[:, 1:2]), _changes(rows[:, 1:3])
         anchor, content = np.cumsum(new_anchor) - 1, np.cumsum(new_content) - 1
-        whole = np.bincount(content)[content] > 1
+        whole = (np.bincount(content)[content] > 1) | (np.bincount(content, rows[:, 5] & REPEATED)[content] > 0)
         contents = np.bincount(anchor[new_content])[anchor]
         unsure = np.bincount(anchor, ~whole)[anchor] > 0
-        sort = new_content & unsure & ((contents > 1) | (rows[:, 5] > 0))
-        chosen = np.concatenate([rows[whole], rows[sort]])
+        sort = new_content & unsure & ((contents > 1) | (rows[:, 5] & 1 > 0))
+        chosen = np.concatenate([done, rows[whole], rows[sort]])
         return pa.table(
             {
                 "node": chosen[:, 0],
                 "start": chosen[:, 3],
                 "count": chosen[:, 4],
-                "anchor": pa.array(chosen[:, 1], mask=np.arange(len(chosen)) < whole.sum()),
+                "anchor": pa.array(chosen[:, 1], mask=np.arange(len(chosen)) < len(done) + whole.sum()),
             }
         )
 

@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pytest
+
 from supplyledger.llm import repeated_passages as repeats
 from supplyledger.llm.suffix_array import suffix_order
 
@@ -24,8 +26,10 @@ def texts(seed):
     return [*made, made[0], made[0], None, "", "=" * 500, "xyz" * 60, "q" * 40]
 
 
-def test_removed_bytes_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("combined", [1, 60, 1 << 18])
+def test_removed_bytes_equal_brute_force(spark, monkeypatch, combined):
     length = 40
+    monkeypatch.setattr(repeats, "COMBINED_RUNS", combined)
     monkeypatch.setattr(repeats, "SHARD_BYTES", 500)
     monkeypatch.setattr(repeats, "BUCKET_RUNS", 20)
     rows = [(i, t, "mine") for i, t in enumerate(texts(3))]
