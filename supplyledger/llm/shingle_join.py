@@ -149,9 +149,12 @@ def near_documents(docs: DataFrame, words: int = 5, percent: int = 75, id_col: s
     shared = spark.sparkContext.broadcast(counts)
 
     def prepare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each document, and its prefix shingles in rows of their own, by bucket."""
+        """A row for each document, and its prefix shingles in rows of their own, by bucket.
+
+        A task posts a set once, however many copies it reads.
+        """
         counts = shared.value
-        tokens, nodes, held = [], [], 0
+        tokens, nodes, held, seen = [], [], 0, set()
         schema = pa.schema(
             [("id", pa.int64()), ("node", pa.int64()), ("size", pa.int64()), ("bucket", pa.int32()), ("postings", pa.binary())]
         )
@@ -179,7 +182,8 @@ def near_documents(docs: DataFrame, words: int = 5, percent: int = 75, id_col: s
                 node = node_of(found)
                 ids.append(node)
                 sizes.append(len(found))
-                if len(found):
+                if len(found) and node not in seen:
+                    seen.add(node)
                     found = in_order(found, counts)
                     prefix = found[: matches_needed(found, counts, percent)[1]]
                     tokens.append(prefix)
