@@ -312,6 +312,15 @@ def incremental_stock_status(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "stock_status", "_cdc_ts")
 
 
+def incremental_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The adjustments mart built up to the split and then refreshed incrementally."""
+    ctx = shared_context(spark, tables_dir)
+    mart = MT.IncrementalAdjustments(spark, shared_work_dir(spark, "adjustments"), ctx.as_of)
+    mart.run(ctx.change_log, INCREMENTAL_SPLIT)
+    return mart.run(ctx.change_log).select("adjustment_id", "adjustment_quantity", "line_item_id", "requisition_id",
+                                           "status_change_status", "status_change_date", "_cdc_ts")
+
+
 def _rebuilt(ctx, events: DataFrame, source: DataFrame, name: str) -> DataFrame:
     """Append events, rebuild a staging table from the whole log and report where it differs from the source."""
     spec = STAGING_SPECS[name]

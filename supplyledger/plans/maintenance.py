@@ -162,7 +162,18 @@ class IncrementalStaging(VersionedTable):
         return typed_rows(winners.where(~is_delete()), self.spec)
 
 
-# ---------------------------------------------------------------- incremental stock-status mart
+# ---------------------------------------------------------------- incremental marts
+
+DIMENSION_TABLES = ("stg_facilities", "stg_facility_types", "stg_geographic_zones", "stg_programs",
+                    "stg_processing_periods", "stg_processing_schedules", "stg_orderables")
+
+
+def dimension_tables(spark: SparkSession, history: DataFrame, as_of: datetime,
+                     names: Sequence[str] = DIMENSION_TABLES) -> tuple[ReportingContext, dict[str, DataFrame]]:
+    """The dimension tables, and the context that wrote them from one ranking pass over their events."""
+    events = history.where(F.col("_topic").isin([STAGING_SPECS[n].topic for n in names]))
+    ctx = ReportingContext(spark, "", as_of, change_log=events)
+    return ctx, {n: ctx.staging(n) for n in names}
 
 
 class IncrementalStockStatus(VersionedTable):
@@ -183,14 +194,6 @@ class IncrementalStockStatus(VersionedTable):
         self.requisitions = IncrementalStaging(spark, f"{root.rstrip('/')}/stg_requisitions",
                                                STAGING_SPECS["stg_requisitions"])
 
-    def _dimensions(self, history: DataFrame) -> tuple[ReportingContext, dict[str, DataFrame]]:
-        """The dimension tables, and the context that wrote them from one ranking pass over their events."""
-        names = ("stg_facilities", "stg_facility_types", "stg_geographic_zones", "stg_programs",
-                 "stg_processing_periods", "stg_processing_schedules", "stg_orderables")
-        events = history.where(F.col("_topic").isin([STAGING_SPECS[n].topic for n in names]))
-        ctx = ReportingContext(self.spark, "", self.as_of, change_log=events)
-        return ctx, {n: ctx.staging(n) for n in names}
-
     def run(self, change_log: DataFrame, ingest_bound: datetime | None = None) -> DataFrame:
         bound = as_utc(ingest_bound) if ingest_bound is not None else ingest_upper_bound(change_log)
         last = self.last_run()
@@ -200,7 +203,7 @@ class IncrementalStockStatus(VersionedTable):
         requisitions = self.requisitions.run(change_log, bound)
         if last is not None and bound <= previous:
             return self.spark.read.parquet(last["path"])
-        ctx, stg = self._dimensions(history)
+        ctx, stg = dimension_tables(self.spark, history, self.as_of)
         try:
             return self._build(change_log, bound, last, previous, line_items, requisitions, stg)
         finally:
@@ -233,6 +236,72 @@ class IncrementalStockStatus(VersionedTable):
         return self.write(upsert_by_key(current, rebuilt, affected, ["line_item_id"]), bound)
 
 
+class IncrementalAdjustments(VersionedTable):
+    """The adjustments mart maintained from what changed since its last build.
+
+    An adjustment is rebuilt when it, its line item, its requisition or a
+    status change of that requisition was touched, and removed when it is gone
+    or its line item or requisition is. As in the stock-status mart, names and
+    reasons of untouched rows may go stale until a full refresh.
+    """
+
+    FACTS = ("stg_stock_adjustments", "stg_requisition_line_items", "stg_requisitions", "stg_status_changes")
+
+    def __init__(self, spark: SparkSession, root: str, as_of: datetime) -> None:
+        super().__init__(spark, f"{root.rstrip('/')}/mart_adjustments")
+        self.as_of = as_utc(as_of)
+        self.facts = {n: IncrementalStaging(spark, f"{root.rstrip('/')}/{n}", STAGING_SPECS[n]) for n in self.FACTS}
+
+    def run(self, change_log: DataFrame, ingest_bound: datetime | None = None) -> DataFrame:
+        bound = as_utc(ingest_bound) if ingest_bound is not None else ingest_upper_bound(change_log)
+        last = self.last_run()
+        if last is not None and bound <= run_bound(last):
+            return self.spark.read.parquet(last["path"])
+        statuses_before = self.facts["stg_status_changes"].current()
+        facts = {name: table.run(change_log, bound) for name, table in self.facts.items()}
+        ctx, stg = dimension_tables(self.spark, ingested_before(change_log, bound), self.as_of,
+                                    (*DIMENSION_TABLES, "stg_stock_adjustment_reasons"))
+        stg.update(facts)
+        try:
+            if last is None:
+                return self.write(M.mart_adjustments(stg, self.as_of), bound)
+            current = self.spark.read.parquet(last["path"])
+            delta = ingested_between(change_log, run_bound(last) - LATE_LANDING, bound)
+            affected = self._affected(delta, current, facts, statuses_before)
+            stg["stg_stock_adjustments"] = facts["stg_stock_adjustments"].join(
+                affected.withColumnRenamed("adjustment_id", "id"), "id", "left_semi")
+            return self.write(upsert_by_key(current, M.mart_adjustments(stg, self.as_of), affected, ["adjustment_id"]),
+                              bound)
+        finally:
+            ctx.release()
+
+    def _affected(self, delta: DataFrame, current: DataFrame, facts: Mapping[str, DataFrame],
+                  statuses_before: DataFrame) -> DataFrame:
+        """Ids of the adjustments that the changes in ``delta`` can reach, as stored before or as they are now."""
+
+        def touched(name: str) -> DataFrame:
+            spec = STAGING_SPECS[name]
+            return touched_keys(topic_events(delta, spec), spec.key_fields).select("id")
+
+        # A deleted status change names its requisition only in the table as it was before.
+        statuses = statuses_before.select("id", "requisition_id").unionByName(
+            facts["stg_status_changes"].select("id", "requisition_id"))
+        requisitions = touched("stg_requisitions").select(F.col("id").alias("requisition_id")).unionByName(
+            statuses.join(touched("stg_status_changes"), "id", "left_semi").select("requisition_id")).distinct()
+        lines = touched("stg_requisition_line_items").unionByName(
+            facts["stg_requisition_line_items"].join(requisitions, "requisition_id", "left_semi").select("id")
+        ).select(F.col("id").alias("line_item_id")).distinct()
+        now = facts["stg_stock_adjustments"].select(
+            F.col("id").alias("adjustment_id"), F.col("requisition_line_item_id").alias("line_item_id"))
+        parts = (
+            touched("stg_stock_adjustments").select(F.col("id").alias("adjustment_id")),
+            now.join(lines, "line_item_id", "left_semi").select("adjustment_id"),
+            current.join(lines, "line_item_id", "left_semi").select("adjustment_id"),
+            current.join(requisitions, "requisition_id", "left_semi").select("adjustment_id"),
+        )
+        return reduce(DataFrame.unionByName, parts).distinct()
+
+
 # ---------------------------------------------------------------- source snapshots as events
 
 
