@@ -1,23 +1,26 @@
-"""Secrets in text: known credential formats, and strings that pass a battery of randomness tests.
+"""Secrets in text: known credential formats, and strings that look random rather than written.
 
 Formats are found by pattern. Beyond them, every long unbroken string is read in
 the narrowest encoding that holds it (hexadecimal, base 32, letters and digits,
 base 64) and tested against a uniform random source: chi-squared for the use of
 the alphabet, the number of runs above and below its middle, and the
-correlation of neighbours. Keys pass such tests and written words fail them,
-but the shorter a string, the more words pass as well. So each string is paired
-with a decoy, as many letters of the text before it, and for each encoding and
-length the tests' threshold is set where decoys that pass are at most a given
-share of the strings that pass.
+correlation of neighbours. Keys pass such tests, but so do some written words.
+So a string that passes is also tested against written text: how much likelier
+the random source makes it than words run together, whose letter pairs are
+counted over all documents. Words reach a ratio of t at most once in t strings,
+so its inverse is a p-value, and Benjamini and Hochberg's procedure over all
+long strings holds the share of words among those reported.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from supplyledger.llm.batches import stored, with_text_results
@@ -48,6 +51,14 @@ ENCODINGS = {
 SCORE_STEPS = 80
 # A truly random string scores more than this once in a hundred times.
 HIGHEST_SCORE = 8
+# Evidence against written text is minus the binary logarithm of its p-value, in whole bits up to this many.
+MOST_BITS = 1000
+# So many of a letter's followers, and this share of the counted ones, are taken to go by the letter frequencies
+# alone: names and words of rare languages have pairs that the other texts lack.
+PRIOR_PAIRS, PRIOR_SHARE = 8, 0.1
+_NO_LETTER = 26
+_LETTERS = np.full(256, _NO_LETTER, np.uint8)
+_LETTERS[np.frombuffer(_LOWER.encode(), np.uint8)] = _LETTERS[np.frombuffer(_UPPER.encode(), np.uint8)] = np.arange(26)
 
 
 def _normal_tail(z: float) -> float:
@@ -99,41 +110,102 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def random_candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, str, int, int]]:
-    """Start, end, encoding with length band, score and decoy's score of each long string that no known secret meets."""
+def _letters(text: str) -> np.ndarray:
+    """The text's letters from a to z as numbers, without case and whatever stands between them."""
+    letters = _LETTERS[np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)]
+    return letters[letters != _NO_LETTER].astype(np.int64)
+
+
+def letter_pairs(text: str) -> np.ndarray:
+    """How often each letter follows each other one in words; long unbroken strings don't count, as they may be keys."""
+    letters = _letters(CANDIDATE.sub(" ", text))
+    return np.bincount(letters[:-1] * 26 + letters[1:], minlength=26 * 26)
+
+
+def pair_bits(pairs: np.ndarray) -> np.ndarray:
+    """Bits of each letter after each other one, and in the last row of a first letter."""
+    pairs = pairs.reshape(26, 26)
+    single = (pairs.sum(0) + 1) / (pairs.sum() + 26)
+    counted = pairs.sum(1, keepdims=True)
+    prior = PRIOR_PAIRS + PRIOR_SHARE * counted
+    after = (pairs + prior * single) / (counted + prior)
+    return -np.log2(np.vstack([after, single]))
+
+
+def bits_against_words(text: str, size: int, bits: np.ndarray) -> int:
+    """Minus the binary logarithm of the p-value that ``text`` is written, against a random source of ``size`` characters.
+
+    Written text may mix cases, digits and signs in any shares; its letters
+    follow each other as in words.
+    """
+    letters = _letters(text)
+    digits, upper = sum(c.isdigit() for c in text), sum(c.isupper() for c in text)
+    kinds = (digits, upper, len(letters) - upper, len(text) - digits - len(letters))
+    mixture = math.lgamma(len(text) + 4) - math.lgamma(4) - sum(math.lgamma(n + 1) for n in kinds)
+    written = mixture / math.log(2) + digits * math.log2(10) + kinds[3] * 2
+    written += float(bits[np.append(_NO_LETTER, letters[:-1]), letters].sum()) if len(letters) else 0
+    # The encoding was chosen to fit the string, which costs a factor of their number.
+    return max(0, min(MOST_BITS, int(written - len(text) * math.log2(size) - math.log2(len(ENCODINGS)))))
+
+
+def random_candidates(text: str, known: list[tuple[int, int, int]], bits: np.ndarray) -> list[tuple[int, int, int]]:
+    """Start, end and bits against written text of each long string that no known secret meets; 0 if it isn't random."""
     found = []
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
         if any(a < end and start < b for a, _, b in known):
             continue
-        name = next((k for k, v in ENCODINGS.items() if set(m[0]) <= set(v)), None)
-        if name is None:
-            continue
-        before = re.sub(r"[\W_]+", "", text[max(0, start - 4 * len(m[0])) : start])[-len(m[0]) :]
-        alphabet = ENCODINGS[name]
-        decoy = _score(before, alphabet) if len(before) == len(m[0]) else SCORE_STEPS
-        found.append((start, end, f"{name} {int(2 * math.log2(end - start))}", _score(m[0], alphabet), decoy))
+        alphabet = next((v for v in ENCODINGS.values() if set(m[0]) <= set(v)), None)
+        against = 0 if alphabet is None else bits_against_words(m[0], len(alphabet), bits)
+        found.append((start, end, against if against and _score(m[0], alphabet) <= HIGHEST_SCORE else 0))
     return found
 
 
+def least_bits(counts: dict[int, int], false_share: float) -> int | None:
+    """Benjamini and Hochberg's limit: the fewest bits at which strings are reported, given the number with each."""
+    total, passing, limit = sum(counts.values()), 0, None
+    for bits in sorted(counts, reverse=True):
+        passing += counts[bits]
+        if total * 2.0**-bits <= false_share * passing:
+            limit = bits
+    return limit
+
+
+def count_letter_pairs(docs: DataFrame, text_col: str) -> np.ndarray:
+    """:func:`letter_pairs` summed over all documents."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(26 * 26, np.int64)
+        for batch in batches:
+            for text in batch.column(0):
+                pairs += letter_pairs(text.as_py() or "")
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(pairs))), pa.array(pairs)], names=["pair", "n"])
+
+    pairs = np.zeros(26 * 26, np.int64)
+    counted = docs.select(F.col(f"`{text_col}`")).mapInArrow(count, "pair long, n long")
+    for row in counted.groupBy("pair").agg(F.sum("n").alias("n")).collect():
+        pairs[row["pair"]] = row["n"]
+    return pairs
+
+
 def scan_secrets(docs: DataFrame, text_col: str = "text", false_share: float = 0.05) -> DataFrame:
     """Append ``secrets``: an array of (kind, start, end) in code points, end exclusive, by start.
 
-    ``kind`` is one of ``KINDS``. Strings of kind ``random`` are reported where at
-    most ``false_share`` of those that pass are estimated to be words. The whole
-    text is read, a null one as empty; repeated rows are scanned each for
+    ``kind`` is one of ``KINDS``. Of the strings of kind ``random`` at most
+    ``false_share`` are expected to be words. The whole text is read, a null one as empty; repeated rows are scanned each for
     itself; an empty table gives an empty table.
     """
     spans = "array<struct<start:int,kind:int,end:int>>"
-    tested = "array<struct<start:int,end:int,band:string,score:int,decoy:int>>"
+    tested = "array<struct<start:int,end:int,bits:int>>"
+    bits = pair_bits(count_letter_pairs(docs, text_col))
 
     def make():
         def compute(texts):
             known = [known_secrets(t) for t in texts]
             as_dicts = [[{"start": a, "kind": k, "end": b} for a, k, b in x] for x in known]
-            names = ("start", "end", "band", "score", "decoy")
+            names = ("start", "end", "bits")
             maybe = [
-                [dict(zip(names, x, strict=True)) for x in random_candidates(t, k)]
+                [dict(zip(names, x, strict=True)) for x in random_candidates(t, k, bits)]
                 for t, k in zip(texts, known, strict=True)
             ]
             return [as_dicts, maybe]
@@ -142,36 +214,15 @@ def scan_secrets(docs: DataFrame, text_col: str = "text", false_share: float = 0
 
     scanned = stored(with_text_results(docs, text_col, f"_known {spans}, _tested {tested}", make), "secret-scan")
 
-    # Encodings, length bands and scores are few whatever the data, so this table is small.
-    scores = scanned.select(F.explode("_tested").alias("x")).select(
-        F.col("x.band").alias("band"),
-        F.explode(
-            F.array(
-                F.struct(F.col("x.score").alias("s"), F.lit(1).alias("real")),
-                F.struct(F.col("x.decoy").alias("s"), F.lit(0).alias("real")),
-            )
-        ).alias("y"),
-    )
-    counts = scores.groupBy("band", F.col("y.s").alias("score")).agg(
-        F.sum("y.real").alias("real"), F.sum(1 - F.col("y.real")).alias("decoys")
-    )
-    up_to = Window.partitionBy("band").orderBy("score")
-    passing = (
-        counts.select("band", "score", F.sum("real").over(up_to).alias("real"), F.sum("decoys").over(up_to).alias("decoys"))
-        .filter(F.col("score") <= HIGHEST_SCORE)
-        .filter((F.col("decoys") + 1) <= false_share * F.col("real"))
-        .groupBy("band")
-        .agg(F.max("score").alias("score"))
-        .collect()
-    )
-    limit = F.create_map(*(F.lit(v) for r in passing for v in (r["band"], r["score"]))) if passing else None
+    counts = scanned.select(F.explode("_tested.bits").alias("bits")).groupBy("bits").count().collect()
+    limit = least_bits({r["bits"]: r["count"] for r in counts}, false_share)
 
     def as_span(x, kind):
         return F.struct(x["start"].alias("start"), kind.alias("kind"), x["end"].alias("end"))
 
     secrets = F.col("_known")
     if limit is not None:
-        random = F.filter("_tested", lambda x: F.coalesce(x["score"] <= limit[x["band"]], F.lit(False)))
+        random = F.filter("_tested", lambda x: x["bits"] >= limit)
         secrets = F.concat(secrets, F.transform(random, lambda x: as_span(x, F.lit(KINDS.index("random")))))
     names = F.array(*map(F.lit, KINDS))
     secrets = F.transform(

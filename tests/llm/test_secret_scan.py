@@ -2,9 +2,10 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from supplyledger.llm.secret_scan import ENCODINGS, _score, known_secrets, redacted, scan_secrets
+from supplyledger.llm.secret_scan import ENCODINGS, _score, known_secrets, least_bits, redacted, scan_secrets
 
 
 def test_known_formats():
@@ -41,6 +42,25 @@ def test_random_strings_are_found_and_words_are_not(spark):
     assert scan_secrets(spark.createDataFrame([], "text string")).count() == 0
 
 
+@pytest.mark.parametrize("encoding", ["upper hex", "base 32", "letters and digits", "base 64"])
+def test_one_key_is_found_in_a_corpus_of_any_size(spark, encoding):
+    pick = random.Random(8)
+    key = "".join(pick.choices(ENCODINGS[encoding], k=40))
+    words = ["there", "motion", "being", "other", "under", "weather", "quick", "brown", "house", "value"]
+    for size in (1, 400):
+        rows = [(i, " ".join(pick.choices(words, k=80)) + " " + "".join(pick.choices(words, k=6))) for i in range(size)]
+        rows[0] = (0, f"{rows[0][1]} {key}")
+        out = scan_secrets(spark.createDataFrame(rows, "doc_id long, text string")).filter("size(secrets) > 0").collect()
+        assert [(r["doc_id"], [r["text"][s.start : s.end] for s in r["secrets"]]) for r in out] == [(0, [key])]
+
+
+def test_limit_holds_the_share_of_words():
+    assert least_bits({0: 1000, 3: 5, 20: 1}, 0.05) == 20
+    assert least_bits({0: 1000, 14: 1}, 0.05) is None
+    assert least_bits({0: 1000, 14: 2}, 0.05) == 14
+    assert least_bits({}, 0.05) is None
+
+
 def test_redaction(spark):
     rows = [("é token=abcdef1 x " + "0f" * 12,), ("token=" + "0f" * 12,), ("plain",), ("",)]
     out = scan_secrets(spark.createDataFrame(rows, "text string")).select(redacted(F.col("text"), F.col("secrets")).alias("t"))
