@@ -12,13 +12,16 @@ from pyspark.sql import functions as F
 
 from supplyledger.llm.batches import stored, with_bounded_side
 from supplyledger.llm.jobs import TOXIC_SCORE, held_out, tokenizer_file
-from supplyledger.llm.repeated_passages import remove_repeats
+from supplyledger.llm.repeated_passages import remove_repeated_words
 from supplyledger.llm.retrieval_packing import pack_documents
 from supplyledger.llm.secret_scan import redacted, scan_secrets
 from supplyledger.llm.shingle_join import near_documents
 from supplyledger.llm.toxicity import fit_toxicity, labelled_examples, score_toxicity
 from supplyledger.session import read_table
 
+# The fewest words of a passage that may not be repeated.
+REPEATED_WORDS = 51
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Reject documents that a model fitted on the labels finds toxic; the others stay as they are."""
@@ -36,8 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Take passages that occur more than once out of the texts; every document stays."""
-    return _with_text(remove_repeats(docs, whole_characters=True), F.col("kept").cast("string"), docs.columns)
+    """Take passages of over 50 words that occur more than once out of the texts; every document stays."""
+    return _with_text(remove_repeated_words(docs, REPEATED_WORDS), F.col("kept"), docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -10,6 +10,10 @@ stand next to each other.
 
 from __future__ import annotations
 
+import base64
+import functools
+import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +35,13 @@ COMBINED_RUNS = 1 << 18
 REPEATED, DONE = 2, 4
 # Up to this many texts' results are sent to every task; more are joined by shuffling.
 BROADCAST_ROWS = 300_000
+# Scripts without spaces between words count by character, other unbroken strings as a word for every 20 characters.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+WORD = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]{{1,20}}")
+# Signs around a word that don't make it another one.
+SIGNS = string.punctuation + "“”‘’„«»…–—。，、"
+# Characters that stand for a word, six bits of its hash each.
+CODE_LENGTH = 8
 
 
 def _sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
@@ -231,3 +242,65 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text", w
     marked = docs.withColumn("_text_hash", F.xxhash64(text))
     marked = marked.join(with_bounded_side(marks, BROADCAST_ROWS), "_text_hash", "left").drop("_text_hash")
     return with_text_results(marked, text_col, "kept binary, n_bytes long, n_removed long, n_spans long", make, "_repeats")
+
+
+@functools.lru_cache(1 << 15)
+def _word_code(word: str) -> str:
+    word = word.strip(SIGNS) or word
+    return base64.b64encode(xxhash.xxh3_64_digest(word.encode("utf-8", "surrogatepass"))[:6]).decode()
+
+
+@keeps_only_result
+def repeated_word_windows(texts: DataFrame, words: int) -> DataFrame:
+    """By ``text_hash``: start and number of the repeated windows of ``words`` words, in the text's word codes."""
+
+    def make():
+        return lambda texts: [["".join(map(_word_code, WORD.findall(t))) for t in texts]]
+
+    # Codes of equal length stand for the words, so that these can be compared as bytes.
+    hashed = texts.select("text", F.xxhash64("text").alias("text_hash"))
+    coded = stored(with_text_results(hashed, "text", "text string", make), "word-codes")
+    marks = repeated_windows(coded.select("text"), words * CODE_LENGTH)
+    nodes = coded.select("text_hash", F.xxhash64("text").alias("node"))
+    marked = nodes.join(with_bounded_side(marks, BROADCAST_ROWS), "node").select("text_hash", "repeats")
+    return marked.dropDuplicates(["text_hash"])
+
+
+def without_words(text: str, spans: list[tuple[int, int]]) -> str:
+    """The text without the words from each span's first to before its end, nor the space after them."""
+    starts, bounds = [m.start() for m in WORD.finditer(text)], [0]
+    starts[0] = 0
+    for first, end in spans:
+        bounds += [starts[first], starts[end] if end < len(starts) else len(text)]
+    bounds.append(len(text))
+    return "".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True))
+
+
+def remove_repeated_words(docs: DataFrame, words: int, text_col: str = "text") -> DataFrame:
+    """Append ``kept``, the text without the passages of at least ``words`` words that also start anywhere else.
+
+    Words are compared without the signs and the space around them.
+    As in :func:`remove_repeats`, the first occurrence goes too, and so do
+    repeats within a text; a null text is empty.
+    """
+    texts = docs.select(F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
+    marks = repeated_word_windows(texts, words)
+    marks = marks.select(F.col("text_hash").alias("_text_hash"), F.col("repeats").alias("_repeats"))
+
+    def make():
+        def compute(rows):
+            kept = []
+            for text, repeats in rows:
+                if repeats:
+                    starts, counts = (np.array([r[c] for r in repeats], np.int64) for c in ("start", "count"))
+                    # A stretch may take in a few characters of the next word's code, never all.
+                    spans = [(-(-a // CODE_LENGTH), b // CODE_LENGTH) for a, b in covered(starts, counts, words * CODE_LENGTH)]
+                    text = without_words(text, spans)
+                kept.append(text)
+            return [kept]
+
+        return compute
+
+    marked = docs.withColumn("_text_hash", F.xxhash64(F.coalesce(F.col(f"`{text_col}`"), F.lit(""))))
+    marked = marked.join(with_bounded_side(marks, BROADCAST_ROWS), "_text_hash", "left").drop("_text_hash")
+    return with_text_results(marked, text_col, "kept string", make, "_repeats")

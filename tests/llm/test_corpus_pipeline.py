@@ -13,11 +13,14 @@ def tables(spark, tmp_path_factory):
     pick = random.Random(9)
     words = [f"word{i}" for i in range(2000)]
     passage = " ".join(pick.choices(words, k=90))
+    short = " ".join(pick.choices(["a", "to", "of", "is", "we", "on", "it", "I", "so", "up"], k=51))
     docs = []
     for i in range(160):
         text = " ".join(pick.choices(words, k=pick.randint(40, 150)))
         text += " grobian lummox dunderhead" if i % 4 == 0 else ""
         docs.append([i, f"{text} {passage}" if i in (1, 2) else text])
+    for i in (6, 7):
+        docs[i][1] += f" {short} end{i}"
     docs[5][1] += " password=abcdef123"
     docs += [[200, docs[3][1]], [201, docs[3][1] + " more"], [202, None], [203, ""], [204, ""], [3, docs[3][1]]]
     rows = [(i, t, "en", "s", len(t or "")) for i, t in docs]
@@ -26,11 +29,11 @@ def tables(spark, tmp_path_factory):
     spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, "documents.parquet"))
     labels = [(i, 1, int(i % 4 == 0)) for i in range(160)]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(os.path.join(folder, "labels.parquet"))
-    return folder, passage
+    return folder, passage, short
 
 
 def test_stages(spark, tables):
-    folder, passage = tables
+    folder, passage, short = tables
     docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
     columns, seen = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -46,6 +49,8 @@ def test_stages(spark, tables):
     assert sum(passage in t for _, t in seen["near duplicates"]) == 2
     assert len(seen["repeated passages"]) == len(seen["near duplicates"])
     assert not any(passage in t for _, t in seen["repeated passages"])
+    assert sum(short in t for _, t in seen["near duplicates"]) == 2
+    assert not any(short in t for _, t in seen["repeated passages"])
     assert dict(seen["secrets"])[5].endswith("[secret]")
 
 

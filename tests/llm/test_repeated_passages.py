@@ -49,3 +49,23 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch, combined):
 
 def test_empty_table(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_passages_are_measured_in_words(spark):
+    pick = random.Random(4)
+
+    def words(n, longest):
+        return ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=pick.randint(1, longest))) for _ in range(n)]
+
+    short, long, fifty = words(51, 2), words(51, 12), words(50, 12)
+    chinese = "".join(chr(pick.randint(0x4E00, 0x9000)) for _ in range(60))
+    rows, expected = [], []
+    for i in range(2):
+        a, b, c, d = (" ".join(["x" + str(i), *words(30, 9), "y" + str(i)]) for _ in range(4))
+        rows.append((i, f"{a} {(' ', chr(10))[i].join(short)} {b} {' '.join(long)}{',.'[i]}\n{c} {' '.join(fifty)} {d} {chinese}"))
+        expected.append(f"{a} {b} {c} {' '.join(fifty)} {d} ")
+    copy = " ".join(words(70, 5))
+    rows += [(2, copy), (3, copy), (4, None), (5, ""), (6, " ")]
+    expected += ["", "", "", "", " "]
+    out = repeats.remove_repeated_words(spark.createDataFrame(rows, "doc_id long, text string"), 51)
+    assert [r["kept"] or "" for r in out.orderBy("doc_id").collect()] == expected
