@@ -31,8 +31,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates; ids may repeat, so rows are numbered."""
-    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    """Keep the first document of each group of near duplicates; ids may repeat, so rows are numbered.
+
+    The numbers depend on how files are split, so they are written once.
+    """
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     groups = near_documents(rows, id_col="_row")
     later = groups.filter(F.col("_row") != F.col("component_id")).select("_row")
     return rows.join(with_bounded_side(later), "_row", "left_anti").select(docs.columns)

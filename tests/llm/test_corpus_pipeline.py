@@ -54,6 +54,27 @@ def test_stages(spark, tables):
     assert dict(seen["secrets"])[5].endswith("[secret]")
 
 
+def test_near_duplicates_go_when_files_are_split_anew(spark, tmp_path, monkeypatch):
+    pick = random.Random(2)
+    texts = [" ".join(f"word{pick.randrange(2000)}" for _ in range(40)) for _ in range(40)]
+    rows = [(i, texts[i % 40]) for i in range(80)]
+    path = str(tmp_path / "documents.parquet")
+    spark.createDataFrame(rows, "doc_id long, text string").repartition(9).write.parquet(path)
+    find = corpus_pipeline.near_documents
+
+    def find_and_split(*args, **kwargs):
+        groups = find(*args, **kwargs)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+        return groups
+
+    monkeypatch.setattr(corpus_pipeline, "near_documents", find_and_split)
+    try:
+        kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(path), "").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted(r["text"] for r in kept) == sorted(texts)
+
+
 def test_run_packs_every_kept_document(spark, tables):
     pieces = corpus_pipeline.run(spark, tables[0]).collect()
     assert len({p["doc_id"] for p in pieces}) > 115
