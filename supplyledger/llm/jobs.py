@@ -19,6 +19,7 @@ from supplyledger.llm.retrieval_packing import pack_documents
 from supplyledger.llm.secret_scan import scan_secrets
 from supplyledger.llm.section_tokens import section_tokens
 from supplyledger.llm.shingle_join import near_documents
+from supplyledger.llm.text_quality import fit_quality, score_quality
 from supplyledger.llm.top_products import top_products, whole_weights
 from supplyledger.llm.toxicity import fit_toxicity, labelled_examples, score_toxicity
 from supplyledger.session import read_table
@@ -26,6 +27,7 @@ from supplyledger.session import read_table
 SHARDS = 24
 NEAR_COSINE = 0.98
 TOXIC_SCORE = 0.3
+GOOD_SCORE = 0.5
 
 
 def tokenizer_file() -> str:
@@ -92,6 +94,17 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for quality with a model fitted on the labels outside the held-out third."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    is_held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    labels = read_table(spark, tables_dir, "labels").filter(~is_held_out).select("doc_id", "quality")
+    model = fit_quality(labelled_examples(docs, labels, label_col="quality"))
+    return score_quality(docs, model).select(
+        "doc_id", is_held_out.alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    )
+
+
 def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link embeddings of one label whose cosine is at least 0.98; links and component per vector."""
     return near_vectors(read_table(spark, tables_dir, "embeddings"), NEAR_COSINE)
