@@ -22,14 +22,18 @@ from supplyledger.plans import monitoring as MON
 from supplyledger.plans import quality as Q
 from supplyledger.plans import reports as R
 from supplyledger.plans.context import MART_NAMES, shared_context
+from supplyledger.plans.history import row_versions
+from supplyledger.plans.incremental import ReportingStore
 from supplyledger.plans.staging import STAGING_SPECS, build_staging, captured_topics
 from supplyledger.session import DEFAULT_AS_OF, read_table, shared_work_dir, table_path, use_utc
 from supplyledger.sources import landing as L
 from supplyledger.sources import snapshots as SN
 from supplyledger.sources.lookups import load_tracer_products as _load_tracer_lookup
 from supplyledger.sources.publish import publish_table, read_published
+from supplyledger.sources.retention import compact_change_log as _compact
 from supplyledger.sources.retention import expire_change_log as _expire
 from supplyledger.streaming.landing import message_table, start_landing
+from supplyledger.streaming.live_state import start_live_state
 
 log = logging.getLogger(__name__)
 
@@ -161,9 +165,15 @@ stockout_streaks = _report(R.stockout_streaks, "mart_stock_status")
 stock_balance_check = _report(R.stock_balance_check, "mart_stock_status")
 dashboard_filter_options = _report(R.dashboard_filter_options, "mart_stock_status")
 filtered_stockout_by_zone = _report(R.filtered_stockout_by_zone, "mart_stock_status", STOCKOUT_SELECTIONS)
+product_consumption_matrix = _report(R.product_consumption_matrix, "mart_stock_status")
 logistics_summary = _report(R.logistics_summary, "mart_logistics_summary")
 
 
+def stockout_detail_page(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The second page of stockout lines at facilities with "health" in their name."""
+    return R.stockout_detail_page(shared_context(spark, tables_dir).mart("mart_stock_status"), "health", page=2)
+
+
 def adjustment_total_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     ctx = shared_context(spark, tables_dir)
     return R.adjustment_total_check(ctx.mart("mart_stock_status"), ctx.mart("mart_adjustments"), ctx.as_of)
@@ -268,6 +278,33 @@ def expire_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _appended(_expire(ctx.change_log, ctx.as_of, days=90, keep_latest=False))
 
 
+def compact_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the change log anew without the copies of events, and return the new version."""
+    root = shared_work_dir(spark, "compacted-log")
+    L.replace_change_log(_compact(shared_context(spark, tables_dir).change_log), root)
+    return L.current_change_log(spark, root)
+
+
+def initial_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Set up an empty log from an export of the live source; rows exported, imported and current per table."""
+    use_utc(spark)
+    work = shared_work_dir(spark, "initial-load")
+    return MT.initial_load(read_table(spark, tables_dir, "source_rows"), f"{work}/export", f"{work}/change_log",
+                           EXPORT_TS_MS, lsn="0/0")
+
+
+def live_requisition_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requisitions as the log left them, brought up to date by the stream of newer messages."""
+    ctx, spec = shared_context(spark, tables_dir), STAGING_SPECS["stg_requisitions"]
+    work = shared_work_dir(spark, "live-state")
+    store = ReportingStore(spark, f"{work}/store", marts=())
+    store.absorb(ctx.change_log.where(F.col("_topic") == spec.topic))
+    stream = message_table(spark, table_path(tables_dir, "change_messages"))
+    start_live_state(stream, store, [spec.topic], f"{work}/checkpoint").awaitTermination()
+    return store.staging(spec.name).select("id", "status", "emergency", "facility_id", "program_id",
+                                           "processing_period_id", "created_date", "modified_date", "_cdc_ts_ms", "_cdc_op")
+
+
 def load_tracer_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read the tracer lookup with its declared schema, check its code, and publish it for joins."""
     lookup = _load_tracer_lookup(spark, table_path(tables_dir, "tracer_products"))
@@ -291,34 +328,45 @@ def refresh_reporting(spark: SparkSession, tables_dir: str) -> DataFrame:
 INCREMENTAL_SPLIT = datetime(2026, 6, 1, tzinfo=timezone.utc)
 
 
+def _refreshed_twice(spark: SparkSession, tables_dir: str, marts) -> tuple[ReportingStore, dict[str, int]]:
+    """A store that took in the log up to the split and then the rest, and its marts' row counts in between."""
+    ctx = shared_context(spark, tables_dir)
+    lookup = _load_tracer_lookup(spark, table_path(tables_dir, "tracer_products"))
+    store = ReportingStore(spark, shared_work_dir(spark, "reporting-store"), lookup, marts)
+    store.refresh(ctx.change_log.where(F.col("_ingested_at") < F.lit(INCREMENTAL_SPLIT)), ctx.as_of)
+    before = store.counts()
+    store.refresh(ctx.change_log, ctx.as_of)
+    return store, before
+
+
+def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts of all marts after a refresh up to the split and after one with what has landed since."""
+    store, before = _refreshed_twice(spark, tables_dir, MART_NAMES)
+    after = store.counts()
+    return spark.createDataFrame([(name, before.get(name, 0), after.get(name, 0)) for name in MART_NAMES],
+                                 "mart string, rows_before bigint, rows_after bigint")
+
+
 def incremental_line_item_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Line-item state built up to the split and then brought current incrementally."""
-    ctx = shared_context(spark, tables_dir)
-    table = MT.IncrementalStaging(spark, shared_work_dir(spark, "line-items"),
-                                  STAGING_SPECS["stg_requisition_line_items"])
-    table.run(ctx.change_log, INCREMENTAL_SPLIT)
-    state = table.run(ctx.change_log)
+    state = _refreshed_twice(spark, tables_dir, ())[0].staging("stg_requisition_line_items")
     return state.select("id", "requisition_id", "orderable_id", "orderable_version_number", "stock_on_hand",
                         "total_consumed_quantity", "_cdc_ts_ms", "_cdc_ts", "_cdc_op")
 
 
 def incremental_stock_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stock-status mart built up to the split and then refreshed incrementally."""
-    ctx = shared_context(spark, tables_dir)
-    mart = MT.IncrementalStockStatus(spark, shared_work_dir(spark, "stock-status"), ctx.as_of)
-    mart.run(ctx.change_log, INCREMENTAL_SPLIT)
-    out = mart.run(ctx.change_log)
-    return out.select("line_item_id", "requisition_id", "stock_on_hand", "months_of_stock", "combined_stockout",
-                      "stock_status", "_cdc_ts")
+    mart = _refreshed_twice(spark, tables_dir, ["mart_stock_status"])[0].mart("mart_stock_status")
+    return mart.select("line_item_id", "requisition_id", "stock_on_hand", "months_of_stock", "combined_stockout",
+                       "stock_status", "_cdc_ts")
 
 
 def incremental_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The adjustments mart built up to the split and then refreshed incrementally."""
-    ctx = shared_context(spark, tables_dir)
-    mart = MT.IncrementalAdjustments(spark, shared_work_dir(spark, "adjustments"), ctx.as_of)
-    mart.run(ctx.change_log, INCREMENTAL_SPLIT)
-    return mart.run(ctx.change_log).select("adjustment_id", "adjustment_quantity", "line_item_id", "requisition_id",
-                                           "status_change_status", "status_change_date", "_cdc_ts")
+    mart = _refreshed_twice(spark, tables_dir, ["mart_adjustments"])[0].mart("mart_adjustments")
+    return mart.select("adjustment_id", "line_item_id", "requisition_id", "requisition_created_date",
+                       "status_change_status", "status_change_date", "reason_id", "reason_name", "reason_type",
+                       "adjustment_quantity", "signed_quantity", "_cdc_ts")
 
 
 def _rebuilt(ctx, events: DataFrame, source: DataFrame, name: str) -> DataFrame:
@@ -424,6 +472,17 @@ def change_history(spark: SparkSession, tables_dir: str) -> DataFrame:
                               "code", "F0000005", 3)
 
 
+def facility_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each facility with its period of validity."""
+    return row_versions(shared_context(spark, tables_dir).change_log, STAGING_SPECS["stg_facilities"],
+                        ["code", "name", "active", "enabled", "geographic_zone_id", "type_id"])
+
+
+def payload_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields of each topic's row images, with their JSON types, counts and times."""
+    return MON.payload_fields(shared_context(spark, tables_dir).change_log)
+
+
 def heartbeat_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per connector: advancing, stuck, or not started, over the last five minutes."""
     use_utc(spark)

@@ -12,13 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from supplyledger.functions.dates import add_months, lit_date, lit_timestamp, month_of, month_start
-from supplyledger.session import as_utc
+from supplyledger.session import as_utc, shared_work_dir
 
 
 def apply_filters(df: DataFrame, selections: Mapping[str, Sequence[object]] | None) -> DataFrame:
@@ -180,26 +181,38 @@ def pivot_metric(
     return pivoted.agg(metric).orderBy(*[F.col(r).asc_nulls_first() for r in rows])
 
 
-def row_page(
-    df: DataFrame,
-    columns: Sequence[str],
-    order: Sequence[str],
-    page: int = 0,
-    size: int = 25,
-    search: str | None = None,
-) -> DataFrame:
-    """A sorted, searchable, paged row listing.
+def containing(columns: Sequence[str], text: str) -> Column:
+    """Whether any of the columns contains the text anywhere, ignoring case; NULL never does."""
+    hits = [F.coalesce(F.lower(F.col(c).cast("string")).contains(text.lower()), F.lit(False)) for c in columns]
+    return reduce(Column.__or__, hits)
+
+
+def row_page(df: DataFrame, order: Sequence[Column], page: int = 1, size: int = 25) -> DataFrame:
+    """One page of the sorted rows, with their ``position`` among all (from 1) and the number of ``matches``.
 
-    ``search`` keeps rows where any listed column contains the text, ignoring
-    case. Pages are zero-based.
+    Rows are dealt into sorted ranges and written once. A row's position is its place in
+    its range plus the sizes of the ranges before, so no task sorts or numbers
+    everything, however far back the page lies. ``order`` should end with a
+    unique column, so that pages neither repeat nor miss a row.
     """
-    out = df.select(*columns)
-    if search:
-        pattern = "%" + search.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_") + "%"
-        condition = None
-        for c in columns:
-            hit = F.col(c).cast("string").ilike(pattern)
-            condition = hit if condition is None else condition | hit
-        out = out.where(F.coalesce(condition, F.lit(False)))
-    ordered = out.orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return ordered.offset(page * size).limit(size)
+    spark = df.sparkSession
+    path = shared_work_dir(spark, "sorted-rows")
+    ranges = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # The lower 33 bits of the id count the rows of a partition.
+    place = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    ranges.withColumns({"_range": F.spark_partition_id(), "_place": place}).write.parquet(path)
+    rows = spark.read.schema(f"{_ddl(df)}, _range int, _place bigint").parquet(path)
+    before, first, wanted = 0, (page - 1) * size, F.lit(False)
+    position = F.lit(None).cast("bigint")
+    for number, count in sorted(map(tuple, rows.groupBy("_range").count().collect())):
+        if before < first + size and before + count > first:
+            here = F.col("_range") == number
+            position = F.when(here, F.col("_place") + before + 1).otherwise(position)
+            wanted = wanted | here & F.col("_place").between(first - before, first + size - 1 - before)
+        before += count
+    return rows.where(wanted).select(
+        position.alias("position"), F.lit(before).cast("bigint").alias("matches"), *df.columns).orderBy("position")
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema)

@@ -1,307 +1,28 @@
-"""Keeping state and marts current: incremental runs, backfills, re-snapshots, refresh.
-
-Incremental maintenance is exact: a run takes the log rows *ingested* since
-the previous run, re-ranks every key they touch over its whole history,
-removes those keys from the stored table and inserts their new winners, so
-deletes and late events are applied and the result equals a full rebuild.
-Only the compute is incremental; each run writes a new version folder of the
-table, because Parquet cannot be rewritten in place while it is read.
-
-Runs are recorded in ``<root>/_runs`` (version, exclusive ingest bound,
-folder), which is how the next run finds both the stored table and where its
-delta starts.
-"""
+"""Initial loads, backfills, re-snapshots, reconciliation with the source, and the scheduled full refresh."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from datetime import datetime, timedelta, timezone
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from supplyledger.operators.checks import key_checksum, reconcile
-from supplyledger.operators.current_state import LOG_COLUMNS, is_delete, latest_events, upsert_by_key, with_event_keys
+from supplyledger.operators.current_state import LOG_COLUMNS, with_event_keys
 from supplyledger.plans import marts as M
 from supplyledger.plans.context import MART_NAMES, ReportingContext
 from supplyledger.plans.monitoring import freshness
 from supplyledger.plans.quality import table_checks
-from supplyledger.plans.staging import (
-    STAGING_SPECS,
-    StagingSpec,
-    build_staging,
-    captured_topics,
-    topic_events,
-    touched_keys,
-    typed_rows,
-)
+from supplyledger.plans.staging import STAGING_SPECS, StagingSpec, all_winners, build_staging, captured_topics
 from supplyledger.session import as_utc
+from supplyledger.sources.landing import append_change_log, read_change_log
+from supplyledger.sources.snapshots import EDGE_SPACE, export_snapshot, import_snapshot, read_export
 
 log = logging.getLogger(__name__)
 
-EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-
-RUNS_SCHEMA = "version int, ingest_bound_us bigint, path string"
-
-
-# ---------------------------------------------------------------- stored versions
-
-
-class VersionedTable:
-    """A table stored as one Parquet folder per run, with a run record."""
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def last_run(self):
-        try:
-            runs = self.spark.read.parquet(f"{self.root}/_runs")
-        except AnalysisException:
-            return None
-        return runs.orderBy(F.col("version").desc()).first()
-
-    def current(self) -> DataFrame | None:
-        last = self.last_run()
-        return None if last is None else self.spark.read.parquet(last["path"])
-
-    def write(self, df: DataFrame, ingest_bound: datetime) -> DataFrame:
-        last = self.last_run()
-        version = 1 if last is None else last["version"] + 1
-        path = f"{self.root}/v={version}"
-        df.write.mode("errorifexists").parquet(path)
-        record = self.spark.createDataFrame([(version, to_micros(ingest_bound), path)], RUNS_SCHEMA)
-        record.write.mode("append").parquet(f"{self.root}/_runs")
-        return self.spark.read.parquet(path)
-
-
-def to_micros(ts: datetime) -> int:
-    return round((as_utc(ts) - EPOCH) / timedelta(microseconds=1))
-
-
-def from_micros(us: int) -> datetime:
-    return EPOCH + timedelta(microseconds=us)
-
-
-def run_bound(run) -> datetime:
-    """The exclusive ingest bound recorded for a run."""
-    return from_micros(run["ingest_bound_us"])
-
-
-def ingest_upper_bound(change_log: DataFrame) -> datetime:
-    """An exclusive bound just above the newest ``_ingested_at`` in the log."""
-    newest = change_log.agg(F.unix_micros(F.max("_ingested_at"))).first()[0]
-    return EPOCH if newest is None else from_micros(newest + 1)
-
-
-def ingested_before(change_log: DataFrame, bound: datetime) -> DataFrame:
-    return change_log.where(F.col("_ingested_at") < F.lit(as_utc(bound)))
-
-
-def ingested_between(change_log: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    return change_log.where(
-        (F.col("_ingested_at") >= F.lit(as_utc(start))) & (F.col("_ingested_at") < F.lit(as_utc(end)))
-    )
-
-
-# ---------------------------------------------------------------- incremental staging
-
-
-# Messages may land this long after later ones; each run looks at them again.
-LATE_LANDING = timedelta(days=1)
-
-
-class IncrementalStaging(VersionedTable):
-    """Exact incremental maintenance of one staging table.
-
-    Beside the typed table it stores every key's winning event, deletes
-    included. The winner of old and new events together is the winner of the
-    stored winner and the new events, so a run reads and parses only what was
-    ingested since the last one, and seeing an event twice changes nothing.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, spec: StagingSpec, late_by: timedelta = LATE_LANDING) -> None:
-        super().__init__(spark, root)
-        self.spec = spec
-        self.late_by = late_by
-        self.winners = VersionedTable(spark, f"{self.root}/winners")
-
-    def run(self, change_log: DataFrame, ingest_bound: datetime | None = None) -> DataFrame:
-        """Bring the table up to ``ingest_bound`` (default: everything in the log).
-
-        The first run is a full build; later runs upsert the keys touched by
-        rows ingested since the previous bound, or up to ``late_by`` before it.
-        A run with no new rows writes nothing and returns the stored table.
-        """
-        bound = as_utc(ingest_bound) if ingest_bound is not None else ingest_upper_bound(change_log)
-        keys, last = list(self.spec.keys), self.last_run()
-        if last is None:
-            events = self._events(ingested_before(change_log, bound))
-            winners = self.winners.write(latest_events(events, keys, self.spec.version_field), bound)
-            return self.write(self._typed(winners), bound)
-        previous = run_bound(last)
-        current = self.spark.read.parquet(last["path"])
-        if bound <= previous or topic_events(ingested_between(change_log, previous, bound), self.spec).isEmpty():
-            return current
-        delta = self._events(ingested_between(change_log, previous - self.late_by, bound))
-        touched = delta.select(*keys).distinct()
-        before = self.winners.current()
-        rivals = before.join(touched, keys, "left_semi").unionByName(delta)
-        fresh = latest_events(rivals, keys, self.spec.version_field)
-        winners = self.winners.write(upsert_by_key(before, fresh, touched, keys), bound)
-        live = self._typed(winners.join(touched, keys, "left_semi"))
-        return self.write(upsert_by_key(current, live, touched, keys), bound)
-
-    def _events(self, rows: DataFrame) -> DataFrame:
-        return with_event_keys(topic_events(rows, self.spec), self.spec.key_fields)
-
-    def _typed(self, winners: DataFrame) -> DataFrame:
-        return typed_rows(winners.where(~is_delete()), self.spec)
-
-
-# ---------------------------------------------------------------- incremental marts
-
-DIMENSION_TABLES = ("stg_facilities", "stg_facility_types", "stg_geographic_zones", "stg_programs",
-                    "stg_processing_periods", "stg_processing_schedules", "stg_orderables")
-
-
-def dimension_tables(spark: SparkSession, history: DataFrame, as_of: datetime,
-                     names: Sequence[str] = DIMENSION_TABLES) -> tuple[ReportingContext, dict[str, DataFrame]]:
-    """The dimension tables, and the context that wrote them from one ranking pass over their events."""
-    events = history.where(F.col("_topic").isin([STAGING_SPECS[n].topic for n in names]))
-    ctx = ReportingContext(spark, "", as_of, change_log=events)
-    return ctx, {n: ctx.staging(n) for n in names}
-
-
-class IncrementalStockStatus(VersionedTable):
-    """The stock-status mart maintained from line items and requisitions changed since its last build.
-
-    Rows are rebuilt for every line item touched in the delta and for every
-    line item of a touched requisition, then upserted by ``line_item_id``;
-    line items that were deleted or whose requisition left the window are
-    removed. Dimension attributes of untouched rows may go stale until a full
-    refresh, which also drops rows that aged out of the window.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, as_of: datetime) -> None:
-        super().__init__(spark, f"{root.rstrip('/')}/mart_stock_status")
-        self.as_of = as_utc(as_of)
-        self.line_items = IncrementalStaging(spark, f"{root.rstrip('/')}/stg_requisition_line_items",
-                                             STAGING_SPECS["stg_requisition_line_items"])
-        self.requisitions = IncrementalStaging(spark, f"{root.rstrip('/')}/stg_requisitions",
-                                               STAGING_SPECS["stg_requisitions"])
-
-    def run(self, change_log: DataFrame, ingest_bound: datetime | None = None) -> DataFrame:
-        bound = as_utc(ingest_bound) if ingest_bound is not None else ingest_upper_bound(change_log)
-        last = self.last_run()
-        history = ingested_before(change_log, bound)
-        previous = None if last is None else run_bound(last)
-        line_items = self.line_items.run(change_log, bound)
-        requisitions = self.requisitions.run(change_log, bound)
-        if last is not None and bound <= previous:
-            return self.spark.read.parquet(last["path"])
-        ctx, stg = dimension_tables(self.spark, history, self.as_of)
-        try:
-            return self._build(change_log, bound, last, previous, line_items, requisitions, stg)
-        finally:
-            ctx.release()
-
-    def _build(self, change_log, bound, last, previous, line_items, requisitions, stg) -> DataFrame:
-        stg["stg_requisition_line_items"] = line_items
-        stg["stg_requisitions"] = requisitions
-        windowed = M.windowed_requisitions(stg, self.as_of)
-        if last is None:
-            return self.write(M.stock_status_rows(line_items, windowed, stg), bound)
-        delta = ingested_between(change_log, previous - LATE_LANDING, bound)
-        li_spec = STAGING_SPECS["stg_requisition_line_items"]
-        req_spec = STAGING_SPECS["stg_requisitions"]
-        touched_lines = touched_keys(topic_events(delta, li_spec), li_spec.key_fields).select(
-            F.col("id").alias("line_item_id"))
-        touched_reqs = touched_keys(topic_events(delta, req_spec), req_spec.key_fields).select(
-            F.col("id").alias("_touched_req"))
-        current = self.spark.read.parquet(last["path"])
-        lines_of_reqs_now = line_items.join(
-            touched_reqs, F.col("requisition_id") == F.col("_touched_req"), "left_semi"
-        ).select(F.col("id").alias("line_item_id"))
-        lines_of_reqs_before = current.join(
-            touched_reqs, F.col("requisition_id") == F.col("_touched_req"), "left_semi"
-        ).select("line_item_id")
-        affected = touched_lines.unionByName(lines_of_reqs_now).unionByName(lines_of_reqs_before).distinct()
-        rebuilt = M.stock_status_rows(
-            line_items.join(affected.withColumnRenamed("line_item_id", "id"), "id", "left_semi"), windowed, stg
-        )
-        return self.write(upsert_by_key(current, rebuilt, affected, ["line_item_id"]), bound)
-
-
-class IncrementalAdjustments(VersionedTable):
-    """The adjustments mart maintained from what changed since its last build.
-
-    An adjustment is rebuilt when it, its line item, its requisition or a
-    status change of that requisition was touched, and removed when it is gone
-    or its line item or requisition is. As in the stock-status mart, names and
-    reasons of untouched rows may go stale until a full refresh.
-    """
-
-    FACTS = ("stg_stock_adjustments", "stg_requisition_line_items", "stg_requisitions", "stg_status_changes")
-
-    def __init__(self, spark: SparkSession, root: str, as_of: datetime) -> None:
-        super().__init__(spark, f"{root.rstrip('/')}/mart_adjustments")
-        self.as_of = as_utc(as_of)
-        self.facts = {n: IncrementalStaging(spark, f"{root.rstrip('/')}/{n}", STAGING_SPECS[n]) for n in self.FACTS}
-
-    def run(self, change_log: DataFrame, ingest_bound: datetime | None = None) -> DataFrame:
-        bound = as_utc(ingest_bound) if ingest_bound is not None else ingest_upper_bound(change_log)
-        last = self.last_run()
-        if last is not None and bound <= run_bound(last):
-            return self.spark.read.parquet(last["path"])
-        statuses_before = self.facts["stg_status_changes"].current()
-        facts = {name: table.run(change_log, bound) for name, table in self.facts.items()}
-        ctx, stg = dimension_tables(self.spark, ingested_before(change_log, bound), self.as_of,
-                                    (*DIMENSION_TABLES, "stg_stock_adjustment_reasons"))
-        stg.update(facts)
-        try:
-            if last is None:
-                return self.write(M.mart_adjustments(stg, self.as_of), bound)
-            current = self.spark.read.parquet(last["path"])
-            delta = ingested_between(change_log, run_bound(last) - LATE_LANDING, bound)
-            affected = self._affected(delta, current, facts, statuses_before)
-            stg["stg_stock_adjustments"] = facts["stg_stock_adjustments"].join(
-                affected.withColumnRenamed("adjustment_id", "id"), "id", "left_semi")
-            return self.write(upsert_by_key(current, M.mart_adjustments(stg, self.as_of), affected, ["adjustment_id"]),
-                              bound)
-        finally:
-            ctx.release()
-
-    def _affected(self, delta: DataFrame, current: DataFrame, facts: Mapping[str, DataFrame],
-                  statuses_before: DataFrame) -> DataFrame:
-        """Ids of the adjustments that the changes in ``delta`` can reach, as stored before or as they are now."""
-
-        def touched(name: str) -> DataFrame:
-            spec = STAGING_SPECS[name]
-            return touched_keys(topic_events(delta, spec), spec.key_fields).select("id")
-
-        # A deleted status change names its requisition only in the table as it was before.
-        statuses = statuses_before.select("id", "requisition_id").unionByName(
-            facts["stg_status_changes"].select("id", "requisition_id"))
-        requisitions = touched("stg_requisitions").select(F.col("id").alias("requisition_id")).unionByName(
-            statuses.join(touched("stg_status_changes"), "id", "left_semi").select("requisition_id")).distinct()
-        lines = touched("stg_requisition_line_items").unionByName(
-            facts["stg_requisition_line_items"].join(requisitions, "requisition_id", "left_semi").select("id")
-        ).select(F.col("id").alias("line_item_id")).distinct()
-        now = facts["stg_stock_adjustments"].select(
-            F.col("id").alias("adjustment_id"), F.col("requisition_line_item_id").alias("line_item_id"))
-        parts = (
-            touched("stg_stock_adjustments").select(F.col("id").alias("adjustment_id")),
-            now.join(lines, "line_item_id", "left_semi").select("adjustment_id"),
-            current.join(lines, "line_item_id", "left_semi").select("adjustment_id"),
-            current.join(requisitions, "requisition_id", "left_semi").select("adjustment_id"),
-        )
-        return reduce(DataFrame.unionByName, parts).distinct()
-
-
 # ---------------------------------------------------------------- source snapshots as events
 
 
@@ -487,6 +208,37 @@ def reconcile_line_items_tolerant(
     return reconcile(windowed, stock_status, F.lit(""), F.lit(""), tolerance_rows=tolerance_rows)
 
 
+# ---------------------------------------------------------------- setting up a deployment
+
+
+def initial_load(source_rows: DataFrame, export_path: str, log_path: str, ts_ms: int, lsn: str) -> DataFrame:
+    """Export a live source to a folder, import it from there into a change log, and build current state.
+
+    The import reads nothing but the folder, as when a deployment is set up elsewhere,
+    and refuses an export whose line counts differ from its manifest. Returns per table the rows exported, the
+    events in the log and the rows of its staging table (NULL if it has none). Blank rows are not exported.
+    """
+    spark = source_rows.sparkSession
+    tables = source_rows.select(F.col("source_table").alias("table_name")).distinct()
+    filled = source_rows.where(F.regexp_replace("row_json", EDGE_SPACE, "") != "")
+    export_snapshot(filled, export_path, ts_ms, lsn)
+    lines, manifest = read_export(spark, export_path)
+    append_change_log(import_snapshot(lines, manifest), log_path)
+    landed = read_change_log(spark, log_path)
+    name_of = F.substring_index("_topic", ".", -2)
+    imported = landed.groupBy(name_of.alias("table_name")).agg(F.count(F.lit(1)).alias("imported_events"))
+    current = all_winners(landed).groupBy(name_of.alias("table_name")).agg(F.count(F.lit(1)).alias("current_rows"))
+    staged = F.col("table_name").isin([f"{s.schema}.{s.table}" for s in STAGING_SPECS.values()])
+    return (
+        tables.join(manifest.select("table_name", "rows"), "table_name", "left")
+        .join(imported, "table_name", "left")
+        .join(current, "table_name", "left")
+        .select("table_name", F.coalesce("rows", F.lit(0)).alias("exported_rows"),
+                F.coalesce("imported_events", F.lit(0)).alias("imported_events"),
+                F.when(staged, F.coalesce("current_rows", F.lit(0))).alias("current_rows"))
+    )
+
+
 # ---------------------------------------------------------------- scheduled refresh
 
 # Columns each mart is sorted by when published: its common report filters.

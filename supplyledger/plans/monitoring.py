@@ -141,3 +141,25 @@ def table_audit(tables: Mapping[str, DataFrame], label: str = "mart") -> DataFra
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.withColumn("status", F.when(F.col("row_count") > 0, F.lit("PASS")).otherwise(F.lit("FAIL")))
+
+
+def payload_fields(change_log: DataFrame) -> DataFrame:
+    """Which fields the row images of each topic carry, in which JSON types, how often and since when.
+
+    Images are read as they are, without a declared schema, so new and renamed fields
+    show up. Rows whose ``after`` is not a JSON object are left out.
+    """
+    image = F.try_parse_json("after")
+    rows = change_log.select("_topic", "ts_ms", image.alias("_image")).where(
+        F.schema_of_variant("_image").startswith("OBJECT<"))
+    totals = rows.groupBy("_topic").agg(F.count(F.lit(1)).alias("topic_events"))
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    json_type = (
+        F.when(kind == "STRING", "string").when(kind == "BOOLEAN", "boolean").when(kind == "VOID", "null")
+        .when(kind == "OBJECT", "object").when(kind == "ARRAY", "array").otherwise("number")
+    )
+    fields = rows.lateralJoin(rows.sparkSession.tvf.variant_explode(F.col("_image").outer()))
+    profile = fields.groupBy("_topic", F.col("key").alias("field"), json_type.alias("json_type")).agg(
+        F.count(F.lit(1)).alias("events"), F.min("ts_ms").alias("first_ts_ms"), F.max("ts_ms").alias("last_ts_ms"))
+    return profile.join(totals, "_topic").select(
+        "_topic", "field", "json_type", "events", "topic_events", "first_ts_ms", "last_ts_ms")

@@ -17,15 +17,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyledger.functions.dates import as_date, lit_date
+from supplyledger.functions.dates import add_months, as_date, lit_date, month_start
 from supplyledger.operators.reporting import (
     apply_filters,
+    containing,
     contribution,
     filter_options,
     first_rows,
     flag_runs,
     metric_query,
+    pivot_metric,
     ranked,
+    row_page,
     time_window,
 )
 from supplyledger.plans.metrics import (
@@ -39,6 +42,7 @@ from supplyledger.plans.metrics import (
     stock_metrics,
     tracer_metrics,
 )
+from supplyledger.session import as_utc
 
 Filters = Mapping[str, Sequence[object]] | None
 
@@ -673,3 +677,28 @@ def tracer_stockout_by_program(tracer: DataFrame, as_of: datetime, filters: Filt
 def tracer_metrics_by_health_program(tracer: DataFrame, as_of: datetime, filters: Filters = None) -> DataFrame:
     """The named tracer stock metrics per health programme."""
     return metric_query(_scope(tracer, filters), ["health_program"], tracer_metrics())
+
+
+# ---------------------------------------------------------------- listings and sheets
+
+
+def stockout_detail_page(stock_status: DataFrame, search: str, page: int = 1, size: int = 25) -> DataFrame:
+    """One page of the lines with a stockout at facilities whose name contains ``search``, newest period first."""
+    lines = stock_status.where((F.col("combined_stockout") == 1) & containing(["facility_name"], search)).select(
+        "line_item_id", "facility_name", "zone_name", "product_name", "period_name", "period_end_date", "stock_on_hand",
+        "total_stockout_days")
+    return row_page(lines, [F.col("period_end_date").desc_nulls_last(), F.col("line_item_id").asc()], page, size)
+
+
+def product_consumption_matrix(df: DataFrame, as_of: datetime, filters: Filters = None, months: int = 12) -> DataFrame:
+    """Adjusted consumption of every product in each of the last whole months, one column a month.
+
+    A quarterly period counts in the month in which it ends. A month without a line is NULL, and its column is there all the same.
+    """
+    end = month_start(as_utc(as_of))
+    starts = [add_months(end, -n) for n in range(months, 0, -1)]
+    ended = F.col("period_end_date")
+    lines = apply_filters(df, filters).where((ended >= lit_date(as_date(starts[0]))) & (ended < lit_date(as_date(end))))
+    lines = lines.withColumn("_month", F.date_format(ended, "'m'yyyy_MM"))
+    return pivot_metric(lines, ["product_code", "product_name"], "_month", F.sum("adjusted_consumption").cast("bigint"),
+                        [f"m{m:%Y_%m}" for m in starts])

@@ -334,18 +334,13 @@ def _pick(specs: Mapping[str, StagingSpec], part: int, side: str) -> Column:
     return expr
 
 
-def all_winners(change_log: DataFrame, specs: Mapping[str, StagingSpec] | None = None) -> DataFrame:
-    """The winning non-delete event of every key of every captured table, in one pass.
+def keyed_events(change_log: DataFrame, specs: Mapping[str, StagingSpec] | None = None) -> DataFrame:
+    """Events of all captured tables with the key of their row, and what ranks them within it.
 
-    One scan of the log reads the key fields of all tables with a single
-    ``json_tuple`` per image; one window partitioned by ``(_topic, _key)``
-    ranks them (version first on versioned tables). Compared with one
-    ranking per table this reads the log and shuffles it once instead of
-    once per table. Each staging table is then typed from its topic's rows.
-
-    The key is picked per topic with plain column choices and validated with
-    a single pattern match, so the per-event cost stays a few string
-    operations after the two JSON parses.
+    The key fields of all tables are read with a single ``json_tuple`` per
+    image. The key is picked per topic with plain column choices and validated
+    with a single pattern match, so the per-event cost stays a few string
+    operations after the two JSON parses. Events without a usable key are dropped.
     """
     specs = specs or STAGING_SPECS
     fields = sorted({f for spec in specs.values() for f in spec.key_fields.values()})
@@ -375,21 +370,30 @@ def all_winners(change_log: DataFrame, specs: Mapping[str, StagingSpec] | None =
         if spec.version_field:
             v = F.when(is_delete(), F.lit(0).cast("bigint")).otherwise(long_or_zero(F.col(f"_a_{spec.version_field}")))
             version = F.when(F.col("_topic") == spec.topic, v).otherwise(version)
-    keyed = events.select(
-        "_topic", "op", "ts_ms", "_ingested_at", "after", "source",
-        F.when(key_ok, key_text).alias("_key"), version.alias("_version"),
-    )
-    order = [
-        F.col("_version").desc(),
-        F.col("ts_ms").desc_nulls_last(),
-        F.col("_ingested_at").desc_nulls_last(),
-        log_position().desc_nulls_last(),
-        F.col("op").desc_nulls_last(),
-        F.col("after").desc_nulls_last(),
-    ]
-    w = Window.partitionBy("_topic", "_key").orderBy(*order)
-    ranked = keyed.where(F.col("_key").isNotNull()).withColumn("_rank", F.row_number().over(w))
-    return ranked.where((F.col("_rank") == 1) & ~is_delete()).select("_topic", "_key", "op", "ts_ms", "after")
+    return events.select(
+        "_topic", F.when(key_ok, key_text).alias("_key"), version.alias("_version"), "op", "ts_ms", "_ingested_at",
+        log_position().alias("_lsn"), "after",
+    ).where(F.col("_key").isNotNull())
+
+
+# Best event of a key first; see :func:`keyed_events`.
+NEWEST_FIRST = ("_version", "ts_ms", "_ingested_at", "_lsn", "op", "after")
+
+
+def newest_events(keyed: DataFrame) -> DataFrame:
+    """The winning event of every key of every table, deletes included."""
+    w = Window.partitionBy("_topic", "_key").orderBy(*[F.col(c).desc_nulls_last() for c in NEWEST_FIRST])
+    return keyed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def all_winners(change_log: DataFrame, specs: Mapping[str, StagingSpec] | None = None) -> DataFrame:
+    """The winning non-delete event of every key of every captured table, in one pass.
+
+    Compared with one ranking per table this reads the log and shuffles it
+    once instead of once per table. Each staging table is then typed from its topic's rows.
+    """
+    return newest_events(keyed_events(change_log, specs)).where(~is_delete()).select(
+        "_topic", "_key", "op", "ts_ms", "after")
 
 
 def staging_from_winners(winners: DataFrame, spec: StagingSpec) -> DataFrame:

@@ -49,6 +49,7 @@ def publish_table(
     sort_by: Sequence[str] = (),
     checks: Sequence[Check] = (),
     version: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> tuple[bool, str]:
     """Write ``df`` as a new version of ``name``; serve it only if every check passes.
 
@@ -60,7 +61,7 @@ def publish_table(
     version = version or datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     path = f"{root}/{name}/v={version}"
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    out.write.mode("errorifexists").parquet(path)
+    out.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
     written = spark.read.parquet(path)
     for check in checks:
         if not check(written).isEmpty():

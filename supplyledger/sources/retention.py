@@ -1,4 +1,4 @@
-"""Retention of the change log by ingest time.
+"""Retention and compaction of the change log.
 
 Events expire when they were *ingested* more than ``days`` before ``as_of``,
 whatever their commit time. ``days = 0`` disables expiry. Expiry alone can
@@ -84,3 +84,13 @@ def expire_change_log(
     winners = keyed.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
     spared = winners.where(older).select(*LOG_COLUMNS)
     return log.where(recent).unionByName(spared)
+
+
+def compact_change_log(change_log: DataFrame) -> DataFrame:
+    """The log with one row for each event, as it landed last.
+
+    Replays and repeated imports leave rows that differ in ``_ingested_at`` alone. Current
+    state already ranks the last of them first, so no table built from the log changes.
+    """
+    same = [c for c in LOG_COLUMNS if c != "_ingested_at"]
+    return change_log.groupBy(*same).agg(F.max("_ingested_at").alias("_ingested_at")).select(*LOG_COLUMNS)

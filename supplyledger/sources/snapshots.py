@@ -126,13 +126,15 @@ def export_snapshot(
     """Write source rows as NDJSON, one folder per table, and return the manifest.
 
     ``source_rows`` has ``source_table`` and ``row_json`` (the row as JSON,
-    nulls kept). Each table's folder holds part files written in parallel,
+    nulls kept). Line breaks between a row's members turn into spaces, so that each row stays one
+    line; within texts JSON writes them as escapes. Each table's folder holds part files written in parallel,
     so no single task writes a whole large table. The manifest (one row per
     table with its row count, export time and log position) is written next
     to the data as JSON and returned.
     """
     rows = source_rows if tables is None else source_rows.where(F.col("source_table").isin(list(tables)))
-    rows = rows.select(F.col("source_table").alias("table_name"), F.col("row_json").alias("line"))
+    line = F.regexp_replace("row_json", r"[\r\n]+", " ")
+    rows = rows.select(F.col("source_table").alias("table_name"), line.alias("line"))
     rows.write.mode("errorifexists").partitionBy("table_name").text(f"{path}/ndjson")
     manifest = rows.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows")).select(
         "table_name",

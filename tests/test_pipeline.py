@@ -12,6 +12,7 @@ from supplyledger.operators.checks import reconcile
 from supplyledger.operators.current_state import LOG_COLUMNS
 from supplyledger.plans import maintenance as MT
 from supplyledger.plans import monitoring as MON
+from supplyledger.plans.incremental import ReportingStore
 from supplyledger.plans.staging import (
     STAGING_SPECS,
     apply_staging_delta,
@@ -133,27 +134,27 @@ def test_retention_keeping_winners_leaves_every_staging_table_unchanged(spark):
 def test_exact_incremental_equals_full_rebuild_and_rerun_changes_nothing(spark, scratch_dir):
     log = spark.read.parquet(os.path.join(data_dir("odd"), "change_log.parquet"))
     spec = STAGING_SPECS["stg_requisition_line_items"]
-    table = MT.IncrementalStaging(spark, os.path.join(scratch_dir, "li"), spec)
-    split = datetime(2026, 6, 1, tzinfo=timezone.utc)
-    table.run(log, split)
-    after = table.run(log)
+    store = ReportingStore(spark, os.path.join(scratch_dir, "li"), marts=())
+    store.refresh(log.where(F.col("_ingested_at") < F.lit(datetime(2026, 6, 1, tzinfo=timezone.utc))), AS_OF)
+    store.refresh(log, AS_OF)
+    after = store.staging(spec.name)
     full = build_staging(log, spec)
     assert after.exceptAll(full).isEmpty() and full.exceptAll(after).isEmpty()
-    versions = table.last_run()["version"]
-    table.run(log)
-    assert table.last_run()["version"] == versions
+    runs = store.record["run"]
+    store.refresh(log, AS_OF)
+    assert store.record["run"] == runs == 2
 
 
 def test_a_message_that_lands_late_is_picked_up(spark, scratch_dir):
-    spec = STAGING_SPECS["stg_facilities"]
     at = [datetime(2026, 6, 1, h, tzinfo=timezone.utc) for h in (1, 2, 3)]
     first = [event(FACILITIES, "c", 1, {"id": uid(1), "code": "A"}, ingested=at[0]),
              event(FACILITIES, "c", 1, {"id": uid(2)}, ingested=at[1])]
     later = [event(FACILITIES, "u", 5, {"id": uid(1), "code": "B"}, ingested=at[0]),
              event(FACILITIES, "c", 1, {"id": uid(3)}, ingested=at[2])]
-    table = MT.IncrementalStaging(spark, os.path.join(scratch_dir, "f"), spec)
-    table.run(log_frame(spark, first))
-    state = table.run(log_frame(spark, first + later))
+    store = ReportingStore(spark, os.path.join(scratch_dir, "f"), marts=())
+    store.refresh(log_frame(spark, first), AS_OF)
+    store.refresh(log_frame(spark, first + later), AS_OF)
+    state = store.staging("stg_facilities")
     assert {r["id"]: r["code"] for r in state.collect()}[uid(1)] == "B"
     assert state.count() == 3
 
@@ -172,11 +173,12 @@ def test_incremental_stock_status_matches_full_build_on_facts(spark, scratch_dir
     from supplyledger.plans.context import ReportingContext
 
     log = spark.read.parquet(os.path.join(data_dir("sf0.01"), "change_log.parquet"))
-    mart = MT.IncrementalStockStatus(spark, scratch_dir, AS_OF)
-    mart.run(log, datetime(2026, 6, 1, tzinfo=timezone.utc))
+    store = ReportingStore(spark, scratch_dir, marts=["mart_stock_status"])
+    store.refresh(log.where(F.col("_ingested_at") < F.lit(datetime(2026, 6, 1, tzinfo=timezone.utc))), AS_OF)
+    store.refresh(log, AS_OF)
     cols = ["line_item_id", "requisition_id", "stock_on_hand", "months_of_stock", "combined_stockout",
             "stock_status", "_cdc_ts"]
-    inc = mart.run(log).select(*cols)
+    inc = store.mart("mart_stock_status").select(*cols)
     full = ReportingContext(spark, data_dir("sf0.01"), AS_OF, persist=False).mart("mart_stock_status").select(*cols)
     assert inc.exceptAll(full).isEmpty() and full.exceptAll(inc).isEmpty()
 
