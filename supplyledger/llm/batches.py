@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import functools
+import inspect
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -59,6 +61,38 @@ def with_text_results(
     return docs.select(*(F.col(f"`{f.name}`") for f in kept)).mapInArrow(run, fields)
 
 
+def returns_memory(task: Callable) -> Callable:
+    """``task``, after which the worker gives the memory that it no longer uses back to the system.
+
+    Spark keeps Python workers for later stages, and freed arrays stay in their
+    heaps, so that each stage would otherwise start with what the largest one before it took.
+    """
+
+    def release() -> None:
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+        if trim is not None:
+            trim(0)
+
+    if inspect.isgeneratorfunction(task):
+
+        def over_batches(batches):
+            try:
+                yield from task(batches)
+            finally:
+                release()
+
+        return over_batches
+
+    def over_group(part):
+        try:
+            return task(part)
+        finally:
+            release()
+
+    return over_group
+
+
 def stored(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
 

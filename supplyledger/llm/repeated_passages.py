@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyledger.llm.batches import keeps_only_result, stored, with_bounded_side, with_text_results
+from supplyledger.llm.batches import keeps_only_result, returns_memory, stored, with_bounded_side, with_text_results
 from supplyledger.llm.hashing import mixed, window_hashes
 from supplyledger.llm.suffix_array import repeated_starts
 
@@ -168,8 +168,8 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
             }
         )
 
-    cuts = long_texts.select(node.alias("node"), "text").mapInArrow(cut, "bucket long, runs binary")
-    runs = cuts.groupBy("bucket").applyInArrow(match, "node long, start long, count long, anchor long")
+    cuts = long_texts.select(node.alias("node"), "text").mapInArrow(returns_memory(cut), "bucket long, runs binary")
+    runs = cuts.groupBy("bucket").applyInArrow(returns_memory(match), "node long, start long, count long, anchor long")
     runs = stored(runs, "repeated-runs")
 
     unsure = runs.filter(F.col("anchor").isNotNull())
@@ -198,7 +198,7 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
         node, offset = part["node"].to_numpy()[at], part["start"].to_numpy()[at] - begins[at]
         return pd.DataFrame({"node": node, "start": starts + offset, "count": counts})
 
-    sorted_out = excerpts.groupBy("shard").applyInPandas(sort, "node long, start long, count long")
+    sorted_out = excerpts.groupBy("shard").applyInPandas(returns_memory(sort), "node long, start long, count long")
     repeated = runs.filter(F.col("anchor").isNull()).select("node", "start", "count").unionByName(sorted_out)
     copies = (
         long_texts.groupBy(node.alias("node"))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyledger.llm.batches import keeps_only_result, stored, with_bounded_side
+from supplyledger.llm.batches import keeps_only_result, returns_memory, stored, with_bounded_side
 from supplyledger.llm.components import connected_components, spanning_links
 from supplyledger.llm.hashing import mixed, substring_hashes
 
@@ -206,7 +206,7 @@ def near_documents(docs: DataFrame, words: int = 5, percent: int = 75, id_col: s
         if held:
             yield posted()
 
-    prepared = stored(docs.mapInArrow(prepare, "id long, node long, size long, bucket int, postings binary"), "shingle-prefixes")
+    prepared = stored(docs.mapInArrow(returns_memory(prepare), "id long, node long, size long, bucket int, postings binary"), "shingle-prefixes")
     members = prepared.filter(F.col("bucket").isNull()).select("id", "node", "size")
 
     def meet(part: pa.Table) -> pa.Table:
@@ -230,7 +230,7 @@ def near_documents(docs: DataFrame, words: int = 5, percent: int = 75, id_col: s
         at = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
         return pa.table({"list": np.repeat(names, lengths), "node": node[at], "shared": np.repeat(shared, lengths)})
 
-    lists = prepared.filter(F.col("bucket").isNotNull()).groupBy("bucket").applyInArrow(meet, "list long, node long, shared long")
+    lists = prepared.filter(F.col("bucket").isNotNull()).groupBy("bucket").applyInArrow(returns_memory(meet), "list long, node long, shared long")
     lists = stored(lists, "shingle-lists")
     # The smallest set that can be a partner asks for this many matches.
     asked = F.expr(f"1 + (size * {percent} + 99) div 100 div {MATCH_SHARE}")
@@ -270,7 +270,7 @@ def near_documents(docs: DataFrame, words: int = 5, percent: int = 75, id_col: s
             )
 
     rows = candidates.select("node", "cell", "blocks", "text").mapInArrow(
-        full_sets, "node long, cell long, blocks int, needed int, found binary"
+        returns_memory(full_sets), "node long, cell long, blocks int, needed int, found binary"
     ).filter("found is not null")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     rows = rows.withColumn("block", F.expr("cast(pmod(xxhash64(node), blocks) as int)")).withColumn("other", other)
