@@ -8,7 +8,7 @@ import inspect
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,10 +16,32 @@ from supplyledger.session import remove_own_folder, shared_work_dir
 
 # Rows of one or two numbers that a table may have to be sent to every task.
 BROADCAST_ROWS = 1_000_000
+# Bytes of rows that Spark hands to a Python worker at once; one longer row still goes whole.
+BATCH_BYTES = 8 << 20
+# Bytes of rows that a task gathers before it writes them to a stored table.
+ROW_GROUP_BYTES = 16 << 20
 # Folders written by the functions that are running and keep only their result.
 _passing: list[list[str]] = []
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Let Python workers get rows in batches of :data:`BATCH_BYTES` at most from here on.
+
+    Spark otherwise counts 10,000 rows a batch, which is hundreds of megabytes where texts are
+    long, held by the executor and its worker at once. A smaller limit of the session stays.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if not 0 < _bytes(spark.conf.get(setting)) <= BATCH_BYTES:
+        spark.conf.set(setting, str(BATCH_BYTES))
+
+
+def _bytes(size: str) -> int:
+    """A size setting such as ``64MB`` or ``1024`` in bytes."""
+    number = size.rstrip("bBkKmMgGtT")
+    unit = size[len(number) :].lower().rstrip("b")
+    return int(number) << {"": 0, "k": 10, "m": 20, "g": 30, "t": 40}[unit]
+
+
 def with_text_results(
     docs: DataFrame,
     text_col: str,
@@ -58,6 +80,7 @@ def with_text_results(
                     names=fields.names,
                 )
 
+    use_small_batches(docs.sparkSession)
     return docs.select(*(F.col(f"`{f.name}`") for f in kept)).mapInArrow(run, fields)
 
 
@@ -102,10 +125,15 @@ def stored(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     path = shared_work_dir(df.sparkSession, purpose)
     if _passing:
         _passing[-1].append(path)
-    df.write.partitionBy(*partition_by).parquet(path)
+    _write(df, path, *partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _write(df: DataFrame, path: str, *partition_by: str) -> None:
+    use_small_batches(df.sparkSession)
+    df.write.partitionBy(*partition_by).option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
+
+
 def keeps_only_result(make: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Store the DataFrame that ``make`` returns and remove the tables it stored on the way."""
 
@@ -116,7 +144,7 @@ def keeps_only_result(make: Callable[..., DataFrame]) -> Callable[..., DataFrame
         try:
             result = make(*args, **kwargs)
             path = shared_work_dir(result.sparkSession, make.__name__)
-            result.write.parquet(path)
+            _write(result, path)
         finally:
             passed = _passing.pop()
             if result is not None:
