@@ -28,10 +28,10 @@ from supplyledger.plans.staging import STAGING_SPECS, build_staging, captured_to
 from supplyledger.session import DEFAULT_AS_OF, read_table, shared_work_dir, table_path, use_utc
 from supplyledger.sources import landing as L
 from supplyledger.sources import snapshots as SN
+from supplyledger.sources.dated_log import append_dated_log, expire_dates, read_dated_log
 from supplyledger.sources.lookups import load_tracer_products as _load_tracer_lookup
 from supplyledger.sources.publish import publish_table, read_published
 from supplyledger.sources.retention import compact_change_log as _compact
-from supplyledger.sources.retention import expire_change_log as _expire
 from supplyledger.streaming.landing import message_table, start_landing
 from supplyledger.streaming.live_state import start_live_state
 
@@ -273,9 +273,11 @@ def export_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def expire_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rewrite the change log without what was ingested over 90 days ago, and return the new version."""
-    ctx = shared_context(spark, tables_dir)
-    return _appended(_expire(ctx.change_log, ctx.as_of, days=90, keep_latest=False))
+    """Drop the dates ingested over 90 days ago from the stored change log, and return what stays."""
+    ctx, root = shared_context(spark, tables_dir), shared_work_dir(spark, "dated-log")
+    append_dated_log(ctx.change_log, root)
+    expire_dates(spark, root, ctx.as_of, days=90)
+    return read_dated_log(spark, root)
 
 
 def compact_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
