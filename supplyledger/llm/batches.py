@@ -17,7 +17,9 @@ from supplyledger.session import remove_own_folder, shared_work_dir
 # Rows of one or two numbers that a table may have to be sent to every task.
 BROADCAST_ROWS = 1_000_000
 # Bytes of rows that Spark hands to a Python worker at once; one longer row still goes whole.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 1 << 20
+# Rows that a Parquet scan decodes at once.
+SCAN_ROWS = 512
 # Bytes of rows that a task gathers before it writes them to a stored table.
 ROW_GROUP_BYTES = 16 << 20
 # Folders written by the functions that are running and keep only their result.
@@ -25,14 +27,17 @@ _passing: list[list[str]] = []
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Let Python workers get rows in batches of :data:`BATCH_BYTES` at most from here on.
+    """Let scans and Python workers take few rows at once from here on in this session.
 
-    Spark otherwise counts 10,000 rows a batch, which is hundreds of megabytes where texts are
-    long, held by the executor and its worker at once. A smaller limit of the session stays.
+    Spark otherwise decodes 4,096 rows and hands over 10,000, which is tens to hundreds of
+    megabytes where texts are long. The executor holds such blocks several times over, outside
+    its heap too, and keeps the memory afterwards. Smaller limits of the session stay.
     """
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if not 0 < _bytes(spark.conf.get(setting)) <= BATCH_BYTES:
-        spark.conf.set(setting, str(BATCH_BYTES))
+    handed, scanned = "spark.sql.execution.arrow.maxBytesPerBatch", "spark.sql.parquet.columnarReaderBatchSize"
+    if not 0 < _bytes(spark.conf.get(handed)) <= BATCH_BYTES:
+        spark.conf.set(handed, str(BATCH_BYTES))
+    if int(spark.conf.get(scanned)) > SCAN_ROWS:
+        spark.conf.set(scanned, str(SCAN_ROWS))
 
 
 def _bytes(size: str) -> int:
