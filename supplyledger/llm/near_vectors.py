@@ -2,22 +2,24 @@
 
 A rotated unit vector is stored as its signs and one correction factor, its
 inner product with those signs. Signs times another vector, divided by the
-factor, estimate the cosine without bias, and the factor also bounds the error.
-Only pairs whose upper bound reaches the threshold are computed exactly.
+factor, estimate the cosine without bias, and the factor also bounds how far the
+estimate of a similar pair can fall short. Only pairs that reach the threshold
+within that bound are computed exactly, and no similar pair is missed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from supplyledger.llm.batches import keeps_only_result, stored
 from supplyledger.llm.components import connected_components, spanning_links
 
-# Standard errors between an estimate and its bound: one pair in a million is missed.
-BOUND_ERRORS = 5.0
 # Distinct vectors of a group that meet those of another block at once.
 BLOCK_ROWS = 1024
 
@@ -28,21 +30,37 @@ def rotation(dims: int) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
+def unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)  # squares of very small or large numbers get lost
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def encode(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Signs, packed into bits, and correction factors of rotated unit vectors."""
     return np.packbits(units >= 0, axis=1), np.abs(units).sum(axis=1) / np.sqrt(units.shape[1])
 
 
-def near_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of all pairs whose cosine is at least ``threshold``, computed exactly only where needed."""
+def shortfall(factors: np.ndarray, threshold: float) -> np.ndarray:
+    """The most by which an estimate lies below ``threshold`` if the cosine reaches it.
+
+    The angles from the signs to their vector and from there to the partner add up at most.
+    """
+    return np.sqrt(np.maximum(1 / factors**2 - 1, 0) * (1 - threshold**2))
+
+
+def near_pairs(
+    left: np.ndarray, codes: np.ndarray, factors: np.ndarray, right: np.ndarray, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of all pairs whose cosine is at least ``threshold``, computed exactly only where needed.
+
+    ``codes`` and ``factors`` are those of the ``left`` vectors.
+    """
     dims = left.shape[1]
-    norm = [x / np.linalg.norm(x, axis=1, keepdims=True) for x in (left, right)]
-    turn = rotation(dims)
-    codes, factors = encode(norm[0] @ turn)
     signs = np.unpackbits(codes, axis=1, count=dims).astype(np.float32) * 2 - 1
-    estimates = signs @ (norm[1] @ turn).T.astype(np.float32) / (np.sqrt(dims) * factors[:, None])
-    errors = np.sqrt(np.maximum(1 / factors**2 - 1, 0) / max(dims - 1, 1))
-    i, j = np.nonzero(estimates + BOUND_ERRORS * errors[:, None] + 1e-5 >= threshold)
+    turned = unit(right) @ rotation(dims)
+    estimates = signs @ turned.T.astype(np.float32) / (np.sqrt(dims) * factors[:, None])
+    rounding = 1e-6 * dims
+    i, j = np.nonzero(estimates >= (threshold - shortfall(factors, threshold))[:, None] - rounding)
     near = np.zeros(len(i), bool)
     for s in range(0, len(i), 1 << 16):
         part = slice(s, s + (1 << 16))
@@ -51,6 +69,16 @@ def near_pairs(left: np.ndarray, right: np.ndarray, threshold: float) -> tuple[n
     return i[near], j[near]
 
 
+def with_codes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Append ``code`` and ``factor`` of each row's ``vector``."""
+    for rows in batches:
+        code, factor = np.empty(len(rows), object), np.zeros(len(rows))
+        for dims, at in rows.groupby("dims").indices.items():
+            codes, factors = encode(unit(np.stack(rows["vector"].to_numpy()[at]).astype(np.float64)) @ rotation(dims))
+            code[at], factor[at] = [c.tobytes() for c in codes], factors
+        yield rows.assign(code=code, factor=factor)
+
+
 @keeps_only_result
 def near_vectors(
     vectors: DataFrame, threshold: float, id_col: str = "vec_id", vector_col: str = "embedding", group_col: str = "label"
@@ -72,7 +100,9 @@ def near_vectors(
         & F.coalesce(F.exists("vector", lambda x: x != 0), F.lit(False))
     )
     distinct = rows.filter(valid).groupBy("group", "vector").agg(F.min("id").alias("node"), F.count("*").alias("rows"))
-    distinct = stored(distinct.withColumn("dims", F.size("vector")), "vectors")
+    distinct = distinct.withColumn("dims", F.size("vector"))
+    coded = T.StructType([*distinct.schema, T.StructField("code", T.BinaryType()), T.StructField("factor", T.DoubleType())])
+    distinct = stored(distinct.mapInPandas(with_codes, coded), "vectors")
 
     blocks = distinct.groupBy("group", "dims").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     placed = distinct.join(blocks, ["group", "dims"]).withColumn("block", F.expr("cast(pmod(xxhash64(node), blocks) as int)"))
@@ -88,7 +118,8 @@ def near_vectors(
         left, right = (at, at) if same else (at[first], at[~first])
         if not len(left) or not len(right):
             return pd.DataFrame({"a": [], "b": [], "links": []})
-        a, b = near_pairs(matrix[left], matrix[right], threshold)
+        codes = np.stack([np.frombuffer(c, np.uint8) for c in part["code"].to_numpy()[left]])
+        a, b = near_pairs(matrix[left], codes, part["factor"].to_numpy()[left], matrix[right], threshold)
         a, b = left[a], right[b]
         if same:
             a, b = a[a < b], b[a < b]

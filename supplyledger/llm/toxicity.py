@@ -79,7 +79,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     The labels are few by that bound, so they go to the documents and no text is shuffled.
     """
     chosen = labels.filter(F.col(label_col).isNotNull()).orderBy(F.xxhash64(id_col), label_col).limit(TRAINING_ROWS)
-    return docs.join(F.broadcast(chosen), id_col)
+    return docs.drop(label_col).join(F.broadcast(chosen), id_col)
 
 
 def fit_toxicity(examples: DataFrame, text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:

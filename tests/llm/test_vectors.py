@@ -46,16 +46,29 @@ def test_links_equal_brute_force(spark, monkeypatch):
     assert near.near_vectors(spark.createDataFrame([], SCHEMA), 0.98).count() == 0
 
 
-def test_estimates_are_unbiased_and_bounded():
+def test_estimates_are_unbiased():
     pick = np.random.default_rng(2)
     a, b = pick.normal(size=(2, 300, 64))
     a, b = (x / np.linalg.norm(x, axis=1, keepdims=True) @ near.rotation(64) for x in (a, b))
     codes, factors = near.encode(a)
     signs = np.unpackbits(codes, axis=1) * 2.0 - 1
     off = signs @ b.T / (8 * factors[:, None]) - a @ b.T
-    errors = np.sqrt((1 / factors**2 - 1) / 63)[:, None]
     assert abs(off.mean()) < 0.002
-    assert (np.abs(off) <= near.BOUND_ERRORS * errors).all()
+
+
+def test_no_similar_pair_falls_below_its_bound():
+    pick = np.random.default_rng(6)
+    turn = near.rotation(16)
+    a = near.unit(pick.normal(size=(200, 16)))
+    codes, factors = near.encode(a @ turn)
+    signs = (np.unpackbits(codes, axis=1) * 2.0 - 1) / 4
+    # The partner that lies exactly at the threshold and as far from the signs as it can.
+    away = near.unit(a * factors[:, None] - signs @ turn.T)
+    worst = 0.98 * a + math.sqrt(1 - 0.98**2) * away
+    estimates = (signs * (worst @ turn)).sum(1) / factors
+    assert np.allclose(estimates, 0.98 - near.shortfall(factors, 0.98))
+    i, j = near.near_pairs(a, codes, factors, worst * (1 + 1e-12) + 1e-9 * a, 0.98)
+    assert set(range(200)) == {x for x, y in zip(i, j, strict=True) if x == y}
 
 
 def test_components_of_a_long_path(spark):
