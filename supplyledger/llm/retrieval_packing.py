@@ -2,7 +2,7 @@
 
 Documents are encoded once and dealt into shards of bounded size, those with the
 same telling token next to each other. Each shard holds an inverted index of its
-documents. The longest unused document starts a window; its best unused
+documents, weighted by how many documents of the whole corpus hold a term. The longest unused document starts a window; its best unused
 neighbours follow in order of score while they fit, and the best one that is too
 long is cut to fill the rest. Only a shard's last window can stay short.
 """
@@ -10,7 +10,8 @@ long is cut to fill the rest. Only a shard's last window can stay short.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +22,6 @@ from supplyledger.llm.batches import stored, with_text_results
 from supplyledger.llm.bpe_automaton import SPLIT, byte_letters
 
 K1, B = 1.2, 0.75
-# Terms of a seed that its neighbours are looked up by: the most telling ones.
-QUERY_TERMS = 16
 # Neighbours fetched at once; a window that they don't fill asks again.
 NEIGHBOURS = 32
 SHARD_TOKENS = 1 << 21
@@ -42,36 +41,56 @@ def tiktoken_encoder(tokenizer_json: str) -> Callable[[str], np.ndarray]:
     return lambda text: encoding.encode_to_numpy(text, allowed_special="all")
 
 
+@dataclass(frozen=True)
+class Corpus:
+    """What BM25 needs to know of all documents: their number, mean length and how many hold each token."""
+
+    documents: int
+    mean_tokens: float
+    frequency: np.ndarray
+
+    def rarity(self) -> np.ndarray:
+        """Weight of each token; one in over half of the documents weighs nothing."""
+        return np.maximum(np.log((self.documents - self.frequency + 0.5) / (self.frequency + 0.5)), 0)
+
+
+def token_frequency(docs: Iterable[np.ndarray]) -> np.ndarray:
+    """How many of the documents hold each token."""
+    out = np.zeros(0, np.int64)
+    for doc in docs:
+        held = np.unique(doc)
+        if held[-1] >= len(out):
+            out = np.pad(out, (0, int(held[-1]) + 1 - len(out)))
+        out[held] += 1
+    return out
+
+
 class Index:
     """Postings with BM25 weights over the documents of one shard."""
 
-    def __init__(self, docs: list[np.ndarray]):
+    def __init__(self, docs: list[np.ndarray], corpus: Corpus):
+        rarity = corpus.rarity()
         sizes = np.array([len(d) for d in docs])
-        keys = np.repeat(np.arange(len(docs)) << 32, sizes) | np.concatenate(docs)
+        docs = [d[rarity[d] > 0] for d in docs]
+        keys = np.repeat(np.arange(len(docs)) << 32, [len(d) for d in docs]) | np.concatenate(docs)
         keys, counts = np.unique(keys, return_counts=True)
-        doc, term = keys >> 32, keys & 0xFFFFFFFF
-        frequency = np.bincount(term)
-        # Terms in over half of the documents weigh nothing.
-        rarity = np.maximum(np.log((len(docs) - frequency + 0.5) / (frequency + 0.5)), 0)
-        weight = rarity[term] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes[doc] / sizes.mean()))
+        doc, self.terms = keys >> 32, keys & 0xFFFFFFFF
+        weight = rarity[self.terms] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes[doc] / corpus.mean_tokens))
         self.bounds = np.searchsorted(doc, np.arange(len(docs) + 1))
-        self.terms, self.weights = term, weight
-        order = np.argsort(term, kind="stable")
-        self.posted, self.posted_weights = doc[order], weight[order]
-        self.starts = np.concatenate([[0], np.cumsum(frequency)])
+        order = np.argsort(self.terms, kind="stable")
+        self.posted, self.weights = doc[order], weight[order]
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(self.terms, minlength=len(rarity)))])
 
     def scores(self, seed: int) -> np.ndarray:
-        """Every document's score for the seed's most telling terms."""
-        own = slice(self.bounds[seed], self.bounds[seed + 1])
-        terms = self.terms[own][np.argsort(-self.weights[own], kind="stable")[:QUERY_TERMS]]
-        out = np.zeros(len(self.bounds) - 1)
-        for term in terms:
-            at = slice(self.starts[term], self.starts[term + 1])
-            out[self.posted[at]] += self.posted_weights[at]
-        return out
+        """Every document's score for all distinct terms of the seed."""
+        terms = self.terms[self.bounds[seed] : self.bounds[seed + 1]]
+        starts = self.starts[terms]
+        lengths = self.starts[terms + 1] - starts
+        at = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        return np.bincount(self.posted[at], self.weights[at], len(self.bounds) - 1)
 
 
-def pack(docs: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int, int, int]]:
+def pack(docs: list[np.ndarray], window: int, corpus: Corpus) -> Iterator[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) that hold every token once."""
     sizes = np.array([len(d) for d in docs])
     sequence = 0
@@ -80,7 +99,7 @@ def pack(docs: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int, i
             yield doc, start, window, sequence, 0
             sequence += 1
     left = sizes % window
-    index = Index(docs)
+    index = Index(docs, corpus)
     for seed in np.argsort(-left, kind="stable").tolist():
         if not left[seed]:
             continue
@@ -118,6 +137,32 @@ def pack(docs: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int, i
         sequence += 1
 
 
+def unpacked(ids: bytes, tokens: int) -> np.ndarray:
+    """Token ids stored in two bytes each, or in four where one needs them."""
+    return np.frombuffer(ids, "<u2" if len(ids) == 2 * tokens else "<u4")
+
+
+def corpus_statistics(encoded: DataFrame) -> Corpus:
+    """Counted over all rows of ``ids`` and ``tokens``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros(0, np.int64)
+        for batch in batches:
+            docs = zip(batch.column("ids").to_pylist(), batch.column("tokens").to_pylist(), strict=True)
+            part = token_frequency(unpacked(*x) for x in docs)
+            size = max(len(held), len(part))
+            held = np.pad(held, (0, size - len(held))) + np.pad(part, (0, size - len(part)))
+        token = np.nonzero(held)[0]
+        yield pa.RecordBatch.from_arrays([pa.array(token), pa.array(held[token])], names=["token", "held"])
+
+    total = encoded.agg(F.count("*"), F.sum("tokens")).first()
+    counted = encoded.select("ids", "tokens").mapInArrow(count, "token long, held long").groupBy("token").agg(F.sum("held").alias("held"))
+    rows = counted.toPandas()
+    frequency = np.zeros(int(rows["token"].max()) + 1 if len(rows) else 0, np.int64)
+    frequency[rows["token"].to_numpy(np.int64)] = rows["held"].to_numpy(np.int64)
+    return Corpus(total[0], (total[1] or 0) / max(total[0], 1), frequency)
+
+
 def pack_documents(
     docs: DataFrame, tokenizer_file: str, window: int = 2048, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -145,7 +190,9 @@ def pack_documents(
     docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
     encoded = with_text_results(docs, "text", "telling long, tokens long, ids binary", make).drop("text")
     encoded = stored(encoded.withColumn("row", F.monotonically_increasing_id()), "encoded-documents")
-    shards = max(1, -(-(encoded.agg(F.sum("tokens")).first()[0] or 0) // SHARD_TOKENS))
+    corpus = corpus_statistics(encoded)
+    shared_corpus = docs.sparkSession.sparkContext.broadcast(corpus)  # a number for each token of the vocabulary
+    shards = max(1, -(-round(corpus.documents * corpus.mean_tokens) // SHARD_TOKENS))
     sharded = encoded.repartitionByRange(shards, "telling", F.xxhash64("row")).select("id", "row", "tokens", "ids")
     id_type = encoded.schema["id"].dataType.simpleString()
 
@@ -156,12 +203,9 @@ def pack_documents(
         if not table:
             return
         table = table.sort_by("row")
-        docs = [
-            np.frombuffer(ids, "<u2" if len(ids) == 2 * n else "<u4")
-            for ids, n in zip(table["ids"].to_pylist(), table["tokens"].to_pylist(), strict=True)
-        ]
+        docs = [unpacked(*x) for x in zip(table["ids"].to_pylist(), table["tokens"].to_pylist(), strict=True)]
         first = TaskContext.get().partitionId() << 32
-        pieces = np.array(list(pack(docs, window)), np.int64)
+        pieces = np.array(list(pack(docs, window, shared_corpus.value)), np.int64)
         for start in range(0, len(pieces), 4096):
             doc, begin, length, sequence, offset = pieces[start : start + 4096].T
             rows = table.select(["id", "tokens"]).take(pa.array(doc)).combine_chunks()
