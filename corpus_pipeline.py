@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyledger.llm.batches import stored, with_bounded_side
+from supplyledger.llm.batches import stored
 from supplyledger.llm.jobs import TOXIC_SCORE, held_out, tokenizer_file
 from supplyledger.llm.repeated_passages import remove_repeated_words
 from supplyledger.llm.retrieval_packing import pack_documents
@@ -35,10 +35,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     The numbers depend on how files are split, so they are written once.
     """
-    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_documents(rows, id_col="_row")
-    later = groups.filter(F.col("_row") != F.col("component_id")).select("_row")
-    return rows.join(with_bounded_side(later), "_row", "left_anti").select(docs.columns)
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    groups = near_documents(rows.select("row", "doc.text"), id_col="row")
+    later = stored(groups.filter(F.col("row") != F.col("component_id")).select("row"), "later-duplicates")
+    return rows.join(later, "row", "left_anti").select("doc.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
