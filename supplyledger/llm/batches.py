@@ -14,8 +14,6 @@ from pyspark.sql import types as T
 
 from supplyledger.session import remove_own_folder, shared_work_dir
 
-# Rows of one or two numbers that a table may have to be sent to every task.
-BROADCAST_ROWS = 1_000_000
 # Bytes of rows that Spark hands to a Python worker at once; one longer row still goes whole.
 BATCH_BYTES = 1 << 20
 # Rows that a Parquet scan decodes at once.
@@ -125,7 +123,8 @@ def stored(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared checkpoint folder and read it back.
 
     The written table cuts the lineage, so a lost executor costs no
-    recomputation, and later steps see real sizes.
+    recomputation. Spark sees its real size in bytes and sends it to every task
+    of a join only below the session's broadcast limit.
     """
     path = shared_work_dir(df.sparkSession, purpose)
     if _passing:
@@ -160,8 +159,3 @@ def keeps_only_result(make: Callable[..., DataFrame]) -> Callable[..., DataFrame
         return result.sparkSession.read.schema(result.schema).parquet(path)
 
     return run
-
-
-def with_bounded_side(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if it has at most ``most`` rows; a larger one is joined by shuffling."""
-    return F.broadcast(df) if df.count() <= most else df

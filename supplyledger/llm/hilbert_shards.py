@@ -15,9 +15,6 @@ from pyspark.sql import types as T
 
 from supplyledger.llm.batches import stored
 
-# Characters of a text column that its order depends on.
-ORDER_BYTES = 6
-
 
 def curve_steps(dims: int) -> list[tuple[int, int]]:
     """For each state and corner of a cube: the corner's place on the curve and the state inside it.
@@ -73,32 +70,50 @@ def curve_index(levels: list[Column], bits: int) -> Column:
     return F.aggregate(F.array(*(corner(b) for b in reversed(range(bits)))), start, descend)["place"]
 
 
-def _number(field: T.StructField) -> Column:
-    """A number in the column's own order; for text, that of its first bytes."""
-    column = F.col(f"`{field.name}`")
-    if isinstance(field.dataType, T.StringType):
-        head = F.hex(F.substring(F.encode(column, "UTF-8"), 1, ORDER_BYTES))
-        return F.conv(F.rpad(head, 2 * ORDER_BYTES, "0"), 16, 10).cast("double")
-    return column.cast("double")
+def text_bounds(rows: DataFrame, column: str, levels: int) -> list[str]:
+    """The values that cut the column's rows, in order of the whole value, into equally filled levels.
+
+    Rows are counted by value first; each task then adds up one range of values.
+    """
+    values = rows.groupBy(F.col(f"`{column}`").alias("value")).agg(F.count("*").alias("n")).filter("value is not null")
+    ranges = stored(values.repartitionByRange("value").withColumn("run", F.spark_partition_id()), "hilbert-values")
+    up_to = F.sum("n").over(Window.partitionBy("run").orderBy("value")) + F.col("before")
+    placed = ranges.join(_runs(ranges.groupBy("run").agg(F.sum("n").alias("n"))), "run").withColumn("up_to", up_to)
+    ends_level = F.expr(f"up_to * {levels} div total > (up_to - n) * {levels} div total and up_to < total")
+    return [r["value"] for r in placed.filter(ends_level).select("value").collect()]  # fewer than levels
+
+
+def _runs(runs: DataFrame) -> DataFrame:
+    """Rows before each run and in all, from ``n`` per ``run``; there are as many as tasks sorted them."""
+    before = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    return runs.select(
+        "run",
+        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"),
+        F.sum("n").over(Window.partitionBy()).alias("total"),
+    )
 
 
 def hilbert_shards(rows: DataFrame, dimensions: list[str], shards: int, bits: int = 4) -> DataFrame:
     """Append ``shard`` (0 to shards - 1) and ``slot`` (from 0 without gaps in each shard).
 
     Shard sizes differ by one row at most. The levels' bounds are quantiles over
-    all rows. Nulls take the lowest level; equal cells, repeated rows too, are
+    all rows, those of text by its whole values. Nulls take the lowest level; equal cells, repeated rows too, are
     cut wherever a run ends; an empty table gives an empty one. Columns named
     ``shard`` or ``slot`` are replaced.
     """
     rows = rows.drop("shard", "slot")
-    numbers = [_number(rows.schema[d]) for d in dimensions]
-    cuts = F.array(*(F.lit(i / 2**bits) for i in range(1, 2**bits)))
-    bounds = rows.agg(*(F.percentile_approx(x, cuts, 1000).alias(f"b{i}") for i, x in enumerate(numbers))).first()
+    texts = [d for d in dimensions if isinstance(rows.schema[d].dataType, T.StringType)]
+    bounds = {d: text_bounds(rows, d, 2**bits) for d in texts}
+    numbers = {d: F.col(f"`{d}`").cast("double") for d in dimensions if d not in texts}
+    if numbers:
+        cuts = F.array(*(F.lit(i / 2**bits) for i in range(1, 2**bits)))
+        found = rows.agg(*(F.percentile_approx(x, cuts, 1000) for x in numbers.values())).first()
+        bounds |= dict(zip(numbers, found, strict=True))
     levels = []
-    for number, bound in zip(numbers, bounds, strict=True):
-        level = F.lit(0)
-        for b in sorted(set(bound or [])):
-            level = level + F.coalesce(number > F.lit(b), F.lit(False)).cast("int")
+    for name in dimensions:
+        value, level = numbers.get(name, F.col(f"`{name}`")), F.lit(0)
+        for bound in set(bounds[name] or []):
+            level = level + F.coalesce(value > F.lit(bound), F.lit(False)).cast("int")
         levels.append(level)
 
     # Written in sorted order, so that each row's place in its run is fixed once.
@@ -112,14 +127,7 @@ def hilbert_shards(rows: DataFrame, dimensions: list[str], shards: int, bits: in
     )
     ordered = stored(ordered, "hilbert-order")
 
-    # One row per run: their number is that of the sort's tasks, not of the data.
-    runs = ordered.groupBy("run").agg(F.count("*").alias("n"))
-    before = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.select(
-        "run",
-        F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"),
-        F.sum("n").over(Window.partitionBy()).alias("total"),
-    )
+    runs = _runs(ordered.groupBy("run").agg(F.count("*").alias("n")))
     rank, total = F.col("before") + F.col("place"), F.col("total")
     shard = F.expr(f"cast((before + place) * {shards} div total as int)")
     first = F.expr(f"(shard * total + {shards - 1}) div {shards}")

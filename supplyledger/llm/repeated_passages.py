@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyledger.llm.batches import keeps_only_result, returns_memory, stored, with_bounded_side, with_text_results
+from supplyledger.llm.batches import keeps_only_result, returns_memory, stored, with_text_results
 from supplyledger.llm.hashing import mixed, window_hashes
 from supplyledger.llm.suffix_array import repeated_starts
 
@@ -33,8 +33,6 @@ SHARD_BYTES, BUCKET_RUNS = 1 << 20, 1 << 19
 COMBINED_RUNS = 1 << 18
 # Marks of a run: its content is known to be repeated; it need not be compared any more.
 REPEATED, DONE = 2, 4
-# Up to this many texts' results are sent to every task; more are joined by shuffling.
-BROADCAST_ROWS = 300_000
 # Scripts without spaces between words count by character, other unbroken strings as a word for every 20 characters.
 _UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 WORD = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]{{1,20}}")
@@ -178,7 +176,7 @@ def repeated_windows(texts: DataFrame, length: int) -> DataFrame:
     shards = max(1, total // SHARD_BYTES)
     excerpts = (
         long_texts.select(node.alias("node"), F.encode("text", "UTF-8").alias("text"))
-        .join(with_bounded_side(wanted, BROADCAST_ROWS), "node")
+        .join(wanted, "node")
         .select("node", "text", F.explode("runs").alias("run"))
         .select(
             F.pmod(F.xxhash64("run.anchor"), F.lit(shards)).alias("shard"),
@@ -240,7 +238,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, text_col: str = "text", w
         return compute
 
     marked = docs.withColumn("_text_hash", F.xxhash64(text))
-    marked = marked.join(with_bounded_side(marks, BROADCAST_ROWS), "_text_hash", "left").drop("_text_hash")
+    marked = marked.join(marks, "_text_hash", "left").drop("_text_hash")
     return with_text_results(marked, text_col, "kept binary, n_bytes long, n_removed long, n_spans long", make, "_repeats")
 
 
@@ -262,7 +260,7 @@ def repeated_word_windows(texts: DataFrame, words: int) -> DataFrame:
     coded = stored(with_text_results(hashed, "text", "text string", make), "word-codes")
     marks = repeated_windows(coded.select("text"), words * CODE_LENGTH)
     nodes = coded.select("text_hash", F.xxhash64("text").alias("node"))
-    marked = nodes.join(with_bounded_side(marks, BROADCAST_ROWS), "node").select("text_hash", "repeats")
+    marked = nodes.join(marks, "node").select("text_hash", "repeats")
     return marked.dropDuplicates(["text_hash"])
 
 
@@ -302,5 +300,5 @@ def remove_repeated_words(docs: DataFrame, words: int, text_col: str = "text") -
         return compute
 
     marked = docs.withColumn("_text_hash", F.xxhash64(F.coalesce(F.col(f"`{text_col}`"), F.lit(""))))
-    marked = marked.join(with_bounded_side(marks, BROADCAST_ROWS), "_text_hash", "left").drop("_text_hash")
+    marked = marked.join(marks, "_text_hash", "left").drop("_text_hash")
     return with_text_results(marked, text_col, "kept string", make, "_repeats")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from supplyledger.llm.batches import keeps_only_result, returns_memory, stored, with_bounded_side
+from supplyledger.llm.batches import keeps_only_result, returns_memory, stored
 from supplyledger.llm.components import connected_components, spanning_links
 from supplyledger.llm.hashing import mixed, substring_hashes
 
@@ -249,7 +249,7 @@ def near_documents(docs: DataFrame, words: int = 5, percent: int = 75, id_col: s
     blocks = cells.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks"))
     cells = cells.join(blocks, "cell")
     chosen = stored(alive.join(cells, "node"), "shingle-cells")
-    candidates = docs.join(with_bounded_side(chosen), "id")
+    candidates = docs.join(chosen, "id")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
