@@ -2,10 +2,11 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from supplyledger.llm.secret_scan import ENCODINGS, _score, known_secrets, least_bits, redacted, scan_secrets
+from supplyledger.llm.secret_scan import ENCODINGS, _score, known_secrets, least_bits, randomness_p, redacted, scan_secrets
 
 
 def test_known_formats():
@@ -27,6 +28,19 @@ def test_battery_separates_keys_from_words():
     assert sorted(keys)[180] < sorted(words)[10]
 
 
+@pytest.mark.parametrize("size", [16, 32, 64])
+def test_p_values_hold_for_random_strings(size):
+    pick = np.random.default_rng(size)
+    found = np.array([randomness_p(pick.integers(0, size, 48), size) for _ in range(4000)])
+    # The smallest of three adjusted values lies below a level about as often as that, never much more.
+    for level in (0.3, 0.1, 0.03):
+        assert 0.4 * level < (found <= level).mean() < 1.3 * level
+    uneven = np.repeat(np.arange(3), 16)[pick.permutation(48)]
+    few_runs = np.sort(pick.integers(0, size, 48))
+    many_runs = np.tile([0, size - 1], 24) + np.tile([1, -1], 24) * pick.integers(0, size // 2, 48)
+    assert all(randomness_p(x, size) < 1e-4 for x in (uneven, few_runs, many_runs))
+
+
 def test_random_strings_are_found_and_words_are_not(spark):
     pick = random.Random(5)
     alphabet = ENCODINGS["letters and digits"]
