@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from supplyledger.llm import near_vectors as near
+from supplyledger.llm import top_products as top
 from supplyledger.llm.components import connected_components
 from supplyledger.llm.top_products import top_products, whole_weights
 
@@ -90,6 +91,20 @@ def test_top_products_equal_brute_force(spark):
     assert sorted(found) == sorted(want)
 
 
+def test_top_products_over_many_blocks_and_tasks(spark, monkeypatch):
+    monkeypatch.setattr(top, "CANDIDATE_ROWS", 30)
+    monkeypatch.setattr(top, "QUERY_ROWS", 7)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        df = spark.range(300).select(F.col("id").alias("vec_id"), F.array(F.lit(1).cast("long"), "id").alias("weights"))
+        found = sorted(tuple(r) for r in top_products(df, F.col("vec_id") % 10 == 0, 2).collect())
+    finally:
+        spark.conf.set(coalesce, before)
+    assert found == [(q, r + 1, i, 1 + q * i) for q in range(0, 300, 10) for r, i in enumerate([299, 298] if q else [1, 2])]
+
+
 def test_few_candidates_and_none(spark):
     df = spark.createDataFrame([(0, [1]), (1, [2]), (2, None)], "vec_id long, weights array<long>")
     assert [tuple(r) for r in top_products(df, F.col("vec_id") == 0, 5).collect()] == [(0, 1, 1, 2)]
