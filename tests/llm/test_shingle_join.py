@@ -2,7 +2,10 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from supplyledger.llm import shingle_join as join
+from supplyledger.llm.batches import maybe_listed
 
 
 def sets(text, words=5):
@@ -46,3 +49,20 @@ def test_empty_table_and_repeated_rows(spark):
     assert join.near_documents(empty).count() == 0
     rows = spark.createDataFrame([(7, "a b"), (7, "a b"), (9, "a b"), (9, "c")], "doc_id long, text string")
     assert sorted(map(tuple, join.near_documents(rows).collect())) == [(7, 1, 7), (7, 1, 7), (9, 1, 7), (9, 1, 9)]
+
+
+def test_shared_passages_gather_no_unlike_documents(spark):
+    """Pairs of near copies, where each pair shares a passage with the next: only the pairs are compared."""
+    rows = []
+    for i in range(40):
+        own, passages = [f"w{i}x{j}" for j in range(200)], [f"p{k}x{j}" for k in (i, i + 1) for j in range(30)]
+        rows += [(2 * i, own + passages), (2 * i + 1, ["new", *own[1:], *passages])]
+    sets = [(i, bytearray(join.shingles(" ".join(words), 5).tobytes())) for i, words in rows]
+    links = join.rarest_in_common(spark.createDataFrame(sets, "node long, found binary"), 3, 75).collect()
+    assert {(r["a"], r["b"]) for r in links} == {(2 * i, 2 * i + 1) for i in range(40)}
+
+
+def test_every_listed_id_is_marked(spark):
+    marked = maybe_listed(spark.range(3000), "id", spark.range(0, 3000, 7))
+    counts = marked.filter("maybe_listed").agg(F.count_if(F.col("id") % 7 == 0), F.count("*")).first()
+    assert counts[0] == 429 and counts[1] < 450
