@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from supplyledger.llm.batches import stored
+from supplyledger.llm.batches import maybe_listed, stored
 from supplyledger.llm.jobs import TOXIC_SCORE, held_out, tokenizer_file
 from supplyledger.llm.repeated_passages import remove_repeated_words
 from supplyledger.llm.retrieval_packing import pack_documents
@@ -38,7 +38,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-documents")
     groups = near_documents(rows.select("row", "doc.text"), id_col="row")
     later = stored(groups.filter(F.col("row") != F.col("component_id")).select("row"), "later-duplicates")
-    return rows.join(later, "row", "left_anti").select("doc.*")
+    rows = maybe_listed(rows, "row", later)
+    kept = rows.filter("maybe_listed").join(later, "row", "left_anti")
+    return rows.filter("not maybe_listed").unionByName(kept).select("doc.*")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
