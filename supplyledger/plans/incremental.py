@@ -30,7 +30,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from supplyledger.functions.payload import string_schema
 from supplyledger.operators.current_state import is_delete
+from supplyledger.operators.key_sets import among, likely_among, not_among
 from supplyledger.plans import marts as M
 from supplyledger.plans.context import MART_NAMES
 from supplyledger.plans.monitoring import freshness
@@ -41,6 +43,7 @@ from supplyledger.plans.staging import (
     captured_topics,
     keyed_events,
     newest_events,
+    payload_field,
     staging_from_winners,
 )
 from supplyledger.session import as_utc, use_utc
@@ -108,15 +111,21 @@ class ReportingStore:
             last = None
         return json.loads(last["record"]) if last else {"run": 0, "base": None, "layers": [], "days": [], "marts": {}, "dimensions": {}}
 
-    def events(self, name: str | None = None, record: dict | None = None) -> DataFrame:
-        """The newest event of every key (of one staging table), deletes included."""
+    def events(self, name: str | None = None, record: dict | None = None, likely: Keys = None) -> DataFrame:
+        """The newest event of every key (of one staging table), deletes included.
+
+        With ``likely`` all events whose field of that name is among these keys, and few others.
+        """
         record = record or self.record
 
         def read(path: str) -> DataFrame:
             rows = self.spark.read.schema(self._event_schema).parquet(path)
             return rows if name is None else rows.where(F.col("_topic") == STAGING_SPECS[name].topic)
 
-        base, layers = read(record["base"]["path"]), record["layers"]
+        def narrowed(rows: DataFrame) -> DataFrame:
+            return rows if likely is None else likely_among(rows, likely)
+
+        base, layers = narrowed(read(record["base"]["path"])), record["layers"]
         if not layers:
             return base
         newer = reduce(DataFrame.unionByName, (read(x["path"]).withColumn("_layer", F.lit(i)) for i, x in enumerate(layers)))
@@ -124,7 +133,7 @@ class ReportingStore:
             last = Window.partitionBy("_topic", "_key").orderBy(F.col("_layer").desc())
             newer = newer.withColumn("_rank", F.row_number().over(last)).where("_rank = 1").drop("_rank")
         newer = newer.drop("_layer")
-        return base.join(newer.select("_topic", "_key"), ["_topic", "_key"], "left_anti").unionByName(newer)
+        return base.join(newer.select("_topic", "_key"), ["_topic", "_key"], "left_anti").unionByName(narrowed(newer))
 
     @property
     def _event_schema(self) -> str:
@@ -134,13 +143,13 @@ class ReportingStore:
 
     def staging(self, name: str, keys: Keys = None, by: str = "_key") -> DataFrame:
         """A staging table as of the last refresh; with ``keys`` only rows whose field ``by`` is among them."""
-        rows = self._live(name)
-        if keys is not None:
-            rows = rows.join(keys.toDF(by), by, "left_semi")
-        return staging_from_winners(rows, STAGING_SPECS[name])
+        return staging_from_winners(self._live(name, keys, by), STAGING_SPECS[name])
 
-    def _live(self, name: str) -> DataFrame:
-        return self.events(name).where(~is_delete())
+    def _live(self, name: str, keys: Keys = None, by: str = "_key") -> DataFrame:
+        if keys is None:
+            return self.events(name).where(~is_delete())
+        keys = keys.toDF(by)
+        return self.events(name, likely=keys).where(~is_delete()).join(keys, by, "left_semi")
 
     def mart(self, name: str, served: bool = False) -> DataFrame:
         """A mart as last built, or with ``served`` as last passed by its checks."""
@@ -225,13 +234,14 @@ class ReportingStore:
         fresh = newest_events(keyed_events(rows))
         if before["base"] is None:
             base = self._folder("events")
-            self._with_references(fresh).write.partitionBy("_topic").parquet(base)
+            self._write_events(fresh, base)
             self.record["base"] = {"path": base, "rows": self.spark.read.parquet(base).count()}
             return {}
-        names = fresh.columns
-        known = self.events(record=before).select(*names, F.lit(True).alias("_known"))
-        known = known.join(fresh.select("_topic", "_key"), ["_topic", "_key"], "left_semi")
-        # At most two events a key: the stored one and the newest that landed.
+        names, landed = fresh.columns, self._folder("landed")
+        fresh.write.option("compression", "zstd").parquet(landed)
+        fresh = self.spark.read.schema(fresh.schema).parquet(landed)
+        known = self.events(record=before, likely=fresh.select("_key")).select(*names, F.lit(True).alias("_known"))
+        # At most two events a key: the stored one and the newest that landed. Stored ones alone are no news.
         both = known.unionByName(fresh.withColumn("_known", F.lit(False)))
         key = Window.partitionBy("_topic", "_key")
         same = _content_of(F.col("_topic"))
@@ -241,7 +251,7 @@ class ReportingStore:
         news = both.where((F.col("_rank") == 1) & ~F.col("_known"))
         news = news.withColumn("_changed", ~same.eqNullSafe(F.col("_before")))
         path = self._folder("events")
-        self._with_references(news.drop("_rank", "_known", "_before")).write.partitionBy("_topic").parquet(path)
+        self._write_events(news.drop("_rank", "_known", "_before"), path)
         layer = self.spark.read.schema(f"{self._event_schema}, _changed boolean").parquet(path)
         sizes = {r["_topic"]: r for r in layer.groupBy("_topic").agg(
             F.count("*").alias("rows"), F.count_if("_changed").alias("changed")).collect()}
@@ -254,9 +264,11 @@ class ReportingStore:
             if spec.topic in sizes and sizes[spec.topic]["changed"]
         }
 
-    def _with_references(self, events: DataFrame) -> DataFrame:
+    def _write_events(self, events: DataFrame, path: str) -> None:
+        """Store events by topic, with the rows that they refer to."""
         fields = events.select("*", F.json_tuple("after", *REFERENCE_FIELDS).alias(*REFERENCE_FIELDS))
-        return fields.withColumns({f: F.lower(F.trim(f)) for f in REFERENCE_FIELDS})
+        fields = fields.withColumns({f: F.lower(F.trim(f)) for f in REFERENCE_FIELDS})
+        fields.write.partitionBy("_topic").option("compression", "zstd").parquet(path)
 
     def _merge_layers(self) -> None:
         """Write events and their changes as one table once reading them apart gets dear."""
@@ -264,7 +276,7 @@ class ReportingStore:
         rows = sum(x["rows"] for x in layers)
         if layers and (len(layers) >= MERGE_RUNS or rows > MERGE_SHARE * base["rows"]):
             path = self._folder("merged")
-            self.events().write.partitionBy("_topic").parquet(path)
+            self.events().write.partitionBy("_topic").option("compression", "zstd").parquet(path)
             self.record |= {"base": {"path": path, "rows": self.spark.read.parquet(path).count()}, "layers": []}
 
     # ------------------------------------------------------------ following changes
@@ -275,26 +287,16 @@ class ReportingStore:
         def referring(name: str, field: str, keys: Keys) -> Keys:
             if keys is None:
                 return None
-            return self._live(name).join(keys.toDF(field), field, "left_semi").select("_key")
-
-        def kept(name: str, *parts: Keys) -> Keys:
-            found = [p for p in parts if p is not None]
-            if not found:
-                return None
-            path = self._folder(f"reached/{name}")
-            reduce(DataFrame.union, found).distinct().write.parquet(path)
-            return self.spark.read.schema("_key string").parquet(path)
-
-        def any_of(*parts: Keys) -> Keys:
-            found = [p for p in parts if p is not None]
-            return reduce(DataFrame.union, found).distinct() if found else None
-
-        get = changed.get
-        zones = any_of(get("stg_geographic_zones"), referring("stg_geographic_zones", "parentid", get("stg_geographic_zones")))
-        facilities = any_of(get("stg_facilities"), referring("stg_facilities", "typeid", get("stg_facility_types")),
-                            referring("stg_facilities", "geographiczoneid", zones))
-        periods = any_of(get("stg_processing_periods"),
-                         referring("stg_processing_periods", "processingscheduleid", get("stg_processing_schedules")))
+            return self._live(name, keys, field).select("_key")
+
+        kept, get = self._kept_keys, changed.get
+        zones = kept("zones", get("stg_geographic_zones"),
+                     referring("stg_geographic_zones", "parentid", get("stg_geographic_zones")))
+        facilities = kept("facilities", get("stg_facilities"),
+                          referring("stg_facilities", "typeid", get("stg_facility_types")),
+                          referring("stg_facilities", "geographiczoneid", zones))
+        periods = kept("periods", get("stg_processing_periods"),
+                       referring("stg_processing_periods", "processingscheduleid", get("stg_processing_schedules")))
         requisitions = kept(
             "requisitions",
             get("stg_requisitions"),
@@ -312,22 +314,32 @@ class ReportingStore:
         reached = {"mart_requisition_summary": requisitions, "mart_stock_status": lines}
         if "mart_adjustments" not in self.marts:
             return reached
-        decided = self._requisitions_of_statuses(get("stg_status_changes"), before)
+        decided = kept("decided", self._requisitions_of_statuses(get("stg_status_changes"), before))
+        decided_lines = kept("decided_lines", referring("stg_requisition_line_items", "requisitionid", decided))
         reached["mart_adjustments"] = kept(
             "adjustments",
             get("stg_stock_adjustments"),
-            referring("stg_stock_adjustments", "requisitionlineitemid",
-                      any_of(lines, referring("stg_requisition_line_items", "requisitionid", decided))),
+            referring("stg_stock_adjustments", "requisitionlineitemid", lines),
+            referring("stg_stock_adjustments", "requisitionlineitemid", decided_lines),
             referring("stg_stock_adjustments", "reasonid", get("stg_stock_adjustment_reasons")),
         )
         return reached
 
+    def _kept_keys(self, name: str, *parts: Keys) -> Keys:
+        """The keys in any of ``parts``, stored, as several joins read them."""
+        found = [p for p in parts if p is not None]
+        if not found:
+            return None
+        path = self._folder(f"reached/{name}")
+        reduce(DataFrame.union, found).toDF("_key").distinct().write.parquet(path)
+        return self.spark.read.schema("_key string").parquet(path)
+
     def _requisitions_of_statuses(self, keys: Keys, before: dict) -> Keys:
         """Requisitions to which changed status entries belong or belonged; a deleted entry names its own only as it was."""
         if keys is None:
             return None
-        both = self.events("stg_status_changes", before).unionByName(self.events("stg_status_changes"))
-        return both.join(keys, "_key", "left_semi").where(~is_delete()).select("requisitionid").distinct()
+        both = self.events("stg_status_changes", before, keys).unionByName(self.events("stg_status_changes", likely=keys))
+        return both.join(keys, "_key", "left_semi").where(~is_delete()).select("requisitionid")
 
     def _aged(self, before: dict, as_of: datetime) -> Keys:
         """Requisitions that the reporting window left or took in because its start moved."""
@@ -366,7 +378,7 @@ class ReportingStore:
                 lambda keys: M.mart_requisition_summary(self._stg(shared, stg_requisitions=(keys, "_key")))),
             "mart_stock_status": upserted(
                 "mart_stock_status", "line_item_id", "period_end_date",
-                lambda keys: M.mart_stock_status(self._lines_and_above(shared, keys), as_of)),
+                lambda keys: M.mart_stock_status(self._lines_and_above("stock_status", shared, keys), as_of)),
             "mart_adjustments": upserted(
                 "mart_adjustments", "adjustment_id", "period_end_date",
                 lambda keys: M.mart_adjustments(self._adjustments_and_above(shared, keys), as_of)),
@@ -426,19 +438,19 @@ class ReportingStore:
         tables = {name: partial(shared.__getitem__, name) for name in shared}
         return _Tables(tables | {name: partial(self.staging, name, *only) for name, only in restricted.items()})
 
-    def _lines_and_above(self, shared: Mapping[str, DataFrame], lines: Keys, **others: tuple[Keys, str]) -> Mapping:
+    def _lines_and_above(self, use: str, shared: Mapping[str, DataFrame], lines: Keys, **others: tuple[Keys, str]) -> Mapping:
         """Tables restricted to the given line items and their requisitions, so that only those are parsed."""
         if lines is None:
             return self._stg(shared)
-        parents = self._live("stg_requisition_line_items").join(lines.toDF("_key"), "_key", "left_semi").select("requisitionid").distinct()
+        parents = self._kept_keys(f"{use}_requisitions", self._live("stg_requisition_line_items", lines).select("requisitionid"))
         return self._stg(shared, stg_requisition_line_items=(lines, "_key"), stg_requisitions=(parents, "_key"),
                          stg_status_changes=(parents, "requisitionid"), **others)
 
     def _adjustments_and_above(self, shared: Mapping[str, DataFrame], adjustments: Keys) -> Mapping:
         if adjustments is None:
             return self._stg(shared)
-        lines = self._live("stg_stock_adjustments").join(adjustments, "_key", "left_semi")
-        return self._lines_and_above(shared, lines.select("requisitionlineitemid").distinct(),
+        lines = self._live("stg_stock_adjustments", adjustments).select("requisitionlineitemid")
+        return self._lines_and_above("adjustments", shared, self._kept_keys("adjustments_lines", lines),
                                      stg_stock_adjustments=(adjustments, "_key"))
 
     # ------------------------------------------------------------ writing in parts
@@ -449,8 +461,8 @@ class ReportingStore:
         keys = keys.toDF(key)
         part = _month(month)
         old = self._read_parts(entry)
-        losing = [r[0] for r in old.join(keys, key, "left_semi").select(part).distinct().collect()]
-        stay = old.where(part.isin(losing)).join(keys, key, "left_anti")
+        losing = [r[0] for r in among(old, keys).select(part).distinct().collect()]
+        stay = not_among(old.where(part.isin(losing)), keys)
         self._write(name, stay.unionByName(rows), month, {p: f for p, f in entry["parts"].items() if p not in losing})
 
     def _write(self, name: str, rows: DataFrame, month: str | None = None, others: Mapping[str, list] | None = None) -> None:
@@ -483,10 +495,16 @@ def _month(column: str) -> Column:
 
 
 def _content_of(topic: Column) -> Column:
-    """What a staging row shows of its event: the image, and for some tables its time and operation too."""
-    with_times = [s.topic for s in STAGING_SPECS.values() if s.change_metadata]
+    """What marts can show of an event: the image, and for some tables its time and operation too.
+
+    Every requisition copies the reasons of adjustments, so of these only the fields that the copies share count.
+    """
+    reasons = STAGING_SPECS["stg_stock_adjustment_reasons"]
+    with_times = [s.topic for s in STAGING_SPECS.values() if s.change_metadata and s is not reasons]
     times = F.when(topic.isin(with_times), F.concat_ws(":", F.col("ts_ms").cast("string"), "op"))
-    return F.when(~is_delete(), F.concat_ws("\n", F.coalesce(times, F.lit("")), F.coalesce("after", F.lit(""))))
+    shared = F.to_json(F.from_json("after", string_schema([payload_field(c) for c, _ in reasons.columns])))
+    image = F.when(topic == reasons.topic, shared).otherwise(F.col("after"))
+    return F.when(~is_delete(), F.concat_ws("\n", F.coalesce(times, F.lit("")), F.coalesce(image, F.lit(""))))
 
 
 def _on_days(days: Iterable[str | None]) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from supplyledger.plans import incremental as I
 from supplyledger.plans.context import MART_NAMES, ReportingContext
 from tests.conftest import data_dir
-from tests.events import LOG_SCHEMA
+from tests.events import LOG_SCHEMA, REASONS, event, log_frame, uid
 
 AS_OF = datetime(2026, 7, 1, tzinfo=timezone.utc)
 
@@ -67,6 +67,17 @@ def test_a_replay_changes_no_mart_row(spark, scratch_dir):
     assert store.refresh(log.unionByName(replayed.withColumn("_ingested_at", F.lit(AS_OF - timedelta(hours=1)))), AS_OF) == []
 
 
+def test_another_copy_of_a_reason_changes_no_adjustment(spark, scratch_dir):
+    def copy(n: int, name: str) -> tuple:
+        image = {"id": uid(n), "reasonid": uid(1), "name": name, "reasontype": "DEBIT", "requisitionid": uid(100 + n)}
+        return event(REASONS, "c", n, after=image)
+
+    store = I.ReportingStore(spark, scratch_dir, marts=["mart_adjustments"])
+    assert store.refresh(log_frame(spark, [copy(1, "Lost")]), AS_OF) == ["mart_adjustments"]
+    assert store.refresh(log_frame(spark, [copy(1, "Lost"), copy(2, "Lost")]), AS_OF) == []
+    assert store.refresh(log_frame(spark, [copy(1, "Lost"), copy(2, "Lost"), copy(3, "Damaged")]), AS_OF) == ["mart_adjustments"]
+
+
 def test_failed_checks_keep_the_served_mart(spark, scratch_dir, monkeypatch):
     log = spark.read.parquet(data_dir("sf0.001") + "/change_log.parquet")
     store = I.ReportingStore(spark, scratch_dir, marts=["mart_facility_directory"])
